@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillpace.config import DEFAULT_CONFIG
 from tillpace.operators import calendar, checks, occupancy, profiles, tabs, trends
 from tillpace.operators.measures import AnchorFrames
+from tillpace.plans import backtest, rollup, series, shift
+from tillpace.session import run_dir
 from tillpace.sources.pos import read_pos_tables
 
 # Span of business days covered by the calendar and occupancy reports.
@@ -247,3 +249,24 @@ def approx_distinct_items(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_visit_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return profiles.approx_visit_duration_quantiles(read_pos_tables(spark, root).tab_events, DEFAULT_CONFIG)
+
+
+# -- plans --------------------------------------------------------------------------------------------
+def snapshot_series(spark: SparkSession, root: str) -> DataFrame:
+    return series.snapshot_series(read_pos_tables(spark, root), DEFAULT_CONFIG)
+
+
+def projection_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return backtest.projection_backtest(snapshot_series(spark, root), DEFAULT_CONFIG)
+
+
+def pace_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return backtest.pace_ranking(read_pos_tables(spark, root), DEFAULT_CONFIG)
+
+
+def shift_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return shift.shift_snapshot(read_pos_tables(spark, root), DEFAULT_CONFIG)
+
+
+def minute_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return rollup.write_minute_rollup(read_pos_tables(spark, root), run_dir(spark, "minute_rollup"), DEFAULT_CONFIG)

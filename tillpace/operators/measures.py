@@ -83,22 +83,12 @@ class AnchorFrames:
     # -- base statistics, one row per anchor that has facts -------------------
     @cached_property
     def traffic_stats(self) -> DataFrame:
-        td = self.ticket_days
-        aggs = []
-        for side in ("before", "after"):
-            n = F.when(F.col(f"n_{side}") > 0, F.col(f"n_{side}"))
-            aggs += [
-                F.count(n).alias(f"{side}_days"), F.sum(n).alias(f"{side}_sum"),
-                F.min(n).alias(f"{side}_lo"), F.max(n).alias(f"{side}_hi"),
-            ]
-        return td.groupBy(*ANCHOR).agg(*aggs)
+        return self.ticket_days.groupBy(*ANCHOR).agg(*traffic_aggs())
 
     @cached_property
     def day_revenue(self) -> tuple[DataFrame, DataFrame]:
         """Comparable days' ticket revenue before the cut, and their whole-day discounts."""
-        td = self.ticket_days.where(F.col("rev_tickets") > 0).select(
-            *ANCHOR_DAY, F.round("rev_before", 2).cast("decimal(15,2)").alias("revenue")
-        )
+        td = self.ticket_days.where(F.col("rev_tickets") > 0).select(*ANCHOR_DAY, revenue_value().alias("revenue"))
         dd = self.discount_days.where(F.col("day_discount_rows") > 0).select(
             *ANCHOR_DAY, F.col("day_discounts").cast(MONEY).alias("discounts")
         )
@@ -112,48 +102,39 @@ class AnchorFrames:
 
     @cached_property
     def revenue_stats(self) -> DataFrame:
-        net = self.daily_net_revenue().where(F.col("net").isNotNull())
-        return net.groupBy(*ANCHOR).agg(
-            F.sum("net").alias("net_sum"), F.count("net").alias("net_days"),
-            F.min("net").alias("net_lo"), F.max("net").alias("net_hi"),
-        )
+        both = self.ticket_days.join(self.discount_days, ANCHOR_DAY)
+        return both.groupBy(*ANCHOR).agg(*revenue_aggs())
 
     @cached_property
     def discount_stats(self) -> DataFrame:
-        dd = self.discount_days
-        visits = F.when(F.col("partner_before") > 0, F.col("partner_before"))
-        return dd.groupBy(*ANCHOR).agg(
-            F.sum("today_total").alias("discount_sum"),
-            F.sum("partner_amount").alias("partner_sum"),
-            F.sum("partner_count").alias("partner_n"),
-            F.sum("partner_visits").alias("visits_n"),
-            F.sum("other_amount").alias("other_sum"),
-            F.sum("other_count").alias("other_n"),
-            F.sum("month_discounts").alias("month_discounts"),
-            F.sum(visits).alias("visit_sum"),
-            F.count(visits).alias("visit_days"),
-        )
+        return self.discount_days.groupBy(*ANCHOR).agg(*discount_aggs())
 
     @cached_property
     def item_stats(self) -> DataFrame:
-        idd = self.item_days
-        kg = F.when(F.col("kg_lines") > 0, F.col("kg_before"))
-        return idd.groupBy(*ANCHOR).agg(
-            F.sum("gross").alias("gross_sum"),
-            F.sum("drinks_qty").alias("drinks_qty"), F.sum("food_qty").alias("food_qty"),
-            F.sum("desserts_qty").alias("desserts_qty"), F.sum("confectionery_qty").alias("confectionery_qty"),
-            F.sum("month_items").alias("month_items"),
-            F.sum(kg).alias("kg_sum"), F.count(kg).alias("kg_days"),
-        )
+        return self.item_days.groupBy(*ANCHOR).agg(*item_aggs())
 
     @cached_property
     def food_ratio_stats(self) -> DataFrame:
         """Food kg per ticket before the cut, over days having both."""
-        kg = self.item_days.where(F.col("kg_lines") > 0).select(*ANCHOR_DAY, "kg_before")
-        n = self.ticket_days.where(F.col("n_before") > 0).select(*ANCHOR_DAY, "n_before")
-        ratio = F.col("kg_before").cast("decimal(38,18)") / F.col("n_before")
-        return kg.join(n, ANCHOR_DAY).groupBy(*ANCHOR).agg(
-            F.sum(ratio).alias("ratio_sum"), F.count("*").alias("ratio_days")
+        both = self.item_days.join(self.ticket_days, ANCHOR_DAY)
+        return both.groupBy(*ANCHOR).agg(*food_ratio_aggs())
+
+    @cached_property
+    def day_facts(self) -> DataFrame:
+        """Tickets, items and discounts of each (anchor, day) side by side.
+
+        The three frames are each grouped by (store_id, as_of, day), so the
+        full outer joins need no further shuffle.
+        """
+        return self.ticket_days.join(self.item_days, ANCHOR_DAY, "full").join(
+            self.discount_days, ANCHOR_DAY, "full"
+        )
+
+    @cached_property
+    def anchor_stats(self) -> DataFrame:
+        """Every per-anchor statistic of the three fact tables in one aggregation."""
+        return self.day_facts.groupBy(*ANCHOR).agg(
+            *traffic_aggs(), *revenue_aggs(), *discount_aggs(), *item_aggs(), *food_ratio_aggs()
         )
 
     @cached_property
@@ -267,13 +248,70 @@ class AnchorFrames:
     # -- flagship -----------------------------------------------------------
     def kpi_snapshot(self) -> DataFrame:
         """The wide snapshot: every measure of every anchor in one row, no NULL values."""
-        b = self.base(
-            "open_tab_counts", "paid", "traffic_stats", "revenue_stats", "discount_stats",
-            "item_stats", "food_ratio_stats",
-        )
+        b = self.base("open_tab_counts", "paid", "anchor_stats")
         return b.select(*ANCHOR, *kpi_columns())
 
 
+# -- aggregates over per-(anchor, day) frames ---------------------------------------------------
+
+def traffic_aggs() -> list[Column]:
+    aggs = []
+    for side in ("before", "after"):
+        n = F.when(F.col(f"n_{side}") > 0, F.col(f"n_{side}"))
+        aggs += [
+            F.count(n).alias(f"{side}_days"), F.sum(n).alias(f"{side}_sum"),
+            F.min(n).alias(f"{side}_lo"), F.max(n).alias(f"{side}_hi"),
+        ]
+    return aggs
+
+
+def revenue_value() -> Column:
+    """A day's ticket revenue before the cut, rounded to cents."""
+    return F.round("rev_before", 2).cast("decimal(15,2)")
+
+
+def revenue_aggs() -> list[Column]:
+    """Net revenue of days having both revenue and discounts; NULL revenue leaves the day out."""
+    both = (F.col("rev_tickets") > 0) & (F.col("day_discount_rows") > 0)
+    net = F.when(both, (revenue_value() - F.col("day_discounts")).cast(MONEY))
+    return [
+        F.sum(net).alias("net_sum"), F.count(net).alias("net_days"),
+        F.min(net).alias("net_lo"), F.max(net).alias("net_hi"),
+    ]
+
+
+def discount_aggs() -> list[Column]:
+    visits = F.when(F.col("partner_before") > 0, F.col("partner_before"))
+    return [
+        F.sum("today_total").alias("discount_sum"),
+        F.sum("partner_amount").alias("partner_sum"),
+        F.sum("partner_count").alias("partner_n"),
+        F.sum("partner_visits").alias("visits_n"),
+        F.sum("other_amount").alias("other_sum"),
+        F.sum("other_count").alias("other_n"),
+        F.sum("month_discounts").alias("month_discounts"),
+        F.sum(visits).alias("visit_sum"),
+        F.count(visits).alias("visit_days"),
+    ]
+
+
+def item_aggs() -> list[Column]:
+    kg = F.when(F.col("kg_lines") > 0, F.col("kg_before"))
+    return [
+        F.sum("gross").alias("gross_sum"),
+        F.sum("drinks_qty").alias("drinks_qty"), F.sum("food_qty").alias("food_qty"),
+        F.sum("desserts_qty").alias("desserts_qty"), F.sum("confectionery_qty").alias("confectionery_qty"),
+        F.sum("month_items").alias("month_items"),
+        F.sum(kg).alias("kg_sum"), F.count(kg).alias("kg_days"),
+    ]
+
+
+def food_ratio_aggs() -> list[Column]:
+    both = (F.col("kg_lines") > 0) & (F.col("n_before") > 0)
+    ratio = F.when(both, F.col("kg_before").cast("decimal(38,18)") / F.col("n_before"))
+    return [F.sum(ratio).alias("ratio_sum"), F.count(ratio).alias("ratio_days")]
+
+
 # -- column formulas over the joined statistics ------------------------------------------------
 
 def traffic_columns() -> list[Column]:
