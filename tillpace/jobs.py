@@ -17,6 +17,8 @@ from tillpace.operators import calendar, checks, occupancy, profiles, tabs, tren
 from tillpace.operators.measures import AnchorFrames
 from tillpace.plans import backtest, rollup, series, shift
 from tillpace.session import run_dir
+from tillpace.operators import reports
+from tillpace.sources import ingest, sinks
 from tillpace.sources.pos import read_pos_tables
 
 # Span of business days covered by the calendar and occupancy reports.
@@ -270,3 +272,21 @@ def shift_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def minute_rollup(spark: SparkSession, root: str) -> DataFrame:
     return rollup.write_minute_rollup(read_pos_tables(spark, root), run_dir(spark, "minute_rollup"), DEFAULT_CONFIG)
+
+
+# -- outputs ------------------------------------------------------------------------------------------
+def render_reports(spark: SparkSession, root: str) -> DataFrame:
+    return reports.render_reports(kpi_snapshot(spark, root))
+
+
+def publish_latest(spark: SparkSession, root: str) -> DataFrame:
+    return sinks.publish_latest(render_reports(spark, root), run_dir(spark, "published"))
+
+
+def write_occupancy_log(spark: SparkSession, root: str) -> DataFrame:
+    samples = read_pos_tables(spark, root).occupancy_samples
+    return sinks.write_occupancy_log(samples, run_dir(spark, "occupancy_log"), DEFAULT_CONFIG)
+
+
+def ingest_pos_tables(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_pos_tables(spark, root, run_dir(spark, "pos_tables"))

@@ -99,6 +99,6 @@ PARTITION_DAY: dict[str, str | None] = {
     "sale_items": "business_date",
     "discounts": "business_date",
     "holidays": None,
-    "anchors": "as_of",
+    "anchors": None,
     "occupancy_samples": "sampled_at",
 }
