@@ -16,9 +16,17 @@ from tillpace.config import DEFAULT_CONFIG
 from tillpace.operators import calendar, checks, occupancy, profiles, tabs, trends
 from tillpace.operators.measures import AnchorFrames
 from tillpace.plans import backtest, rollup, series, shift
-from tillpace.session import run_dir
+from tillpace.session import run_dir, ship_package
 from tillpace.operators import reports
 from tillpace.sources import ingest, sinks
+from tillpace.sources.schemas import SCHEMAS
+from tillpace.streaming import ingest as s_ingest
+from tillpace.streaming import occupancy as s_occupancy
+from tillpace.streaming import snapshots as s_snapshots
+from tillpace.streaming import tabs as s_tabs
+from tillpace.streaming import totals as s_totals
+from tillpace.streaming import trends as s_trends
+from tillpace.streaming.common import file_stream, run_until_done
 from tillpace.sources.pos import read_pos_tables
 
 # Span of business days covered by the calendar and occupancy reports.
@@ -290,3 +298,62 @@ def write_occupancy_log(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_pos_tables(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_pos_tables(spark, root, run_dir(spark, "pos_tables"))
+
+
+# -- streams ------------------------------------------------------------------------------------------
+def _stream_source(spark: SparkSession, root: str, name: str) -> DataFrame:
+    ship_package(spark)
+    return file_stream(spark, root, SCHEMAS[name], name_glob=f"{name}.parquet")
+
+
+def stream_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "stream_occupancy")
+    run_until_done(s_occupancy.stream_occupancy(_stream_source(spark, root, "occupancy_samples"), f"{out}/table", f"{out}/checkpoint"))
+    return s_occupancy.read_occupancy_windows(spark, f"{out}/table")
+
+
+def stream_until_close(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "stream_until_close")
+    q = s_occupancy.stream_until_close(_stream_source(spark, root, "occupancy_samples"), f"{out}/table", f"{out}/checkpoint")
+    run_until_done(q)
+    return s_occupancy.read_until_close(spark, f"{out}/table")
+
+
+def stream_open_tabs(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "stream_open_tabs")
+    run_until_done(s_tabs.stream_open_tabs(_stream_source(spark, root, "tab_events"), f"{out}/table", f"{out}/checkpoint"))
+    return s_tabs.read_open_tab_counts(spark, f"{out}/table")
+
+
+def stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "stream_daily_totals")
+    q = s_totals.stream_daily_totals(
+        _stream_source(spark, root, "sale_items"), _stream_source(spark, root, "discounts"),
+        f"{out}/table", f"{out}/checkpoint",
+    )
+    run_until_done(q)
+    return s_totals.read_daily_totals(spark, f"{out}/table")
+
+
+def stream_trends(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "stream_trends")
+    source = f"{out}/snapshots"
+    snaps = kpi_snapshot(spark, root)
+    snaps.write.mode("overwrite").parquet(source)
+    stream = spark.readStream.schema(snaps.schema).parquet(source)
+    run_until_done(s_trends.stream_trends(stream, f"{out}/table", f"{out}/checkpoint"))
+    return s_trends.read_trends(spark, f"{out}/table")
+
+
+def stream_ingest_pos_tables(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "stream_ingest")
+    return s_ingest.stream_ingest_pos_tables(spark, root, f"{out}/tables", f"{out}/checkpoints")
+
+
+def stream_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "stream_snapshots")
+    t = read_pos_tables(spark, root)
+    sources = {name: _stream_source(spark, root, name) for name in s_snapshots.FACT_STREAMS}
+    static = {name: getattr(t, name) for name in s_snapshots.STATIC_TABLES}
+    s_snapshots.stream_snapshots(spark, sources, static, f"{out}/landing", f"{out}/table", f"{out}/checkpoints")
+    return s_snapshots.read_snapshots(spark, f"{out}/table")

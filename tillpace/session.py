@@ -29,3 +29,22 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of one job."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per Spark application.
+
+    The package is zipped into the shared folder and added with addPyFile, so
+    executors on any machine import the same code the driver runs.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_tillpace_shipped", False):
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = run_dir(spark, "package")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "tillpace"), "zip", os.path.dirname(package_dir), "tillpace")
+    sc.addPyFile(archive)
+    sc._tillpace_shipped = True
