@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillpace.config import DEFAULT_CONFIG
 from tillpace.operators import calendar, checks, occupancy, profiles, tabs, trends
 from tillpace.operators.measures import AnchorFrames
-from tillpace.plans import backtest, rollup, series, shift
+from tillpace.plans import backtest, models, rollup, series, shift
 from tillpace.session import run_dir, ship_package
 from tillpace.operators import reports
 from tillpace.sources import ingest, sinks
@@ -357,3 +357,16 @@ def stream_snapshots(spark: SparkSession, root: str) -> DataFrame:
     static = {name: getattr(t, name) for name in s_snapshots.STATIC_TABLES}
     s_snapshots.stream_snapshots(spark, sources, static, f"{out}/landing", f"{out}/table", f"{out}/checkpoints")
     return s_snapshots.read_snapshots(spark, f"{out}/table")
+
+
+# -- learned models -----------------------------------------------------------------------------------
+def end_of_day_covers_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.end_of_day_covers_model(read_pos_tables(spark, root), DEFAULT_CONFIG)
+
+
+def end_of_day_revenue_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.end_of_day_revenue_model(read_pos_tables(spark, root), DEFAULT_CONFIG)
+
+
+def store_intraday_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return models.store_intraday_clusters(read_pos_tables(spark, root).tickets)
