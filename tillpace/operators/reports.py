@@ -93,24 +93,30 @@ def render_reports(snapshots: DataFrame, template: str = DEFAULT_TEMPLATE) -> Da
     comparable-day means.
     """
     w = Window.partitionBy("store_id").orderBy("as_of")
-    trend_fields = {}
-    for m in TREND_METRICS:
-        value = F.col(m).cast(MONEY)
-        prev = F.coalesce(F.lag(F.col(m)).over(w), F.lit(0)).cast(MONEY)
-        scale = 0 if dict(snapshots.dtypes)[m] in ("bigint", "int") else 2
-        trend_fields[f"trend_{m}"] = _trend_text(value, prev, scale)
-    for v, b in BASELINE_PAIRS:
-        trend_fields[f"trend_{v}"] = _trend_text(F.col(v).cast(WEIGHT), F.col(b).cast(WEIGHT), 3)
+    types = dict(snapshots.dtypes)
+
+    def trend_field(name: str) -> Column | None:
+        for m in TREND_METRICS:
+            if name == f"trend_{m}":
+                prev = F.coalesce(F.lag(F.col(m)).over(w), F.lit(0)).cast(MONEY)
+                scale = 0 if types[m] in ("bigint", "int") else 2
+                return _trend_text(F.col(m).cast(MONEY), prev, scale)
+        for v, b in BASELINE_PAIRS:
+            if name == f"trend_{v}":
+                return _trend_text(F.col(v).cast(WEIGHT), F.col(b).cast(WEIGHT), 3)
+        return None
+
     fixed = {
         "date": F.date_format("as_of", "dd/MM/yyyy"),
         "time": F.date_format("as_of", "HH:mm:ss"),
     }
     parts = []
     for kind, value in split_template(template):
+        trend = trend_field(value) if kind == "field" else None
         if kind == "text":
             parts.append(F.lit(value))
-        elif value in trend_fields:
-            parts.append(trend_fields[value])
+        elif trend is not None:
+            parts.append(trend)
         elif value in fixed:
             parts.append(fixed[value])
         elif value in snapshots.columns:
