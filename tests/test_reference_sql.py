@@ -34,6 +34,28 @@ CASES = {
     "daily_net_revenue": sql.DAILY_NET_REVENUE_SQL,
     "net_revenue_baseline": sql.NET_REVENUE_BASELINE_SQL,
     "partner_visit_baseline": sql.PARTNER_VISIT_BASELINE_SQL,
+    "food_baselines": sql.FOOD_BASELINES_SQL,
+    "food_per_cover": sql.FOOD_PER_COVER_SQL,
+    "revenue_from_paid_average": sql.REVENUE_FROM_PAID_AVERAGE_SQL,
+    "attach_day_total": sql.ATTACH_DAY_TOTAL_SQL,
+    "party_size_distribution": sql.PARTY_SIZE_DISTRIBUTION_SQL,
+    "unpaid_closed_sales": sql.UNPAID_CLOSED_SALES_SQL,
+    "archive_live_overlap": sql.ARCHIVE_LIVE_OVERLAP_SQL,
+    "payment_method_mix": sql.PAYMENT_METHOD_MIX_SQL,
+    "holiday_effect": sql.HOLIDAY_EFFECT_SQL,
+    "weekday_hour_profile": sql.WEEKDAY_HOUR_PROFILE_SQL,
+    "cancellation_rates": sql.CANCELLATION_RATES_SQL,
+    "business_date_drift": sql.BUSINESS_DATE_DRIFT_SQL,
+    "discount_mix_monthly": sql.DISCOUNT_MIX_MONTHLY_SQL,
+    "daily_food_per_cover": sql.DAILY_FOOD_PER_COVER_SQL,
+    "store_day_close": sql.STORE_DAY_CLOSE_SQL,
+    "latest_sample_per_minute": sql.LATEST_SAMPLE_PER_MINUTE_SQL,
+    "occupancy_until_close": sql.OCCUPANCY_UNTIL_CLOSE_SQL,
+    "service_hours_samples": sql.SERVICE_HOURS_SAMPLES_SQL,
+    "tab_sessions": sql.TAB_SESSIONS_SQL,
+    "stale_open_tabs": sql.STALE_OPEN_TABS_SQL,
+    "open_tabs_series": sql.OPEN_TABS_SERIES_SQL,
+    "kpi_snapshot": sql.KPI_SNAPSHOT_SQL,
 }
 
 
@@ -67,3 +89,9 @@ def test_matches_reference(spark, folder, duck, name):
     want = duck.sql(CASES[name])
     assert df.columns == want.columns
     assert _rows(df.collect()) == _rows(want.fetchall())
+
+
+def test_series_ordered_keeps_date_order(spark, folder, duck):
+    df = jobs.daily_series_ordered(spark, folder)
+    want = duck.sql(sql.DAILY_SERIES_ORDERED_SQL).fetchall()
+    assert [tuple(_norm(x) for x in r) for r in df.collect()] == [tuple(_norm(x) for x in r) for r in want]

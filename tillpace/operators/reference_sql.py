@@ -257,3 +257,294 @@ pvb AS (
 DAILY_NET_REVENUE_SQL = f"WITH {_ANCHORS}, {_HISTORY} SELECT * FROM dnr"
 NET_REVENUE_BASELINE_SQL = f"WITH {_ANCHORS}, {_HISTORY} SELECT * FROM nrb"
 PARTNER_VISIT_BASELINE_SQL = f"WITH {_ANCHORS}, {_HISTORY} SELECT * FROM pvb"
+
+# Food weight baselines and per-guest measures.
+_FOOD = """
+kgd AS (
+  SELECT cd.store_id, cd.as_of, cd.day, sum(i.qty) AS kg
+  FROM cd JOIN sale_items i ON i.store_id = cd.store_id AND i.business_date = cd.day
+  WHERE i.sold_at <= cd.as_of AND CAST(i.sold_at AS TIME) < cd.cut AND i.group_id = 12
+    AND i.cancelled = false AND i.transferred = false
+  GROUP BY ALL
+),
+fb AS (
+  SELECT a.store_id, a.as_of,
+    CAST(coalesce((CAST(sum(kgd.kg) * 2000 AS HUGEINT) + count(kgd.kg)) // nullif(2 * count(kgd.kg), 0) / 1000, 0)
+      AS DECIMAL(15,3)) AS food_kg_avg,
+    CAST(coalesce(round(avg(CAST(kgd.kg AS DECIMAL(38,18)) / dt.n), 3), 0) AS DECIMAL(15,3)) AS food_per_cover_avg
+  FROM a LEFT JOIN kgd ON kgd.store_id = a.store_id AND kgd.as_of = a.as_of
+  LEFT JOIN dt ON dt.store_id = kgd.store_id AND dt.as_of = kgd.as_of AND dt.day = kgd.day AND dt.side = 'before'
+  GROUP BY a.store_id, a.as_of
+)"""
+
+FOOD_BASELINES_SQL = f"WITH {_ANCHORS}, {_TRAFFIC}, {_FOOD} SELECT * FROM fb"
+
+FOOD_PER_COVER_SQL = f"""WITH {_ANCHORS}, {_OPEN_TABS}, {_CHECKS}, {_PAID}, {_TODAY}
+SELECT it.store_id, it.as_of,
+  CAST(coalesce((CAST(it.food_kg * 2000 AS HUGEINT) + cv.covers) // nullif(2 * cv.covers, 0) / 1000, 0)
+    AS DECIMAL(15,3)) AS food_per_cover
+FROM it JOIN cv USING (store_id, as_of)"""
+
+REVENUE_FROM_PAID_AVERAGE_SQL = f"""WITH {_ANCHORS}, {_OPEN_TABS}, {_CHECKS}, {_PAID},
+sp AS (
+  SELECT store_id, as_of, covers,
+    CAST(coalesce((CAST(paid_total * 100 AS HUGEINT) // nullif(paid_covers, 0)) / 100, 0) AS DECIMAL(19,4)) AS paid_spend
+  FROM cv
+)
+SELECT store_id, as_of, paid_spend, CAST(paid_spend * covers AS DECIMAL(19,4)) AS revenue_estimate FROM sp"""
+
+DAILY_SERIES_ORDERED_SQL = f"""WITH {_ANCHORS}, {_HISTORY}
+SELECT store_id, as_of, day, rev.revenue, dis.discounts
+FROM rev FULL JOIN dis USING (store_id, as_of, day)
+ORDER BY store_id, as_of, day"""
+
+ATTACH_DAY_TOTAL_SQL = """
+SELECT line_id, store_id, business_date, amount,
+  CAST(sum(amount) OVER (PARTITION BY store_id, business_date) AS DECIMAL(19,4)) AS day_total
+FROM sale_items WHERE cancelled = false AND transferred = false
+"""
+
+# Settled checks on any day, each origin on its own.
+_ALL_CHECKS = """
+pay AS (
+  SELECT store_id, operation_id, origin, sum(coalesce(amount, 0)) AS total
+  FROM payments WHERE coalesce(cancelled, false) = false GROUP BY ALL
+),
+chk AS (
+  SELECT o.store_id, o.origin, o.operation_id, o.business_date, s.sale_mode_id, s.party_size, p.total
+  FROM operations o
+  JOIN sale_operations s ON s.store_id = o.store_id AND s.operation_id = o.operation_id AND s.origin = o.origin AND s.closed
+  JOIN sale_modes m ON m.sale_mode_id = s.sale_mode_id
+  JOIN pay p ON p.store_id = o.store_id AND p.operation_id = o.operation_id AND p.origin = o.origin
+  WHERE o.op_type = 'sale' AND o.cancelled = false
+)"""
+
+PARTY_SIZE_DISTRIBUTION_SQL = f"""WITH {_ALL_CHECKS}
+SELECT store_id, sale_mode_id, party_size, count(*) AS checks FROM chk GROUP BY ALL"""
+
+UNPAID_CLOSED_SALES_SQL = """
+SELECT o.origin, o.operation_id, o.store_id, o.business_date, s.sale_mode_id, s.party_size
+FROM operations o
+JOIN sale_operations s ON s.store_id = o.store_id AND s.operation_id = o.operation_id AND s.origin = o.origin AND s.closed
+WHERE o.op_type = 'sale' AND o.cancelled = false
+  AND NOT EXISTS (SELECT 1 FROM payments p WHERE p.store_id = o.store_id AND p.operation_id = o.operation_id
+                  AND p.origin = o.origin AND coalesce(p.cancelled, false) = false)
+"""
+
+ARCHIVE_LIVE_OVERLAP_SQL = """
+SELECT l.store_id, l.operation_id, l.business_date, sa.closed AS closed_archive, sl.closed AS closed_live,
+  sa.closed IS DISTINCT FROM sl.closed AS states_differ
+FROM operations l
+JOIN operations r ON r.store_id = l.store_id AND r.operation_id = l.operation_id AND r.origin = 'archive'
+LEFT JOIN sale_operations sa ON sa.store_id = l.store_id AND sa.operation_id = l.operation_id AND sa.origin = 'archive'
+LEFT JOIN sale_operations sl ON sl.store_id = l.store_id AND sl.operation_id = l.operation_id AND sl.origin = 'live'
+WHERE l.origin = 'live'
+"""
+
+PAYMENT_METHOD_MIX_SQL = """
+SELECT p.store_id, CAST(date_trunc('month', o.business_date) AS DATE) AS month, p.method,
+  count(*) AS payments, CAST(sum(coalesce(p.amount, 0)) AS DECIMAL(19,4)) AS amount
+FROM payments p JOIN operations o ON o.store_id = p.store_id AND o.operation_id = p.operation_id AND o.origin = p.origin
+WHERE coalesce(p.cancelled, false) = false
+GROUP BY ALL
+"""
+
+HOLIDAY_EFFECT_SQL = """
+WITH h AS (SELECT DISTINCT day FROM holidays WHERE day IS NOT NULL),
+d AS (SELECT store_id, CAST(opened_at AS DATE) AS day, count(*) AS n FROM tickets GROUP BY ALL),
+c AS (
+  SELECT d.*, dayofweek(day) AS wd,
+    day IN (SELECT day FROM h) AS hol,
+    CAST(day - INTERVAL 1 DAY AS DATE) IN (SELECT day FROM h) AS hb,
+    CAST(day + INTERVAL 1 DAY AS DATE) IN (SELECT day FROM h) AS ha
+  FROM d
+)
+SELECT store_id,
+  CASE WHEN hol THEN 'holiday'
+       WHEN (wd = 5 AND hb) OR (wd = 1 AND ha) THEN 'bridge'
+       WHEN wd = 6 THEN 'saturday' WHEN wd = 0 THEN 'sunday' ELSE 'working' END AS day_class,
+  count(*) AS days, sum(n) AS tickets, sum(n) / count(*) AS avg_tickets
+FROM c GROUP BY ALL
+"""
+
+WEEKDAY_HOUR_PROFILE_SQL = """
+WITH days AS (
+  SELECT store_id, dayofweek(CAST(opened_at AS DATE)) + 1 AS weekday, count(DISTINCT CAST(opened_at AS DATE)) AS days
+  FROM tickets GROUP BY ALL
+)
+SELECT t.store_id, dayofweek(t.opened_at) + 1 AS weekday, CAST(hour(t.opened_at) AS INTEGER) AS hour, count(*) AS tickets,
+  min(days.days) AS days, count(*) / min(days.days) AS avg_tickets
+FROM tickets t JOIN days ON days.store_id = t.store_id AND days.weekday = dayofweek(t.opened_at) + 1
+GROUP BY t.store_id, dayofweek(t.opened_at) + 1, hour(t.opened_at)
+"""
+
+CANCELLATION_RATES_SQL = """
+WITH t AS (SELECT store_id, CAST(date_trunc('month', opened_at) AS DATE) AS month, count(*) AS tickets,
+             count(*) FILTER (WHERE cancelled) AS cancelled_tickets FROM tickets GROUP BY ALL),
+i AS (SELECT store_id, CAST(date_trunc('month', business_date) AS DATE) AS month, count(*) AS item_lines,
+             count(*) FILTER (WHERE cancelled) AS cancelled_lines FROM sale_items GROUP BY ALL),
+d AS (SELECT store_id, CAST(date_trunc('month', business_date) AS DATE) AS month, count(*) AS discount_rows,
+             count(*) FILTER (WHERE cancelled) AS cancelled_discounts FROM discounts GROUP BY ALL)
+SELECT store_id, month, coalesce(tickets, 0) AS tickets, coalesce(cancelled_tickets, 0) AS cancelled_tickets,
+  coalesce(item_lines, 0) AS item_lines, coalesce(cancelled_lines, 0) AS cancelled_lines,
+  coalesce(discount_rows, 0) AS discount_rows, coalesce(cancelled_discounts, 0) AS cancelled_discounts
+FROM t FULL JOIN i USING (store_id, month) FULL JOIN d USING (store_id, month)
+"""
+
+BUSINESS_DATE_DRIFT_SQL = """
+SELECT 'sale_items' AS table_name, store_id, count(*) AS total_rows,
+  count(*) FILTER (WHERE business_date <> CAST(sold_at AS DATE)) AS drifted_rows,
+  CAST(min(hour(sold_at)) FILTER (WHERE business_date <> CAST(sold_at AS DATE)) AS INTEGER) AS earliest_hour_drifted
+FROM sale_items GROUP BY store_id
+UNION ALL
+SELECT 'discounts', store_id, count(*),
+  count(*) FILTER (WHERE business_date <> CAST(received_at AS DATE)),
+  CAST(min(hour(received_at)) FILTER (WHERE business_date <> CAST(received_at AS DATE)) AS INTEGER)
+FROM discounts GROUP BY store_id
+"""
+
+DISCOUNT_MIX_MONTHLY_SQL = """
+SELECT store_id, CAST(date_trunc('month', business_date) AS DATE) AS month,
+  CAST(coalesce(sum(amount) FILTER (WHERE upper(rtrim(name)) = 'PARTNER TV'), 0) AS DECIMAL(19,4)) AS partner_amount,
+  CAST(coalesce(sum(amount) FILTER (WHERE contains(upper(rtrim(name)), 'PARTNER')), 0) AS DECIMAL(19,4)) AS keyword_amount,
+  CAST(coalesce(sum(amount) FILTER (WHERE upper(rtrim(name)) <> 'PARTNER TV'), 0) AS DECIMAL(19,4)) AS other_amount,
+  CAST(coalesce(sum(amount) FILTER (WHERE name IS NULL), 0) AS DECIMAL(19,4)) AS unnamed_amount,
+  CAST(sum(amount) AS DECIMAL(19,4)) AS total_amount
+FROM discounts WHERE amount > 0 AND cancelled = false
+GROUP BY ALL
+"""
+
+DAILY_FOOD_PER_COVER_SQL = """
+WITH f AS (SELECT store_id, business_date AS day, sum(qty) AS food FROM sale_items
+           WHERE cancelled = false AND transferred = false AND group_id = 12 GROUP BY ALL),
+t AS (SELECT store_id, CAST(opened_at AS DATE) AS day, count(*) AS n FROM tickets GROUP BY ALL)
+SELECT store_id, day, CAST(coalesce(food, 0) AS DECIMAL(15,3)) AS food_kg, coalesce(n, 0) AS tickets,
+  CAST((CAST(coalesce(food, 0) * 2000 AS HUGEINT) + n) // nullif(2 * n, 0) / 1000 AS DECIMAL(15,3)) AS food_per_ticket
+FROM f FULL JOIN t USING (store_id, day)
+"""
+
+STORE_DAY_CLOSE_SQL = f"""WITH {_ALL_CHECKS},
+k AS (
+  SELECT store_id, CAST(opened_at AS DATE) AS day FROM tickets
+  UNION SELECT store_id, business_date FROM sale_items
+  UNION SELECT store_id, business_date FROM discounts
+  UNION SELECT store_id, business_date FROM operations
+),
+t AS (SELECT store_id, CAST(opened_at AS DATE) AS day, count(*) AS n, count(*) FILTER (WHERE cancelled) AS c
+      FROM tickets GROUP BY ALL),
+i AS (SELECT store_id, business_date AS day, sum(amount) AS gross, sum(qty) FILTER (WHERE group_id = 12) AS food
+      FROM sale_items WHERE cancelled = false AND transferred = false GROUP BY ALL),
+d AS (SELECT store_id, business_date AS day, sum(amount) AS disc FROM discounts
+      WHERE amount > 0 AND cancelled = false GROUP BY ALL),
+p AS (SELECT store_id, business_date AS day, sum(party_size) AS guests FROM chk GROUP BY ALL)
+SELECT k.store_id, k.day, coalesce(t.n, 0) AS tickets, coalesce(t.c, 0) AS cancelled_tickets,
+  CAST(coalesce(i.gross, 0) AS DECIMAL(19,4)) AS gross_sales, CAST(coalesce(d.disc, 0) AS DECIMAL(19,4)) AS discounts,
+  CAST(coalesce(i.gross, 0) - coalesce(d.disc, 0) AS DECIMAL(19,4)) AS net_revenue,
+  CAST(coalesce(p.guests, 0) AS BIGINT) AS paid_covers, CAST(coalesce(i.food, 0) AS DECIMAL(15,3)) AS food_kg
+FROM k LEFT JOIN t USING (store_id, day) LEFT JOIN i USING (store_id, day)
+  LEFT JOIN d USING (store_id, day) LEFT JOIN p USING (store_id, day)
+"""
+
+LATEST_SAMPLE_PER_MINUTE_SQL = """
+SELECT store_id, CAST(sampled_at AS DATE) AS day, strftime(sampled_at, '%H:%M') AS minute,
+  arg_max(open_tabs, sampled_at) AS open_tabs
+FROM occupancy_samples GROUP BY ALL
+"""
+
+OCCUPANCY_UNTIL_CLOSE_SQL = """
+WITH c AS (SELECT store_id, CAST(sampled_at AS DATE) AS day, min(sampled_at) AS close FROM occupancy_samples
+           WHERE hour(sampled_at) >= 17 AND open_tabs = 0 GROUP BY ALL)
+SELECT DISTINCT s.store_id, s.sampled_at, s.open_tabs
+FROM occupancy_samples s LEFT JOIN c ON c.store_id = s.store_id AND c.day = CAST(s.sampled_at AS DATE)
+WHERE c.close IS NULL OR s.sampled_at <= c.close
+"""
+
+SERVICE_HOURS_SAMPLES_SQL = """
+SELECT store_id, sampled_at, open_tabs FROM occupancy_samples
+WHERE CAST(sampled_at AS TIME) > TIME '11:30:00' AND CAST(sampled_at AS TIME) <= TIME '18:59:00'
+"""
+
+TAB_SESSIONS_SQL = """
+WITH e AS (
+  SELECT DISTINCT change_id, store_id, tab_id, changed_at, lower(rtrim(status)) = 'open' AS is_open
+  FROM tab_events WHERE lower(rtrim(status)) IN ('open', 'closed')
+),
+s AS (
+  SELECT *, coalesce(lag(is_open) OVER (PARTITION BY store_id, tab_id ORDER BY changed_at, change_id), false) AS prev
+  FROM e
+),
+turns AS (
+  SELECT *, lead(changed_at) OVER (PARTITION BY store_id, tab_id ORDER BY changed_at, change_id) AS next_at
+  FROM s WHERE is_open <> prev
+)
+SELECT store_id, tab_id, changed_at AS opened_at, next_at AS closed_at FROM turns WHERE is_open
+"""
+
+STALE_OPEN_TABS_SQL = f"""WITH {_ANCHORS},
+latest AS (
+  SELECT a.store_id, a.as_of, e.tab_id, e.status, e.changed_at,
+    row_number() OVER (PARTITION BY a.store_id, a.as_of, e.tab_id ORDER BY e.changed_at DESC, e.change_id DESC) AS rn
+  FROM a JOIN tab_events e ON e.store_id = a.store_id AND e.changed_at <= a.as_of
+)
+SELECT store_id, as_of, tab_id, changed_at AS last_change FROM latest
+WHERE rn = 1 AND lower(rtrim(status)) = 'open' AND changed_at < as_of - INTERVAL 12 HOUR
+"""
+
+OPEN_TABS_SERIES_SQL = """
+WITH p AS (SELECT DISTINCT store_id, CAST(as_of AS DATE) AS day FROM anchors),
+ticks AS (
+  SELECT p.store_id, CAST(p.day AS TIMESTAMP) + to_minutes(CAST(g.m AS BIGINT)) AS tick
+  FROM p, range(691, 1140) AS g(m)
+),
+latest AS (
+  SELECT t.store_id, t.tick, e.status,
+    row_number() OVER (PARTITION BY t.store_id, t.tick, e.tab_id ORDER BY e.changed_at DESC, e.change_id DESC) AS rn
+  FROM ticks t JOIN tab_events e ON e.store_id = t.store_id AND e.changed_at <= t.tick
+)
+SELECT t.store_id, t.tick, count(l.status) AS open_tabs
+FROM ticks t LEFT JOIN latest l ON l.store_id = t.store_id AND l.tick = t.tick AND l.rn = 1
+  AND lower(rtrim(l.status)) = 'open'
+GROUP BY t.store_id, t.tick
+"""
+
+MINUTE_ROLLUP_SQL = """
+WITH t AS (
+  SELECT store_id, CAST(opened_at AS DATE) AS day, CAST(hour(opened_at) * 60 + minute(opened_at) AS INTEGER) AS minute,
+    count(*) AS tickets,
+    count(*) FILTER (WHERE CAST(opened_at AS TIME) = make_time(hour(opened_at), minute(opened_at), 0)) AS tickets_on_minute,
+    sum(subtotal) FILTER (WHERE NOT cancelled) AS ticket_revenue
+  FROM tickets GROUP BY ALL
+),
+i AS (
+  SELECT store_id, business_date AS day, CAST(hour(sold_at) * 60 + minute(sold_at) AS INTEGER) AS minute,
+    sum(amount) AS item_amount, sum(qty) FILTER (WHERE group_id = 12) AS food_kg
+  FROM sale_items WHERE cancelled = false AND transferred = false GROUP BY ALL
+),
+d AS (
+  SELECT store_id, business_date AS day, CAST(hour(received_at) * 60 + minute(received_at) AS INTEGER) AS minute,
+    sum(amount) AS discount_amount, count(*) FILTER (WHERE contains(upper(rtrim(name)), 'PARTNER')) AS partner_visits
+  FROM discounts WHERE amount > 0 AND cancelled = false GROUP BY ALL
+)
+SELECT store_id, day, minute, coalesce(tickets, 0) AS tickets, coalesce(tickets_on_minute, 0) AS tickets_on_minute,
+  CAST(coalesce(ticket_revenue, 0) AS DECIMAL(19,4)) AS ticket_revenue,
+  CAST(coalesce(item_amount, 0) AS DECIMAL(19,4)) AS item_amount, CAST(coalesce(food_kg, 0) AS DECIMAL(15,3)) AS food_kg,
+  CAST(coalesce(discount_amount, 0) AS DECIMAL(19,4)) AS discount_amount, coalesce(partner_visits, 0) AS partner_visits
+FROM t FULL JOIN i USING (store_id, day, minute) FULL JOIN d USING (store_id, day, minute)
+"""
+
+KPI_SNAPSHOT_SQL = f"""WITH {_ANCHORS}, {_TRAFFIC}, {_OPEN_TABS}, {_CHECKS}, {_PAID}, {_TODAY}, {_NET}, {_PROJECTION},
+{_HISTORY}, {_FOOD}
+SELECT cp.store_id, cp.as_of, cp.covers, cp.projected_covers, cp.covers_vs_avg, cp.covers_vs_max,
+  tb.before_avg, tb.before_min, tb.before_max, tb.after_avg, tb.after_min, tb.after_max,
+  nr.net_revenue, nrb.revenue_avg, nrb.revenue_min, nrb.revenue_max, nr.average_ticket, ds.discount_total,
+  ds.partner_amount, ds.partner_count, ds.other_amount, ds.other_count, ds.partner_visits, pvb.partner_visits_avg,
+  it.drinks, it.food_kg, it.desserts, it.confectionery, cv.open_tabs,
+  CAST(it.month_items - ds.month_discounts AS DECIMAL(19,4)) AS month_to_date,
+  fb.food_kg_avg,
+  CAST(coalesce((CAST(it.food_kg * 2000 AS HUGEINT) + cv.covers) // nullif(2 * cv.covers, 0) / 1000, 0)
+    AS DECIMAL(15,3)) AS food_per_cover,
+  fb.food_per_cover_avg, CAST(nr.average_ticket * cp.projected_covers AS DECIMAL(19,4)) AS projected_revenue
+FROM cp JOIN tb USING (store_id, as_of) JOIN nr USING (store_id, as_of) JOIN nrb USING (store_id, as_of)
+  JOIN ds USING (store_id, as_of) JOIN pvb USING (store_id, as_of) JOIN it USING (store_id, as_of)
+  JOIN cv USING (store_id, as_of) JOIN fb USING (store_id, as_of)
+"""
