@@ -269,11 +269,18 @@ kgd AS (
 ),
 fb AS (
   SELECT a.store_id, a.as_of,
-    CAST(coalesce((CAST(sum(kgd.kg) * 2000 AS HUGEINT) + count(kgd.kg)) // nullif(2 * count(kgd.kg), 0) / 1000, 0)
+    CAST(coalesce((CAST(sum(x.kg) * 2000 AS HUGEINT) + count(x.kg)) // nullif(2 * count(x.kg), 0) / 1000, 0)
       AS DECIMAL(15,3)) AS food_kg_avg,
-    CAST(coalesce(round(avg(CAST(kgd.kg AS DECIMAL(38,18)) / dt.n), 3), 0) AS DECIMAL(15,3)) AS food_per_cover_avg
-  FROM a LEFT JOIN kgd ON kgd.store_id = a.store_id AND kgd.as_of = a.as_of
-  LEFT JOIN dt ON dt.store_id = kgd.store_id AND dt.as_of = kgd.as_of AND dt.day = kgd.day AND dt.side = 'before'
+    CAST(coalesce(
+      ((sum(r18) * 2 + count(r18)) // nullif(2 * count(r18), 0) + 500000000000000) // 1000000000000000 / 1000, 0)
+      AS DECIMAL(15,3)) AS food_per_cover_avg
+  FROM a LEFT JOIN (
+    SELECT kgd.store_id, kgd.as_of,
+      -- kg per ticket in units of 1e-18, rounded half up
+      (CAST(kgd.kg * 1000 AS HUGEINT) * 2000000000000000 + dt.n) // (2 * dt.n) AS r18, kgd.kg
+    FROM kgd LEFT JOIN dt ON dt.store_id = kgd.store_id AND dt.as_of = kgd.as_of AND dt.day = kgd.day
+      AND dt.side = 'before'
+  ) x ON x.store_id = a.store_id AND x.as_of = a.as_of
   GROUP BY a.store_id, a.as_of
 )"""
 
