@@ -13,6 +13,7 @@ job: the row at a tick equals the snapshot of an anchor at that tick.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,18 +49,23 @@ class TickValues:
       after(x)   - rows with e < A and time of day after the cut.
     """
 
-    def __init__(self, rollup: DataFrame, pair_days: DataFrame, names: list[str], first: int, last: int):
+    def __init__(self, rollup: DataFrame, pair_days: DataFrame, scales: dict[str, int], first: int, last: int):
+        # Sums run on exact scaled longs (money x 10^4, weights x 10^3): long arithmetic stays in
+        # generated code, while decimal sums beyond 18 digits fall back to Java BigDecimal.
+        self.scales = scales
         e = F.date_add(F.col("day"), F.col("offset"))
         vis = F.when(e < F.col("a_date"), -1).when(e == F.col("a_date"), 0).otherwise(1)
         joined = pair_days.join(rollup, ["store_id", "day"]).withColumn("_vis", vis)
         cols = []
-        for x in names:
+        for x, scale in scales.items():
+            whole = (F.col(x) * F.lit(10**scale)).cast("long")
+            on = (F.col(f"{x}_on") * F.lit(10**scale)).cast("long")
             cols += [
-                F.when(F.col("_vis") == -1, F.col(x)).alias(f"f_{x}"),
-                F.when(F.col("_vis") == -1, F.col(f"{x}_on")).alias(f"fo_{x}"),
-                F.when(F.col("_vis") == 0, F.col(x)).alias(f"t_{x}"),
-                F.when(F.col("_vis") == 0, F.col(f"{x}_on")).alias(f"to_{x}"),
-                F.when(F.col("_vis") <= 0, F.col(x)).alias(f"b_{x}"),
+                F.when(F.col("_vis") == -1, whole).alias(f"f_{x}"),
+                F.when(F.col("_vis") == -1, on).alias(f"fo_{x}"),
+                F.when(F.col("_vis") == 0, whole).alias(f"t_{x}"),
+                F.when(F.col("_vis") == 0, on).alias(f"to_{x}"),
+                F.when(F.col("_vis") <= 0, whole).alias(f"b_{x}"),
             ]
         rows = joined.select(*PAIR_DAY, *FLAGS, F.col("minute").alias("k"), F.lit(False).alias("is_tick"), *cols)
         ticks = (
@@ -75,22 +81,28 @@ class TickValues:
         self.w_eq = ordered.rangeBetween(0, 0)
         self.frame = both
 
+    def _back(self, x: str, value: Column) -> Column:
+        scale = self.scales[x]
+        if scale == 0:
+            return value
+        return (value.cast("decimal(38,0)") / F.lit(Decimal(10**scale))).cast(f"decimal(29,{scale})")
+
     def visible(self, x: str) -> Column:
-        return (
+        return self._back(x, (
             F.coalesce(F.sum(f"f_{x}").over(self.w_all), F.lit(0))
             + F.coalesce(F.sum(f"t_{x}").over(self.w_lt), F.lit(0))
             + F.coalesce(F.sum(f"to_{x}").over(self.w_eq), F.lit(0))
-        )
+        ))
 
     def before(self, x: str) -> Column:
-        return F.sum(f"b_{x}").over(self.w_lt)
+        return self._back(x, F.sum(f"b_{x}").over(self.w_lt))
 
     def after(self, x: str) -> Column:
-        return (
+        return self._back(x, (
             F.coalesce(F.sum(f"f_{x}").over(self.w_all), F.lit(0))
             - F.coalesce(F.sum(f"f_{x}").over(self.w_lt), F.lit(0))
             - F.coalesce(F.sum(f"fo_{x}").over(self.w_eq), F.lit(0))
-        )
+        ))
 
     def evaluate(self, **outputs: Column) -> DataFrame:
         """Tick rows with the given output columns, keyed (store_id, as_of, day)."""
@@ -129,55 +141,62 @@ class SeriesFrames(AnchorFrames):
             "store_id", (F.to_timestamp_ntz(F.col("a_date")) + F.make_dt_interval(mins=F.col("k"))).alias("as_of")
         )
 
-    def _values(self, rollup: DataFrame, names: list[str], days: str) -> TickValues:
-        return TickValues(rollup, self.pair_days.where(days), names, self.first, self.last)
+    def _values(self, rollup: DataFrame, scales: dict[str, int], days: str) -> TickValues:
+        return TickValues(rollup, self.pair_days.where(days), scales, self.first, self.last)
 
     @cached_property
-    def ticket_days(self) -> DataFrame:
-        names = ["n", "sub", "sub_nn", "rev", "rev_n", "rev_nn"]
-        v = self._values(ticket_rollup(self.t.tickets), names, "comparable")
-        after_nn = v.after("sub_nn")
-        return v.evaluate(
-            n_before=F.coalesce(v.before("n"), F.lit(0)),
-            sub_before=v.before("sub"),
-            n_after=v.after("n"),
-            sub_after=F.when(after_nn > 0, v.after("sub")),
-            rev_tickets=F.coalesce(v.before("rev_n"), F.lit(0)),
-            rev_before=v.before("rev"),
+    def day_facts(self) -> DataFrame:
+        """Tickets, items and discounts of every (tick, read day) from one window pass.
+
+        The three rollups share their key, so they are stacked (each keeping
+        its own measure columns) and evaluated together; the result already
+        has the combined shape of the snapshot's per-(anchor, day) frame.
+        """
+        tickets = ticket_rollup(self.t.tickets)
+        items = item_rollup(self.t.sale_items, self.config).withColumnsRenamed(
+            {"amount": "item_amount", "amount_on": "item_amount_on"}
         )
-
-    @cached_property
-    def item_days(self) -> DataFrame:
-        names = ["amount", "drinks", "food", "desserts", "confectionery", "food_lines"]
-        v = self._values(item_rollup(self.t.sale_items, self.config), names, "comparable OR in_month")
+        discounts = discount_rollup(self.t.discounts, self.config).withColumnsRenamed(
+            {"amount": "discount_amount", "amount_on": "discount_amount_on"}
+        )
+        stacked = tickets.unionByName(items, allowMissingColumns=True).unionByName(
+            discounts, allowMissingColumns=True
+        )
+        money, weight, count = 4, 3, 0
+        scales = {
+            "n": count, "sub": money, "sub_nn": count, "rev": money, "rev_n": count, "rev_nn": count,
+            "item_amount": money, "drinks": weight, "food": weight, "desserts": weight, "confectionery": weight,
+            "food_lines": count, "discount_amount": money, "rows": count, "partner_amount": money,
+            "partner_count": count, "keyword_count": count, "other_amount": money, "other_count": count,
+        }
+        v = self._values(stacked, scales, "comparable OR in_month")
         today = F.col("is_today")
         hist = F.col("comparable")
+        month = F.col("in_month")
+        after_nn = v.after("sub_nn")
         return v.evaluate(
-            gross=F.when(today, v.visible("amount")),
+            n_before=F.when(hist, F.coalesce(v.before("n"), F.lit(0))),
+            sub_before=F.when(hist, v.before("sub")),
+            n_after=F.when(hist, v.after("n")),
+            sub_after=F.when(hist & (after_nn > 0), v.after("sub")),
+            rev_tickets=F.when(hist, F.coalesce(v.before("rev_n"), F.lit(0))),
+            rev_before=F.when(hist, v.before("rev")),
+            gross=F.when(today, v.visible("item_amount")),
             drinks_qty=F.when(today, v.visible("drinks")),
             food_qty=F.when(today, v.visible("food")),
             desserts_qty=F.when(today, v.visible("desserts")),
             confectionery_qty=F.when(today, v.visible("confectionery")),
-            month_items=F.when(F.col("in_month"), v.visible("amount")),
+            month_items=F.when(month, v.visible("item_amount")),
             kg_before=F.when(hist, v.before("food")),
             kg_lines=F.when(hist, F.coalesce(v.before("food_lines"), F.lit(0))),
-        )
-
-    @cached_property
-    def discount_days(self) -> DataFrame:
-        names = ["amount", "rows", "partner_amount", "partner_count", "keyword_count", "other_amount", "other_count"]
-        v = self._values(discount_rollup(self.t.discounts, self.config), names, "comparable OR in_month")
-        today = F.col("is_today")
-        hist = F.col("comparable")
-        return v.evaluate(
-            today_total=F.when(today, v.visible("amount")),
+            today_total=F.when(today, v.visible("discount_amount")),
             partner_amount=F.when(today, v.visible("partner_amount")),
             partner_count=F.when(today, v.visible("partner_count")),
             partner_visits=F.when(today, v.visible("keyword_count")),
             other_amount=F.when(today, v.visible("other_amount")),
             other_count=F.when(today, v.visible("other_count")),
-            month_discounts=F.when(F.col("in_month"), v.visible("amount")),
-            day_discounts=F.when(hist, v.visible("amount")),
+            month_discounts=F.when(month, v.visible("discount_amount")),
+            day_discounts=F.when(hist, v.visible("discount_amount")),
             day_discount_rows=F.when(hist, v.visible("rows")),
             partner_before=F.when(hist, F.coalesce(v.before("keyword_count"), F.lit(0))),
         )
@@ -189,7 +208,7 @@ class SeriesFrames(AnchorFrames):
 
     @cached_property
     def paid(self) -> DataFrame:
-        v = self._values(check_rollup(self.t, self.config), ["party", "total"], "is_today")
+        v = self._values(check_rollup(self.t, self.config), {"party": 0, "total": 4}, "is_today")
         per_day = v.evaluate(paid_covers=v.visible("party"), paid_total=v.visible("total"))
         return per_day.groupBy(*ANCHOR).agg(
             F.sum("paid_covers").alias("paid_covers"), F.sum("paid_total").alias("paid_total")
