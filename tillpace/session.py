@@ -48,3 +48,26 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(os.path.join(target, "tillpace"), "zip", os.path.dirname(package_dir), "tillpace")
     sc.addPyFile(archive)
     sc._tillpace_shipped = True
+
+
+# Runtime SQL settings the pacing jobs are designed for. Adaptive execution re-plans joins and
+# coalesces small shuffle partitions at run time, splits skewed join partitions (a very large
+# store), and converts a join to a broadcast only when the measured side is under the threshold.
+RECOMMENDED_SQL_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+
+
+def apply_recommended_settings(spark: SparkSession, shuffle_partitions: int | None = None) -> None:
+    """Set the recommended runtime SQL settings; shuffle_partitions is the starting count AQE coalesces from."""
+    for key, value in RECOMMENDED_SQL_SETTINGS.items():
+        spark.conf.set(key, value)
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
