@@ -555,3 +555,143 @@ FROM cp JOIN tb USING (store_id, as_of) JOIN nr USING (store_id, as_of) JOIN nrb
   JOIN ds USING (store_id, as_of) JOIN pvb USING (store_id, as_of) JOIN it USING (store_id, as_of)
   JOIN cv USING (store_id, as_of) JOIN fb USING (store_id, as_of)
 """
+
+_TABLE_COLUMNS = {
+    "tickets": "ticket_id, store_id, opened_at, subtotal, cancelled",
+    "operations": "operation_id, store_id, origin, business_date, op_type, cancelled",
+    "sale_operations": "operation_id, store_id, origin, sale_mode_id, party_size, closed, closed_at",
+    "payments": "payment_id, operation_id, store_id, origin, method, amount, cancelled",
+    "sale_modes": "sale_mode_id, name",
+    "tab_events": "change_id, store_id, tab_id, changed_at, status",
+    "sale_items": "line_id, store_id, operation_id, business_date, sold_at, group_id, item_code, description, qty, "
+                  "amount, cancelled, transferred",
+    "discounts": "discount_id, store_id, operation_id, business_date, received_at, name, amount, cancelled",
+    "holidays": "day, label",
+    "anchors": "store_id, as_of",
+    "occupancy_samples": "store_id, sampled_at, open_tabs",
+}
+
+REPEATED_ROWS_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT {c} FROM {t})) AS distinct_rows, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT {c} FROM {t})) AS repeated_rows"
+    for t, c in _TABLE_COLUMNS.items()
+)
+
+# Columns each table promises never to leave NULL; a row with one of them NULL is quarantined.
+_NOT_NULL = {
+    "tickets": "ticket_id, store_id, opened_at, cancelled",
+    "operations": "operation_id, store_id, origin, business_date, op_type, cancelled",
+    "sale_operations": "operation_id, store_id, origin, sale_mode_id, closed",
+    "payments": "payment_id, operation_id, store_id, origin, method",
+    "sale_modes": "sale_mode_id, name",
+    "tab_events": "change_id, store_id, tab_id, changed_at, status",
+    "sale_items": "line_id, store_id, operation_id, business_date, sold_at, item_code, description, qty, amount, cancelled",
+    "discounts": "discount_id, store_id, operation_id, business_date, received_at, amount",
+    "holidays": "day",
+    "anchors": "store_id, as_of",
+    "occupancy_samples": "store_id, sampled_at, open_tabs",
+}
+
+
+def _ingest_counts(tables) -> str:
+    parts = []
+    for t in tables:
+        bad = " OR ".join(f"{c.strip()} IS NULL" for c in _NOT_NULL[t].split(","))
+        parts.append(
+            f"SELECT '{t}' AS table_name, count(*) AS rows_read, count(*) FILTER (WHERE {bad}) AS rows_quarantined, "
+            f"count(*) FILTER (WHERE NOT ({bad})) AS rows_written FROM {t}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+INGEST_POS_TABLES_SQL = _ingest_counts(_TABLE_COLUMNS)
+STREAM_INGEST_POS_TABLES_SQL = _ingest_counts(
+    ("tickets", "operations", "sale_operations", "payments", "tab_events", "sale_items", "discounts", "occupancy_samples")
+)
+
+WRITE_OCCUPANCY_LOG_SQL = f"""
+WITH kept AS ({OCCUPANCY_UNTIL_CLOSE_SQL})
+SELECT store_id, CAST(sampled_at AS DATE) AS day, strftime(sampled_at, '%H:%M') AS minute,
+  arg_max(open_tabs, sampled_at) AS open_tabs
+FROM kept GROUP BY ALL
+"""
+
+
+def _grid_sql() -> str:
+    import datetime as dt
+
+    days = [dt.date(2017, 3, 4) + dt.timedelta(days=i) for i in range(28)]
+    quote = '"'
+    cells = ", ".join(
+        f"max(open_tabs) FILTER (WHERE day = DATE '{x.isoformat()}') AS {quote}{x.strftime('%y%m%d')}{quote}"
+        for x in days
+    )
+    return f"""
+WITH log AS ({WRITE_OCCUPANCY_LOG_SQL}),
+grid AS (
+  SELECT s.store_id, strftime(TIMESTAMP '2000-01-01' + to_minutes(CAST(g.m AS BIGINT)), '%H:%M') AS minute
+  FROM (SELECT DISTINCT store_id FROM log) s, range(691, 1140) AS g(m)
+)
+SELECT grid.store_id, grid.minute, {cells}
+FROM grid LEFT JOIN log ON log.store_id = grid.store_id AND log.minute = grid.minute
+GROUP BY grid.store_id, grid.minute
+"""
+
+
+OCCUPANCY_GRID_SQL = _grid_sql()
+
+STREAM_OCCUPANCY_SQL = """
+SELECT store_id, date_trunc('minute', sampled_at) AS window_start, arg_max(open_tabs, sampled_at) AS open_tabs
+FROM occupancy_samples GROUP BY ALL
+"""
+
+STREAM_UNTIL_CLOSE_SQL = OCCUPANCY_UNTIL_CLOSE_SQL
+
+STREAM_OPEN_TABS_SQL = """
+WITH latest AS (
+  SELECT store_id, tab_id, status,
+    row_number() OVER (PARTITION BY store_id, tab_id ORDER BY changed_at DESC, change_id DESC) AS rn
+  FROM tab_events
+)
+SELECT store_id, count(*) FILTER (WHERE rn = 1 AND lower(rtrim(status)) = 'open') AS open_tabs
+FROM latest GROUP BY store_id
+"""
+
+STREAM_DAILY_TOTALS_SQL = """
+WITH i AS (SELECT store_id, business_date, sum(amount) AS g FROM sale_items
+           WHERE cancelled = false AND transferred = false GROUP BY ALL),
+d AS (SELECT store_id, business_date, sum(amount) AS x FROM discounts WHERE amount > 0 AND cancelled = false GROUP BY ALL)
+SELECT store_id, business_date, CAST(coalesce(g, 0) AS DECIMAL(19,4)) AS gross_sales,
+  CAST(coalesce(x, 0) AS DECIMAL(19,4)) AS discounts, CAST(coalesce(g, 0) - coalesce(x, 0) AS DECIMAL(19,4)) AS net
+FROM i FULL JOIN d USING (store_id, business_date)
+"""
+
+STREAM_SNAPSHOTS_SQL = KPI_SNAPSHOT_SQL
+
+TREND_VS_PREVIOUS_SQL = f"""
+WITH k AS ({KPI_SNAPSHOT_SQL}),
+m AS (
+  SELECT store_id, as_of, metric, CAST(value AS DECIMAL(19,4)) AS value FROM k
+  UNPIVOT (value FOR metric IN (projected_revenue, average_ticket, projected_covers, covers_vs_avg, covers_vs_max))
+),
+p AS (
+  SELECT *, CAST(coalesce(lag(value) OVER (PARTITION BY store_id, metric ORDER BY as_of), 0) AS DECIMAL(19,4)) AS previous
+  FROM m
+)
+SELECT store_id, as_of, metric, value, previous,
+  CASE WHEN value > previous THEN 'up' WHEN value = previous THEN 'flat' ELSE 'down' END AS direction
+FROM p
+"""
+
+STREAM_TRENDS_SQL = TREND_VS_PREVIOUS_SQL
+
+TREND_VS_BASELINE_SQL = f"""
+WITH k AS ({KPI_SNAPSHOT_SQL}),
+m AS (
+  SELECT store_id, as_of, 'food_kg' AS metric, food_kg AS value, food_kg_avg AS baseline FROM k
+  UNION ALL
+  SELECT store_id, as_of, 'food_per_cover', food_per_cover, food_per_cover_avg FROM k
+)
+SELECT *, CASE WHEN value > baseline THEN 'up' WHEN value = baseline THEN 'flat' ELSE 'down' END AS direction FROM m
+"""
