@@ -22,9 +22,20 @@ from pyspark.sql import functions as F
 from tillpace.config import DEFAULT_CONFIG, PacingConfig, clock_to_micros
 from tillpace.functions.columns import MICROS_PER_MINUTE
 from tillpace.operators.calendar import anchor_days, distinct_anchors, prepare_anchors
-from tillpace.operators.measures import ANCHOR, AnchorFrames
+from tillpace.functions.columns import MONEY
+from tillpace.operators.measures import (
+    ANCHOR,
+    AnchorFrames,
+    discount_aggs,
+    food_ratio_aggs,
+    item_aggs,
+    revenue_aggs,
+    revenue_value,
+    traffic_aggs,
+)
 from tillpace.operators.tabs import open_tabs_series
 from tillpace.plans.rollup import check_rollup, discount_rollup, item_rollup, ticket_rollup
+from tillpace.session import work_dir
 from tillpace.sources.pos import PosTables
 
 PAIR_DAY = ["store_id", "a_date", "day"]
@@ -145,13 +156,8 @@ class SeriesFrames(AnchorFrames):
         return TickValues(rollup, self.pair_days.where(days), scales, self.first, self.last)
 
     @cached_property
-    def day_facts(self) -> DataFrame:
-        """Tickets, items and discounts of every (tick, read day) from one window pass.
-
-        The three rollups share their key, so they are stacked (each keeping
-        its own measure columns) and evaluated together; the result already
-        has the combined shape of the snapshot's per-(anchor, day) frame.
-        """
+    def stacked(self) -> DataFrame:
+        """The ticket, item and discount rollups stacked on their common key, each with its own measures."""
         tickets = ticket_rollup(self.t.tickets)
         items = item_rollup(self.t.sale_items, self.config).withColumnsRenamed(
             {"amount": "item_amount", "amount_on": "item_amount_on"}
@@ -159,48 +165,96 @@ class SeriesFrames(AnchorFrames):
         discounts = discount_rollup(self.t.discounts, self.config).withColumnsRenamed(
             {"amount": "discount_amount", "amount_on": "discount_amount_on"}
         )
-        stacked = tickets.unionByName(items, allowMissingColumns=True).unionByName(
-            discounts, allowMissingColumns=True
+        stacked = tickets.unionByName(items, allowMissingColumns=True).unionByName(discounts, allowMissingColumns=True)
+        # Four plan branches read the rollup; write it once to the shared checkpoint folder.
+        work_dir(stacked.sparkSession)
+        return stacked.checkpoint(eager=True)
+
+    @cached_property
+    def reach(self) -> DataFrame:
+        """Per store and business day, the latest event date among its rows (day plus its largest offset)."""
+        return self.stacked.groupBy("store_id", "day").agg(
+            F.date_add(F.col("day"), F.max("offset")).alias("reach")
+        )
+
+    @cached_property
+    def day_facts(self) -> DataFrame:
+        """Per (tick, read day) facts of the near days only, evaluated exactly per asked day.
+
+        A read day is near when some of its rows happen on or after the asked
+        day (the asked day itself, or a day whose late rows spill into it).
+        Every other day is the same for all asked days and is summarised once
+        in history_stats.
+        """
+        near = self.pair_days.join(self.reach, ["store_id", "day"]).where(F.col("reach") >= F.col("a_date"))
+        v = TickValues(self.stacked, near.drop("reach"), SCALES, self.first, self.last)
+        return v.evaluate(**day_fact_columns(v))
+
+    @cached_property
+    def history_stats(self) -> DataFrame:
+        """Per asked tick: statistics over its cohort's history days whose rows all precede the asked day.
+
+        Each history day is evaluated once at every tick (all rows visible),
+        then a running window across days per (store, tick minute, cohort)
+        gives every asked day its statistics: the asked instants are probe
+        rows placed at their date, and the frame takes the days whose latest
+        event date is before it.
+        """
+        stores = self.pairs.select("store_id").distinct()
+        days = self.reach.join(F.broadcast(stores), "store_id", "left_semi").where(
+            F.col("day") > F.lit(self.config.base_date)
+        ).select(
+            "store_id", F.lit(FAR_FUTURE).alias("a_date"), "day", "reach",
+            F.lit(True).alias("comparable"), F.lit(False).alias("in_month"), F.lit(False).alias("is_today"),
+        )
+        v = TickValues(self.stacked, days.drop("reach"), SCALES, self.first, self.last)
+        per_day = v.evaluate(**day_fact_columns(v)).select(
+            "store_id", "day", F.minute("as_of").alias("_m"), F.hour("as_of").alias("_h"), *HISTORY_INPUTS
+        ).join(days.select("store_id", "day", "reach"), ["store_id", "day"])
+        hist = per_day.select(
+            "store_id", (F.col("_h") * 60 + F.col("_m")).alias("k"),
+            (F.dayofweek("day") == 7).alias("cohort"), F.datediff("reach", F.lit(EPOCH)).alias("pos"),
+            F.lit(False).alias("is_probe"), *history_values(),
+        )
+        probes = self.pairs.select(
+            "store_id", F.col("saturday_cohort").alias("cohort"), F.datediff("a_date", F.lit(EPOCH)).alias("pos"),
+            "a_date", F.explode(F.sequence(F.lit(self.first), F.lit(self.last))).alias("k"),
+        ).withColumn("is_probe", F.lit(True))
+        both = hist.unionByName(probes, allowMissingColumns=True)
+        w = Window.partitionBy("store_id", "k", "cohort").orderBy("pos").rangeBetween(Window.unboundedPreceding, -1)
+        stats = both.select("store_id", "a_date", "k", "is_probe", *history_window_columns(w)).where("is_probe")
+        as_of = F.to_timestamp_ntz(F.col("a_date")) + F.make_dt_interval(mins=F.col("k"))
+        return stats.select("store_id", as_of.alias("as_of"), *[c for c in stats.columns if c.startswith("h_")])
+
+    @cached_property
+    def month_constants(self) -> DataFrame:
+        """Per asked day: item and discount totals of its month's days whose rows all precede it."""
+        totals = self.stacked.groupBy("store_id", "day").agg(
+            F.sum("item_amount").alias("items"), F.sum("discount_amount").alias("discounts")
+        ).join(self.reach, ["store_id", "day"])
+        p = self.pairs.select("store_id", "a_date")
+        j = p.join(totals, "store_id").where(
+            (F.col("day") >= F.trunc("a_date", "month")) & (F.col("reach") < F.col("a_date"))
         )
-        money, weight, count = 4, 3, 0
-        scales = {
-            "n": count, "sub": money, "sub_nn": count, "rev": money, "rev_n": count, "rev_nn": count,
-            "item_amount": money, "drinks": weight, "food": weight, "desserts": weight, "confectionery": weight,
-            "food_lines": count, "discount_amount": money, "rows": count, "partner_amount": money,
-            "partner_count": count, "keyword_count": count, "other_amount": money, "other_count": count,
-        }
-        v = self._values(stacked, scales, "comparable OR in_month")
-        today = F.col("is_today")
-        hist = F.col("comparable")
-        month = F.col("in_month")
-        after_nn = v.after("sub_nn")
-        return v.evaluate(
-            n_before=F.when(hist, F.coalesce(v.before("n"), F.lit(0))),
-            sub_before=F.when(hist, v.before("sub")),
-            n_after=F.when(hist, v.after("n")),
-            sub_after=F.when(hist & (after_nn > 0), v.after("sub")),
-            rev_tickets=F.when(hist, F.coalesce(v.before("rev_n"), F.lit(0))),
-            rev_before=F.when(hist, v.before("rev")),
-            gross=F.when(today, v.visible("item_amount")),
-            drinks_qty=F.when(today, v.visible("drinks")),
-            food_qty=F.when(today, v.visible("food")),
-            desserts_qty=F.when(today, v.visible("desserts")),
-            confectionery_qty=F.when(today, v.visible("confectionery")),
-            month_items=F.when(month, v.visible("item_amount")),
-            kg_before=F.when(hist, v.before("food")),
-            kg_lines=F.when(hist, F.coalesce(v.before("food_lines"), F.lit(0))),
-            today_total=F.when(today, v.visible("discount_amount")),
-            partner_amount=F.when(today, v.visible("partner_amount")),
-            partner_count=F.when(today, v.visible("partner_count")),
-            partner_visits=F.when(today, v.visible("keyword_count")),
-            other_amount=F.when(today, v.visible("other_amount")),
-            other_count=F.when(today, v.visible("other_count")),
-            month_discounts=F.when(month, v.visible("discount_amount")),
-            day_discounts=F.when(hist, v.visible("discount_amount")),
-            day_discount_rows=F.when(hist, v.visible("rows")),
-            partner_before=F.when(hist, F.coalesce(v.before("keyword_count"), F.lit(0))),
+        return j.groupBy("store_id", "a_date").agg(
+            F.sum("items").alias("m_items"), F.sum("discounts").alias("m_discounts")
         )
 
+    @cached_property
+    def anchor_stats(self) -> DataFrame:
+        """History statistics, near-day statistics and month constants combined per tick."""
+        near = self.day_facts.groupBy(*ANCHOR).agg(
+            *traffic_aggs(), *revenue_aggs(), *discount_aggs(), *item_aggs(), *food_ratio_aggs()
+        )
+        month = self.month_constants.select(
+            "store_id", F.col("a_date").alias("_a_date"), "m_items", "m_discounts"
+        )
+        keys = self.keys.withColumn("_a_date", F.to_date("as_of"))
+        b = keys.join(self.history_stats, ANCHOR, "left").join(near, ANCHOR, "left").join(
+            month, ["store_id", "_a_date"], "left"
+        )
+        return b.select(*ANCHOR, *combined_stat_columns())
+
     @cached_property
     def open_tab_counts(self) -> DataFrame:
         s = open_tabs_series(self.t.tab_events, self.t.anchors, self.config)
@@ -215,6 +269,115 @@ class SeriesFrames(AnchorFrames):
         )
 
 
+EPOCH = "1970-01-01"
+FAR_FUTURE = "9999-12-31"
+MONEY_SCALE, WEIGHT_SCALE, COUNT_SCALE = 4, 3, 0
+SCALES = {
+    "n": COUNT_SCALE, "sub": MONEY_SCALE, "sub_nn": COUNT_SCALE, "rev": MONEY_SCALE, "rev_n": COUNT_SCALE,
+    "rev_nn": COUNT_SCALE, "item_amount": MONEY_SCALE, "drinks": WEIGHT_SCALE, "food": WEIGHT_SCALE,
+    "desserts": WEIGHT_SCALE, "confectionery": WEIGHT_SCALE, "food_lines": COUNT_SCALE,
+    "discount_amount": MONEY_SCALE, "rows": COUNT_SCALE, "partner_amount": MONEY_SCALE,
+    "partner_count": COUNT_SCALE, "keyword_count": COUNT_SCALE, "other_amount": MONEY_SCALE,
+    "other_count": COUNT_SCALE,
+}
+HISTORY_INPUTS = [
+    "n_before", "n_after", "rev_tickets", "rev_before", "day_discounts", "day_discount_rows",
+    "partner_before", "kg_before", "kg_lines",
+]
+
+
+def day_fact_columns(v: TickValues) -> dict[str, Column]:
+    """The snapshot's per-(anchor, day) columns from tick values of the stacked rollups."""
+    today = F.col("is_today")
+    hist = F.col("comparable")
+    month = F.col("in_month")
+    after_nn = v.after("sub_nn")
+    return dict(
+        n_before=F.when(hist, F.coalesce(v.before("n"), F.lit(0))),
+        sub_before=F.when(hist, v.before("sub")),
+        n_after=F.when(hist, v.after("n")),
+        sub_after=F.when(hist & (after_nn > 0), v.after("sub")),
+        rev_tickets=F.when(hist, F.coalesce(v.before("rev_n"), F.lit(0))),
+        rev_before=F.when(hist, v.before("rev")),
+        gross=F.when(today, v.visible("item_amount")),
+        drinks_qty=F.when(today, v.visible("drinks")),
+        food_qty=F.when(today, v.visible("food")),
+        desserts_qty=F.when(today, v.visible("desserts")),
+        confectionery_qty=F.when(today, v.visible("confectionery")),
+        month_items=F.when(month, v.visible("item_amount")),
+        kg_before=F.when(hist, v.before("food")),
+        kg_lines=F.when(hist, F.coalesce(v.before("food_lines"), F.lit(0))),
+        today_total=F.when(today, v.visible("discount_amount")),
+        partner_amount=F.when(today, v.visible("partner_amount")),
+        partner_count=F.when(today, v.visible("partner_count")),
+        partner_visits=F.when(today, v.visible("keyword_count")),
+        other_amount=F.when(today, v.visible("other_amount")),
+        other_count=F.when(today, v.visible("other_count")),
+        month_discounts=F.when(month, v.visible("discount_amount")),
+        day_discounts=F.when(hist, v.visible("discount_amount")),
+        day_discount_rows=F.when(hist, v.visible("rows")),
+        partner_before=F.when(hist, F.coalesce(v.before("keyword_count"), F.lit(0))),
+    )
+
+
+def history_values() -> list[Column]:
+    """Per history day and tick, the values its statistics take; NULL when the day does not count."""
+    both = (F.col("rev_tickets") > 0) & (F.col("day_discount_rows") > 0)
+    return [
+        F.when(F.col("n_before") > 0, F.col("n_before")).alias("v_before"),
+        F.when(F.col("n_after") > 0, F.col("n_after")).alias("v_after"),
+        F.when(both, (revenue_value() - F.col("day_discounts")).cast(MONEY)).alias("v_net"),
+        F.when(F.col("partner_before") > 0, F.col("partner_before")).alias("v_visits"),
+        F.when(F.col("kg_lines") > 0, F.col("kg_before")).alias("v_kg"),
+        F.when((F.col("kg_lines") > 0) & (F.col("n_before") > 0),
+               F.col("kg_before").cast("decimal(38,18)") / F.col("n_before")).alias("v_ratio"),
+    ]
+
+
+def history_window_columns(w: Window) -> list[Column]:
+    cols = []
+    for name in ("before", "after", "net"):
+        x = F.col(f"v_{name}")
+        cols += [F.count(x).over(w).alias(f"h_{name}_days"), F.sum(x).over(w).alias(f"h_{name}_sum"),
+                 F.min(x).over(w).alias(f"h_{name}_lo"), F.max(x).over(w).alias(f"h_{name}_hi")]
+    for name in ("visits", "kg", "ratio"):
+        x = F.col(f"v_{name}")
+        cols += [F.count(x).over(w).alias(f"h_{name}_days"), F.sum(x).over(w).alias(f"h_{name}_sum")]
+    return cols
+
+
+def _add(a: str, b: str) -> Column:
+    """Sum of two partial sums; NULL only when both are."""
+    return F.when(F.col(a).isNull() & F.col(b).isNull(), F.lit(None)).otherwise(
+        F.coalesce(F.col(a), F.lit(0)) + F.coalesce(F.col(b), F.lit(0))
+    )
+
+
+def combined_stat_columns() -> list[Column]:
+    """Near-day statistics merged with history statistics, under the snapshot's column names."""
+    cols = []
+    for side in ("before", "after"):
+        cols += [
+            _add(f"{side}_days", f"h_{side}_days").alias(f"{side}_days"),
+            _add(f"{side}_sum", f"h_{side}_sum").alias(f"{side}_sum"),
+            F.least(f"{side}_lo", f"h_{side}_lo").alias(f"{side}_lo"),
+            F.greatest(f"{side}_hi", f"h_{side}_hi").alias(f"{side}_hi"),
+        ]
+    cols += [
+        _add("net_days", "h_net_days").alias("net_days"), _add("net_sum", "h_net_sum").alias("net_sum"),
+        F.least("net_lo", "h_net_lo").alias("net_lo"), F.greatest("net_hi", "h_net_hi").alias("net_hi"),
+        _add("visit_days", "h_visits_days").alias("visit_days"), _add("visit_sum", "h_visits_sum").alias("visit_sum"),
+        _add("kg_days", "h_kg_days").alias("kg_days"), _add("kg_sum", "h_kg_sum").alias("kg_sum"),
+        _add("ratio_days", "h_ratio_days").alias("ratio_days"), _add("ratio_sum", "h_ratio_sum").alias("ratio_sum"),
+        _add("month_items", "m_items").alias("month_items"),
+        _add("month_discounts", "m_discounts").alias("month_discounts"),
+    ]
+    for c in ("discount_sum", "partner_sum", "partner_n", "visits_n", "other_sum", "other_n",
+              "gross_sum", "drinks_qty", "food_qty", "desserts_qty", "confectionery_qty"):
+        cols.append(F.col(c))
+    return cols
+
+
 def snapshot_series(tables: PosTables, config: PacingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The flagship snapshot at every whole minute 11:31 to 18:59 of each asked (store, day)."""
     return SeriesFrames(tables, config).kpi_snapshot()
