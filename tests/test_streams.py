@@ -136,13 +136,15 @@ def test_ingest_stream_matches_batch(spark, small, tmp_path):
 def test_snapshot_stream(spark, small, tmp_path):
     ship_package(spark)
     t = read_pos_tables(spark, small)
-    sources = {}
-    for name in s_snapshots.FACT_STREAMS:
-        land(pq.read_table(os.path.join(small, f"{name}.parquet")), str(tmp_path / "src" / name), range(0, PARTS), True)
-        sources[name] = file_stream(spark, str(tmp_path / "src" / name), SCHEMAS[name], files_per_batch=2)
     static = {name: getattr(t, name) for name in s_snapshots.STATIC_TABLES}
     out = str(tmp_path / "out")
-    s_snapshots.stream_snapshots(spark, sources, static, str(tmp_path / "landing"), out, str(tmp_path / "cp"))
+    for half in (range(0, PARTS // 2), range(PARTS // 2, PARTS)):
+        sources = {}
+        for name in s_snapshots.FACT_STREAMS:
+            table = pq.read_table(os.path.join(small, f"{name}.parquet"))
+            land(table, str(tmp_path / "src" / name), half, True)
+            sources[name] = file_stream(spark, str(tmp_path / "src" / name), SCHEMAS[name], files_per_batch=1)
+        s_snapshots.stream_snapshots(spark, sources, static, str(tmp_path / "landing"), out, str(tmp_path / "cp"))
     got = s_snapshots.read_snapshots(spark, out)
     want = AnchorFrames(t).kpi_snapshot()
     assert rows(got.select(*want.columns)) == rows(want)

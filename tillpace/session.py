@@ -35,7 +35,7 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per Spark application.
 
     The package is zipped into the shared folder and added with addPyFile, so
-    executors on any machine import the same code the driver runs.
+    executors on any machine import the same code the Spark driver runs.
     """
     sc = spark.sparkContext
     if getattr(sc, "_tillpace_shipped", False):

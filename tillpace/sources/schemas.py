@@ -1,7 +1,7 @@
 """Explicit schemas of the point-of-sale tables.
 
 Every source is read with one of these schemas, never inferred, so a file that
-drifts from the contract fails at the scan instead of silently changing types.
+drifts from its declared types fails at the scan instead of silently changing types.
 NOT_NULL lists the columns each table promises to fill; ingestion quarantines
 rows that break the promise.
 """
