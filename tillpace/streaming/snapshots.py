@@ -3,8 +3,9 @@
 Each fact stream lands its micro-batch in a landing table under a partition
 named by the batch id, written with overwrite, so a replayed batch replaces
 itself instead of duplicating. The stores present in the batch are then
-recomputed from everything landed so far, for all their anchors, and their
-rows replace the older ones in the snapshot table. Late rows and
+recomputed from everything landed so far, for their anchors dated on or
+after the earliest day the batch carries, and those rows replace the older
+ones in the snapshot table. Late rows and
 cancellations change their anchors' rows on the next recompute. The snapshot
 table is bucketed by store so a batch rewrites only the buckets it touches.
 """
@@ -39,19 +40,48 @@ def _keep_new(rows: DataFrame) -> DataFrame:
     return rows.join(newest, ["store_id", "as_of", "version"]).dropDuplicates(["store_id", "as_of"])
 
 
-def refresh_stores(spark: SparkSession, landing: str, static: dict[str, DataFrame], stores: DataFrame,
+# Column giving the first date a fact row can change: anchors of its store dated before it
+# are not affected. Payments carry no date and may affect any anchor of their store.
+FIRST_AFFECTED_DAY = {
+    "tickets": "opened_at",
+    "sale_items": "business_date",
+    "discounts": "business_date",
+    "tab_events": "changed_at",
+    "operations": "business_date",
+    "sale_operations": "closed_at",
+    "payments": None,
+}
+
+
+def affected_stores(batch: DataFrame, name: str) -> DataFrame:
+    """Per store in the batch, the first anchor date its rows can change (NULL: every anchor)."""
+    column = FIRST_AFFECTED_DAY[name]
+    day = F.to_date(column) if column else F.lit(None).cast("date")
+    return batch.groupBy("store_id").agg(
+        F.when(F.max(day.isNull()), F.lit(None).cast("date")).otherwise(F.min(day)).alias("from_day")
+    )
+
+
+def refresh_stores(spark: SparkSession, landing: str, static: dict[str, DataFrame], affected: DataFrame,
                    path: str, config: PacingConfig) -> None:
-    """Recompute the snapshot rows of ``stores`` from the landed tables and upsert them.
+    """Recompute the affected anchors' snapshot rows from the landed tables and upsert them.
 
-    Rows carry the refresh time as their version; a later refresh always
-    reads at least as much landed data, so the newest version wins.
+    ``affected`` holds (store_id, from_day): anchors of those stores dated on
+    or after from_day (all of them when it is NULL) are recomputed. Rows
+    carry the refresh time as their version; a later refresh always reads at
+    least as much landed data, so the newest version of each anchor wins.
     """
     version = time.time_ns() // 1000
+    stores = affected.select("store_id")
+
     def only(df: DataFrame) -> DataFrame:
         return df.join(F.broadcast(stores), "store_id", "left_semi")
 
+    anchors = static["anchors"].join(F.broadcast(affected), "store_id").where(
+        F.col("from_day").isNull() | (F.to_date("as_of") >= F.col("from_day"))
+    ).select("store_id", "as_of")
     frames = {n: only(landed(spark, landing, n)) for n in FACT_STREAMS}
-    frames["anchors"] = only(static["anchors"])
+    frames["anchors"] = anchors
     frames["sale_modes"] = static["sale_modes"]
     frames["holidays"] = static["holidays"]
     frames["occupancy_samples"] = spark.createDataFrame([], SCHEMAS["occupancy_samples"])
@@ -71,7 +101,7 @@ def stream_snapshots(spark: SparkSession, sources: dict[str, DataFrame], static:
     the stores it carries, so after all input the table equals the batch
     snapshot over the complete tables.
     """
-    all_stores = static["anchors"].select("store_id").distinct()
+    all_stores = static["anchors"].select("store_id").distinct().withColumn("from_day", F.lit(None).cast("date"))
     refresh_stores(spark, landing, static, all_stores, path, config)
     for name in FACT_STREAMS:
         def per_batch(batch: DataFrame, batch_id: int, name: str = name) -> None:
@@ -79,8 +109,7 @@ def stream_snapshots(spark: SparkSession, sources: dict[str, DataFrame], static:
             batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch").parquet(
                 f"{landing}/{name}"
             )
-            stores = batch.select("store_id").distinct()
-            refresh_stores(spark, landing, static, stores, path, config)
+            refresh_stores(spark, landing, static, affected_stores(batch, name), path, config)
 
         q = (
             sources[name].writeStream.foreachBatch(per_batch)
