@@ -67,9 +67,11 @@ def item_days(items: DataFrame, days: DataFrame, config: PacingConfig = DEFAULT_
         "store_id", F.col("business_date").alias("day"), "sold_at",
         time_of_day("sold_at").alias("tod"), "group_id", "qty", "amount",
     )
-    j = _days(days, "comparable OR in_month").join(i, ["store_id", "day"]).where(
-        F.col("sold_at") <= F.col("as_of")
-    )
+    # History days outside the month only need food lines, so only those meet them.
+    month = _days(days, "in_month").join(i, ["store_id", "day"])
+    food = i.where(F.col("group_id") == config.food_group)
+    history = _days(days, "comparable AND NOT in_month").join(food, ["store_id", "day"])
+    j = month.unionByName(history).where(F.col("sold_at") <= F.col("as_of"))
     today = F.col("is_today")
     group = F.col("group_id")
     food_before = F.col("comparable") & (group == config.food_group) & (F.col("tod") < F.col("cut"))
