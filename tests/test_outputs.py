@@ -88,3 +88,14 @@ def test_forecasts_beat_the_additive_projection(spark, data_dir, which):
     assert r.n > 0 and r.m <= r.b
     assert model.where(F.to_date("as_of") < F.lit(dt.date(2017, 3, 1))).count() == 0
     assert Decimal(str(r.m)) >= 0
+
+
+def test_jobs_read_ingested_tables(spark, data_dir, tmp_path):
+    src = os.path.join(data_dir, "sf0.001")
+    target = str(tmp_path / "typed")
+    ingest_pos_tables(spark, src, target)
+    typed = read_pos_tables(spark, target, suffix=False)
+    assert typed.tickets.columns == read_pos_tables(spark, src).tickets.columns
+    got = sorted(map(tuple, AnchorFrames(typed).kpi_snapshot().collect()))
+    want = sorted(map(tuple, AnchorFrames(read_pos_tables(spark, src)).kpi_snapshot().collect()))
+    assert got == want

@@ -49,10 +49,16 @@ def validate(raw: DataFrame, name: str) -> DataFrame:
 
 
 def with_day(df: DataFrame, name: str) -> tuple[DataFrame, list[str]]:
-    """Add the partition day of a fact table; tables without one stay unpartitioned."""
+    """The partition column of a fact table: its business date, or the date of its timestamp.
+
+    Tables with a business date are partitioned by that column itself, so
+    filters on it skip whole folders; tables without a date stay unpartitioned.
+    """
     col = PARTITION_DAY.get(name)
     if col is None:
         return df, []
+    if dict(df.dtypes).get(col) == "date":
+        return df, [col]
     return df.withColumn(DAY, F.to_date(F.col(col))), [DAY]
 
 

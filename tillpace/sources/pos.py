@@ -11,9 +11,16 @@ from tillpace.sources.schemas import SCHEMAS
 POS_TABLES = tuple(SCHEMAS)
 
 
-def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one POS table stored as ``{root}/{name}.{fmt}`` (file or folder) with its schema."""
-    return spark.read.schema(SCHEMAS[name]).format(fmt).load(f"{root}/{name}.{fmt}")
+def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet", suffix: bool = True) -> DataFrame:
+    """Read one POS table with its schema: ``{root}/{name}.{fmt}`` (file or folder), or ``{root}/{name}``.
+
+    The second form reads the typed tables written by ingestion, whose day
+    partitions let filters on dates skip whole folders.
+    """
+    if suffix:
+        return spark.read.schema(SCHEMAS[name]).format(fmt).load(f"{root}/{name}.{fmt}")
+    table = spark.read.schema(SCHEMAS[name]).format(fmt).load(f"{root}/{name}")
+    return table.select(*SCHEMAS[name].fieldNames())
 
 
 @dataclass(frozen=True)
@@ -38,6 +45,9 @@ class PosTables:
         return PosTables(**values)
 
 
-def read_pos_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> PosTables:
-    """Scan all eleven POS tables under ``root``; nothing is read until an action runs."""
-    return PosTables(**{name: read_table(spark, root, name, fmt) for name in POS_TABLES})
+def read_pos_tables(spark: SparkSession, root: str, fmt: str = "parquet", suffix: bool = True) -> PosTables:
+    """Scan all eleven POS tables under ``root``; nothing is read until an action runs.
+
+    With ``suffix=False`` the tables are the folders written by ingestion.
+    """
+    return PosTables(**{name: read_table(spark, root, name, fmt, suffix) for name in POS_TABLES})
