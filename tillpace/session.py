@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -34,18 +35,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per Spark application.
 
-    The package is zipped into the shared folder and added with addPyFile, so
-    executors on any machine import the same code the Spark driver runs.
+    The archive lies on the driver's machine, from where Spark itself hands it to
+    every executor, so the shared folder may be in any file system.
     """
     sc = spark.sparkContext
     if getattr(sc, "_tillpace_shipped", False):
         return
-    import shutil
-
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = run_dir(spark, "package")
-    os.makedirs(target, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(target, "tillpace"), "zip", os.path.dirname(package_dir), "tillpace")
+    parent = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="tillpace-package-"), "tillpace"), "zip", parent, "tillpace")
     sc.addPyFile(archive)
     sc._tillpace_shipped = True
 
