@@ -79,38 +79,33 @@ def improve(packed: Counter[Pattern], capacity: int, tries: int = 30_000) -> Cou
     """
     packed = Counter(packed)
     total = sum(sum(p) * n for p, n in packed.items())
-    used = sum(packed.values())
-    stuck: set[tuple[Pattern, Pattern]] = set()
-    while tries > 0 and used > -(-total // capacity):
+    least, moved = -(-total // capacity), True
+    while moved and tries > 0:
+        moved = False
         open_bins = sorted((p for p in packed if sum(p) < capacity), key=lambda p: (sum(p), p))
-        found = None
-        for donor in open_bins:
-            for fuller in reversed(open_bins):
-                if sum(fuller) < sum(donor) or (fuller == donor and packed[donor] < 2):
-                    break
-                if (fuller, donor) in stuck:
-                    continue
-                tries -= 1
-                found = _best_exchange(fuller, donor, capacity - sum(fuller))
-                if found or tries <= 0:
-                    break
-                stuck.add((fuller, donor))
-            if found or tries <= 0:
-                break
-        if not found:
-            break
-        _, out, into = found
-        times = packed[donor] // 2 if fuller == donor else min(packed[donor], packed[fuller])
-        for before, minus, plus in ((fuller, out, into), (donor, into, out)):
-            packed[before] -= times
-            after = tuple(sorted((Counter(before) - Counter(minus) + Counter(plus)).elements(), reverse=True))
-            packed[after] += times
-        used -= packed.pop((), 0)
-        packed += Counter()
+        for donor, fuller in ((d, f) for k, d in enumerate(open_bins) for f in reversed(open_bins[k:])):
+            times = packed[donor] // 2 if fuller == donor else min(packed[donor], packed[fuller])
+            if not times:
+                continue
+            tries -= 1
+            if tries <= 0 or sum(packed.values()) == least:
+                return packed
+            found = _best_exchange(fuller, donor, capacity - sum(fuller))
+            if not found:
+                continue
+            _, out, into = found
+            for before, minus, plus in ((fuller, out, into), (donor, into, out)):
+                packed[before] -= times
+                packed[tuple(sorted((Counter(before) - Counter(minus) + Counter(plus)).elements(), reverse=True))] += times
+            packed.pop((), None)
+            packed += Counter()
+            moved = True
     return packed
 
 
-_encoder = lru_cache(maxsize=2)(ByteLevelEncoder)
+@lru_cache(maxsize=2)
+def _encoder(path: str) -> ByteLevelEncoder:
+    return ByteLevelEncoder(path)
 
 
 def token_pieces(text: Column | str, tokenizer_path: str, capacity: int, end_id: int) -> Column:

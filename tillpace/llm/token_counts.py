@@ -62,7 +62,9 @@ class TokenCounter(dict):
         return sum(sum(map(self.__getitem__, piece.replace("\n", " ").split(" "))) for piece in pieces(text))
 
 
-_counter = lru_cache(maxsize=2)(TokenCounter)
+@lru_cache(maxsize=2)
+def _counter(path: str) -> TokenCounter:
+    return TokenCounter(path)
 
 
 def token_count(text: Column | str, tokenizer_path: str) -> Column:
