@@ -16,9 +16,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillpace.llm.numbering import number_rows
 from tillpace.llm.storage import stored
 from tillpace.llm.vocabulary import ByteLevelEncoder
 
@@ -161,17 +162,10 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, e
         docs.select("doc_id", F.inline(token_pieces("text", tokenizer_path, capacity, end_id))).withColumn("row", F.monotonically_increasing_id()),
         "pieces",
     )
-    # The high bits of a row's id name the task that wrote it; numbering starts within tasks.
-    pieces = pieces.withColumn("task", F.shiftright("row", 33))
-    counts = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
-    lengths = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    counts = pieces.groupBy("length").agg(F.count("*").alias("n"))
+    lengths = {r["length"]: r["n"] for r in counts.collect()}
     slots = _slots(improve(best_fit(lengths, capacity), capacity))
 
-    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = counts.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
-    numbered = pieces.withColumn("own", F.row_number().over(Window.partitionBy("length", "task").orderBy("row")) - 1)
-    numbered = numbered.join(earlier, ["length", "task"]).withColumn("number", F.col("own") + F.col("earlier"))
-
     @F.arrow_udf("struct<sequence_id:long,offset:long>")
     def place(length: pa.Array, number: pa.Array) -> pa.Array:
         key = length.to_numpy() << 44 | number.to_numpy()
@@ -179,6 +173,6 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, e
         sequence = slots["sequence"][k] + number.to_numpy() - slots["number"][k]
         return pa.StructArray.from_arrays([pa.array(sequence), pa.array(slots["offset"][k])], ["sequence_id", "offset"])
 
-    return numbered.withColumn("place", place("length", "number")).select(
+    return number_rows(pieces, "length").withColumn("place", place("length", "number")).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "place.sequence_id", "place.offset"
     )
