@@ -26,7 +26,7 @@ from tillpace.streaming import snapshots as s_snapshots
 from tillpace.streaming import tabs as s_tabs
 from tillpace.streaming import totals as s_totals
 from tillpace.streaming import trends as s_trends
-from tillpace.streaming.common import file_stream, run_until_done
+from tillpace.streaming.common import landed_stream, run_until_done
 from tillpace.sources.pos import read_pos_tables
 
 # Span of business days covered by the calendar and occupancy reports.
@@ -257,6 +257,12 @@ def occupancy_grid(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- profiles and reports ------------------------------------------------------------------------------
+def discount_partner_monthly_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Partner staff visits per store and month against the same month of the other stores."""
+    t = read_pos_tables(spark, root)
+    return profiles.partner_monthly_visits(t.discounts, t.operations, DEFAULT_CONFIG)
+
+
 def holiday_effect(spark: SparkSession, root: str) -> DataFrame:
     """Average daily tickets per store on working days, Saturdays, Sundays, holidays and bridge days."""
     t = read_pos_tables(spark, root)
@@ -364,7 +370,7 @@ def ingest_pos_tables(spark: SparkSession, root: str) -> DataFrame:
 # -- streams ------------------------------------------------------------------------------------------
 def _stream_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     ship_package(spark)
-    return file_stream(spark, root, SCHEMAS[name], name_glob=f"{name}.parquet")
+    return landed_stream(spark, root, name, SCHEMAS[name])
 
 
 def stream_occupancy(spark: SparkSession, root: str) -> DataFrame:

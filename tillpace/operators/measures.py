@@ -94,9 +94,11 @@ class AnchorFrames:
         )
         return td, dd
 
-    def daily_net_revenue(self) -> DataFrame:
+    def daily_net_revenue(self, how: str = "inner") -> DataFrame:
+        """Revenue less discounts per comparable day; how="left" keeps days without discounts, which then are 0."""
         td, dd = self.day_revenue
-        return td.join(dd, ANCHOR_DAY).select(
+        joined = td.join(dd, ANCHOR_DAY, how).withColumn("discounts", F.coalesce("discounts", F.lit(0).cast(MONEY)))
+        return joined.select(
             *ANCHOR_DAY, "revenue", "discounts", (F.col("revenue") - F.col("discounts")).cast(MONEY).alias("net")
         )
 

@@ -16,17 +16,7 @@ from pyspark.sql import functions as F
 
 from tillpace.config import DEFAULT_CONFIG, PacingConfig
 from tillpace.functions.columns import (
-    MONEY,
-    WEIGHT,
-    count_if,
-    month_start,
-    other_named,
-    partner_exact,
-    partner_keyword,
-    round_div,
-    sum_if,
-    valid_discount,
-    valid_item,
+    MONEY, WEIGHT, count_if, month_start, other_named, partner_exact, partner_keyword, round_div, sum_if, valid_discount, valid_item,
 )
 from tillpace.operators.calendar import SATURDAY, SUNDAY, with_day_flags
 from tillpace.operators.checks import settled_operations
@@ -210,3 +200,19 @@ def attach_day_total(items: DataFrame) -> DataFrame:
     return valid.join(totals, ["store_id", "business_date"]).select(
         "line_id", "store_id", "business_date", "amount", "day_total"
     )
+
+
+def partner_monthly_visits(discounts: DataFrame, operations: DataFrame, config: PacingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Partner staff visits per store and month, with the mean of the other stores that traded in that month.
+
+    Stores without a visit count as 0 in the months in which they have any operation or discount.
+    """
+    month = F.trunc("business_date", "month").alias("month")
+    visit = discounts.where(valid_discount() & partner_keyword("name", config)).select("store_id", month, F.lit(1).alias("n"))
+    seen = [t.where("business_date is not null and store_id is not null").select("store_id", month, F.lit(0).alias("n")) for t in (operations, discounts)]
+    visits = visit.unionByName(seen[0]).unionByName(seen[1]).groupBy("store_id", "month").agg(F.sum("n").alias("visits"))
+    chain = visits.groupBy("month").agg(F.sum("visits").alias("total"), (F.count("*") - 1).alias("other_stores"))
+    others = F.when(F.col("other_stores") > 0, (F.col("total") - F.col("visits")) / F.col("other_stores"))
+    return visits.join(chain, "month").select(
+        "store_id", "month", "visits", "other_stores", others.alias("others_avg"), (F.col("visits") - others).alias("difference")
+    )

@@ -53,10 +53,11 @@ def open_tabs_series(
     last = clock_to_micros(config.last_tick) // MICROS_PER_MINUTE
 
     # Open count at the start of each asked day: all steps of earlier days.
+    # The last microsecond before midnight: a change at midnight itself belongs to the asked day.
+    eve = F.to_timestamp_ntz(F.col("day")) - F.make_dt_interval(secs=F.lit(0.000001))
     day_start = asof_sums(
-        steps, pairs.select("store_id", F.to_timestamp_ntz(F.col("day")).alias("as_of")),
-        "changed_at", {"base": F.col("step")},
-    ).select("store_id", F.to_date("as_of").alias("day"), "base")
+        steps, pairs.select("store_id", eve.alias("as_of")), "changed_at", {"base": F.col("step")},
+    ).select("store_id", F.date_add(F.to_date("as_of"), 1).alias("day"), "base")
     # Minute-of-day at or after which a change is visible at a tick: ceil(time of day / 1 minute).
     bucket = F.ceil(time_of_day("changed_at") / F.lit(MICROS_PER_MINUTE)).cast("int")
     same_day = (

@@ -172,9 +172,12 @@ class SeriesFrames(AnchorFrames):
 
     @cached_property
     def reach(self) -> DataFrame:
-        """Per store and business day, the latest event date among its rows (day plus its largest offset)."""
+        """Per store and business day, the latest event date among its rows (day plus its largest offset).
+
+        Never before the day itself: rows stamped earlier than their business day still count on that day.
+        """
         return self.stacked.groupBy("store_id", "day").agg(
-            F.date_add(F.col("day"), F.max("offset")).alias("reach")
+            F.date_add(F.col("day"), F.greatest(F.max("offset"), F.lit(0))).alias("reach")
         )
 
     @cached_property

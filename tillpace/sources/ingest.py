@@ -5,8 +5,8 @@ for the declared columns), then every column is cast to its declared type
 with try_cast. A row is quarantined, with the reasons, when a value does not
 fit its declared type or a column promised never NULL is NULL. All other
 rows are written unchanged, repeats and odd text included, partitioned by
-day; quarantined rows go to ``_quarantine/<table>``. Writes replace the
-partitions they touch, so a rerun on the same input never doubles a count.
+day; quarantined rows go to ``_quarantine/<table>``. A rerun replaces the tables,
+so counts never double. A value that the cast would change does not fit either.
 """
 
 from __future__ import annotations
@@ -31,15 +31,29 @@ def source_schema(spark: SparkSession, path: str, name: str, fmt: str = "parquet
     ])
 
 
+def _changed(src: F.Column, typed: F.Column, stored: T.DataType, declared: T.DataType) -> F.Column:
+    """Whether a cast value differs from the source value, as when decimals are rounded away."""
+    if isinstance(stored, T.StringType):
+        if not isinstance(declared, (T.DecimalType, T.IntegralType)):
+            return F.lit(False)
+        exact = T.DecimalType(38, 10)
+        return ~src.try_cast(exact).eqNullSafe(typed.cast(exact)) | ~src.try_cast("double").eqNullSafe(typed.cast("double"))
+    return ~typed.cast(stored).eqNullSafe(src)
+
+
 def validate(raw: DataFrame, name: str) -> DataFrame:
     """Declared columns cast to their types, plus the quarantine reason ('' when the row is valid)."""
     cols, problems = [], []
-    present = dict(raw.dtypes)
+    present = {f.name: f.dataType for f in raw.schema.fields}
     for f in SCHEMAS[name].fields:
         if f.name in present:
             src = F.col(f.name)
-            typed = src if present[f.name] == f.dataType.simpleString() else src.try_cast(f.dataType)
-            problems.append(F.when(src.isNotNull() & typed.isNull(), F.lit(f"{f.name} does not fit {f.dataType.simpleString()}")))
+            if present[f.name] == f.dataType:
+                typed = src
+            else:
+                typed = src.try_cast(f.dataType)
+                misfit = src.isNotNull() & (typed.isNull() | _changed(src, typed, present[f.name], f.dataType))
+                problems.append(F.when(misfit, F.lit(f"{f.name} does not fit {f.dataType.simpleString()}")))
         else:
             typed = F.lit(None).cast(f.dataType)
         if f.name in NOT_NULL[name]:
@@ -70,7 +84,10 @@ def ingest_table(spark: SparkSession, source: str, target: str, name: str, fmt:
     bad = checked.where(F.col(REASON) != "")
     table_path = f"{target}/{name}"
     quarantine_path = f"{target}/_quarantine/{name}"
-    writer = good.write.mode("overwrite")
+    # Rows of a day are gathered into few files; large days are split again. The whole table is
+    # replaced, so a corrected input that lacks a day leaves nothing of it behind.
+    good = good.hint("rebalance", *[F.col(p) for p in parts]) if parts else good
+    writer = good.write.mode("overwrite").option("partitionOverwriteMode", "static")
     (writer.partitionBy(*parts) if parts else writer).parquet(table_path)
     bad.write.mode("overwrite").parquet(quarantine_path)
     counts = [
@@ -90,6 +107,5 @@ def ingest_pos_tables(
 
     Returns one row per table with rows_read, rows_quarantined and rows_written.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     summaries = [ingest_table(spark, f"{source_root}/{n}.{fmt}", target, n, fmt) for n in tables]
     return reduce(DataFrame.unionByName, summaries)

@@ -17,10 +17,6 @@ from tillpace.session import work_dir
 LOG_COLUMNS = ["store_id", "day", "minute", "open_tabs", "sampled_at"]
 
 
-def _dynamic_overwrite(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -47,8 +43,7 @@ def write_occupancy_log(samples: DataFrame, path: str, config: PacingConfig = DE
     # The merge reads the log it rewrites: cut the lineage into the shared checkpoint folder first.
     work_dir(spark)
     cells = cells.checkpoint(eager=True)
-    _dynamic_overwrite(spark)
-    cells.write.mode("overwrite").partitionBy("day").parquet(path)
+    cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
     return read_occupancy_log(spark, path)
 
 
@@ -63,14 +58,12 @@ def publish_latest(reports: DataFrame, path: str) -> DataFrame:
     replaces the documents of the stores published and leaves the others.
     Returns the published rows (store_id, as_of, report).
     """
-    spark = reports.sparkSession
     latest = reports.groupBy("store_id").agg(F.max_by(F.struct("as_of", "report"), "as_of").alias("r")).select(
         "store_id", F.col("r.as_of").alias("as_of"), F.col("r.report").alias("report")
     )
-    _dynamic_overwrite(spark)
-    latest.select("store_id", "report").repartition("store_id").write.mode("overwrite").partitionBy(
-        "store_id"
-    ).text(path)
+    latest.select("store_id", "report").repartition("store_id").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("store_id").text(path)
     return latest
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpace.sources.ingest import REASON, source_schema, validate, with_day
-from tillpace.streaming.common import file_stream, is_folder, run_until_done
+from tillpace.streaming.common import landed_stream, run_until_done
 
 STREAMED_TABLES = (
     "tickets", "operations", "sale_operations", "payments", "tab_events", "sale_items", "discounts",
@@ -24,12 +24,9 @@ STREAMED_TABLES = (
 
 def table_stream(spark: SparkSession, source_root: str, name: str, fmt: str = "parquet",
                  files_per_batch: int | None = None) -> DataFrame:
-    """The landed files of one table as a stream: ``<root>/<name>.<fmt>`` as a folder, or as one file."""
-    source = f"{source_root}/{name}.{fmt}"
-    schema = source_schema(spark, source, name, fmt)
-    if is_folder(spark, source):
-        return file_stream(spark, source, schema, fmt, files_per_batch)
-    return file_stream(spark, source_root, schema, fmt, files_per_batch, name_glob=f"{name}.{fmt}")
+    """The landed files of one table as a stream, with the types the files store."""
+    schema = source_schema(spark, f"{source_root}/{name}.{fmt}", name, fmt)
+    return landed_stream(spark, source_root, name, schema, fmt, files_per_batch)
 
 
 def start_table_ingest(spark: SparkSession, source_root: str, target: str, checkpoints: str, name: str,

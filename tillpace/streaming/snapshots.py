@@ -105,10 +105,8 @@ def stream_snapshots(spark: SparkSession, sources: dict[str, DataFrame], static:
     refresh_stores(spark, landing, static, all_stores, path, config)
     for name in FACT_STREAMS:
         def per_batch(batch: DataFrame, batch_id: int, name: str = name) -> None:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-            batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch").parquet(
-                f"{landing}/{name}"
-            )
+            landing_batch = batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch")
+            landing_batch.option("partitionOverwriteMode", "dynamic").parquet(f"{landing}/{name}")
             refresh_stores(spark, landing, static, affected_stores(batch, name), path, config)
 
         q = (
