@@ -24,7 +24,7 @@ from tillpace.session import run_dir
 BEGIN, END = (mix(np.array([k], np.uint64))[0] for k in (1, 2))
 # Bytes of text whose pairs are summed before they are shuffled, and bytes for each part of the model.
 RUN_BYTES = 12 << 20
-PART_BYTES = 32 << 20
+PART_BYTES = 24 << 20
 PAIR = np.dtype([("key", "<u8"), ("count", "<u4")])
 # Of a word: how often it occurs; after how many different words; before how many words in all, and before how many once, twice and more often.
 WORD_FIELDS = ("count", "kinds_before", "followers", "once", "twice", "more")
@@ -168,16 +168,23 @@ def fit(docs: DataFrame) -> BigramModel:
         rows = np.empty(len(keys), PAIR)
         rows["key"], rows["count"] = keys, np.minimum(n, 0xFFFFFFFF)
         name = write_part(f"{folder}/pairs", rows)
-        ones, none = np.ones(len(n), np.uint64), np.zeros(len(n), np.uint64)
-        # What each pair says about its right word, then about its left one.
-        about = [np.concatenate(x) for x in zip((n, ones, none, none, none, none), (none, none, n, n == 1, n == 2, n > 2))]
-        words, _, sums = _merge(np.concatenate([right, left]), *about)
+        few = [int((n == k).sum()) for k in (1, 2, 3, 4)]
+        # What the pairs say about their right words and about their left ones, each summed by itself first.
+        after, _, seen = _merge(right, n, np.ones(len(n), np.uint8))
+        before, _, followed = _merge(left, n, n == 1, n == 2, n > 2)
+        seen = [np.append(v, np.zeros(len(before), np.uint64)) for v in seen]
+        followed = [np.append(np.zeros(len(after), np.uint64), v) for v in followed]
+        words, _, sums = _merge(np.append(after, before), *seen, *followed)
         part = part_of(words, parts)
         edges = np.searchsorted(part, np.arange(parts + 1))
         some = [k for k in range(parts) if edges[k] < edges[k + 1]]
         blobs = [_pack(*(c[edges[k] : edges[k + 1]] for c in (words, *sums))) for k in some]
-        few = [int((n == k).sum()) for k in (1, 2, 3, 4)]
-        return pa.table({"word_part": pa.array([-1, *some], pa.int32()), "data": pa.array([b"", *blobs], pa.binary()), "part": pa.array([group["part"][0].as_py()] * (len(some) + 1), pa.int32()), "name": [name] * (len(some) + 1), "few": [few] * (len(some) + 1), "kinds": pa.array([len(n)] * (len(some) + 1), pa.int64())})
+        rows = len(some) + 1  # the first tells about the part itself
+        return pa.table({
+            "word_part": pa.array([-1, *some], pa.int32()), "data": pa.array([b"", *blobs], pa.binary()),
+            "part": pa.array([group["part"][0].as_py()] * rows, pa.int32()), "name": [name] * rows, "few": [few] * rows,
+            "kinds": pa.array([len(n)] * rows, pa.int64()),
+        })
 
     def merge_words(group: pa.Table) -> pa.Table:
         words, *values = (np.concatenate(x) for x in zip(*map(_unpack, group["data"].to_pylist())))
@@ -188,7 +195,10 @@ def fit(docs: DataFrame) -> BigramModel:
             rows[field] = v
         kinds = rows["kinds_before"]
         few = [int((kinds == k).sum()) for k in (1, 2, 3, 4)] + [int((kinds > 2).sum())]
-        return pa.table({"part": pa.array([group["word_part"][0].as_py()], pa.int32()), "name": [write_part(f"{folder}/words", rows)], "few": [few], "tokens": pa.array([int(rows["count"].sum())], pa.int64()), "vocabulary": pa.array([int((rows["count"] > 0).sum())], pa.int64())})
+        return pa.table({
+            "part": pa.array([group["word_part"][0].as_py()], pa.int32()), "name": [write_part(f"{folder}/words", rows)], "few": [few],
+            "tokens": pa.array([int(rows["count"].sum())], pa.int64()), "vocabulary": pa.array([int((rows["count"] > 0).sum())], pa.int64()),
+        })
 
     runs = docs.select(F.col("text").cast("string")).mapInArrow(count, RUNS)
     merged = runs.groupBy("part").applyInArrow(merge_pairs, "word_part int, data binary, part int, name string, few array<long>, kinds long")
