@@ -61,8 +61,8 @@ def _batch(parts: list[int], blobs: list[bytes]) -> pa.RecordBatch:
 
 
 def _pack(*columns: np.ndarray) -> bytes:
-    """Columns one after another, with their length before them; small counts take one byte."""
-    small = [c if c.itemsize == 8 and k < 2 else c.astype(np.min_scalar_type(int(c.max(initial=0)))) for k, c in enumerate(columns)]
+    """Columns one after another, with their length before them, each in as few bytes as its largest number needs."""
+    small = [c.astype(np.min_scalar_type(int(c.max(initial=0)))) for c in columns]
     head = np.array([len(columns[0]), *(c.itemsize for c in small)], "<i8")
     return np.int64(len(head)).tobytes() + head.tobytes() + b"".join(c.tobytes() for c in small)
 
@@ -139,6 +139,8 @@ def fit(docs: DataFrame) -> BigramModel:
             _, one, (n,) = _merge(_pair_key(left, right), n)
             left, right = left[one], right[one]
             part = part_of(_pair_key(left, right), parts)
+            order = np.lexsort((left, part))  # equal neighbours make the shuffled blocks smaller
+            left, right, n, part = left[order], right[order], n[order], part[order]
             edges = np.searchsorted(part, np.arange(parts + 1))
             some = np.flatnonzero(np.diff(edges))
             cut = [slice(edges[k], edges[k + 1]) for k in some]
