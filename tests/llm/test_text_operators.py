@@ -160,6 +160,18 @@ def test_pivot_search_connects_what_brute_force_connects():
     assert parts(simhash.close_codes(codes, 3)) == parts(near)
 
 
+def test_crowded_buckets_are_dealt_again_without_losing_links(spark):
+    rng = np.random.default_rng(11)
+    # All fingerprints share their upper 40 bits, so many buckets hold every one of them.
+    codes = sorted({(0x9ABCDEF012 << 24) | int(c) for c in rng.integers(0, 1 << 24, 500)} | {(0x9ABCDEF012 << 24) | 1 << k for k in range(24)})
+    frame = spark.createDataFrame([(c - (1 << 64) if c >> 63 else c,) for c in codes], "code long")
+    near = spark.createDataFrame([(a - (1 << 64), b - (1 << 64)) for a, b in itertools.combinations(codes, 2) if (a ^ b).bit_count() <= 3], "a long, b long")
+    wanted = {(r.node, r.root) for r in connected_components(near).collect()}
+    for most in (20, 10_000):
+        links = simhash.fingerprint_links(frame, 3, most)
+        assert {(r.node, r.root) for r in connected_components(links).collect()} == wanted
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     found = {r.node: r.root for r in connected_components(links).collect()}

@@ -24,6 +24,9 @@ from tillpace.llm.text import LOWER, blocks, mix, utf8, word_spans
 
 HASH_SEED = 42
 PIVOTS = mix(np.arange(1, 33, dtype=np.uint64))
+ALL_BITS = (1 << 64) - 1
+# Fingerprints of a bucket that one task searches without dealing them again.
+BUCKET_CODES = 10_000
 
 
 def _fingerprints(data: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
@@ -103,24 +106,40 @@ def close_codes(codes: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     return links
 
 
-def _bucket_masks(max_bits: int) -> list[int]:
-    """Masks of ``max_bits`` whole segments out of twice as many."""
+def _segment_masks(free: int, max_bits: int) -> list[int]:
+    """Masks for the bits in ``free``: every choice of enough segments that ``max_bits`` changes miss one choice."""
+    places = [bit for bit in range(64) if free >> bit & 1]
     n = 2 * max(max_bits, 1)
-    edges = [round(64 * k / n) for k in range(n + 1)]
-    segments = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
+    edges = [round(len(places) * k / n) for k in range(n + 1)]
+    segments = [sum(1 << bit for bit in places[a:b]) for a, b in zip(edges, edges[1:])]
     return [sum(chosen) for chosen in combinations(segments, n - max_bits)]
 
 
-def fingerprint_links(codes: DataFrame, max_bits: int = 3) -> DataFrame:
+def _longs(masks: list[int]) -> Column:
+    return F.array(*[F.lit(m - (1 << 64) if m >> 63 else m).cast("long") for m in masks])
+
+
+def fingerprint_links(codes: DataFrame, max_bits: int = 3, most: int = BUCKET_CODES) -> DataFrame:
     """Links a, b between distinct fingerprints that differ in at most ``max_bits`` bits.
 
     codes: one column ``code`` without repeats. Not every close pair is returned, but
-    whatever close pairs connect, the links connect too.
+    whatever close pairs connect, the links connect too. A bucket of more than ``most``
+    fingerprints is dealt once more by the same rule over the bits that its mask leaves
+    out. With three bits its members then agree in 48, so none exceeds 65,536.
     """
-    signed = [m - (1 << 64) if m >= 1 << 63 else m for m in _bucket_masks(max_bits)]
+    masks = _segment_masks(ALL_BITS, max_bits)
+    finer = F.array(*[_longs([m | more for more in _segment_masks(ALL_BITS & ~m, max_bits)]) for m in masks])
+
+    def dealt(choices: Column) -> Column:
+        return F.posexplode(F.transform(choices, lambda m: m.bitwiseAND(F.col("code"))))
+
+    cells = codes.select("code", dealt(_longs(masks)).alias("mask", "part"))
+    full = stored(cells.groupBy("mask", "part").count().where(F.col("count") > most).select("mask", "part"), "full-buckets")
+    whole = cells.join(full, ["mask", "part"], "left_anti").select("code", "mask", F.lit(-1).alias("choice"), "part")
+    split = cells.join(full, ["mask", "part"], "left_semi").select("code", "mask", dealt(F.get(finer, "mask")).alias("choice", "part"))
     buckets = (
-        codes.select("code", F.posexplode(F.array(*[F.col("code").bitwiseAND(F.lit(m).cast("long")) for m in signed])).alias("mask", "part"))
-        .groupBy("mask", "part")
+        whole.unionByName(split)
+        .groupBy("mask", "choice", "part")
         .agg(F.collect_list("code").alias("codes"))
         .where(F.size("codes") > 1)
     )
