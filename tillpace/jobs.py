@@ -13,10 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillpace.config import DEFAULT_CONFIG
-from tillpace.operators import calendar, checks, occupancy, profiles, tabs, trends
+from tillpace.operators import calendar, checks, occupancy, profiles, registers, tabs, trends
 from tillpace.operators.measures import AnchorFrames
 from tillpace.plans import backtest, models, rollup, series, shift
-from tillpace.session import run_dir, ship_package
+from tillpace.session import run_dir, ship_package, work_dir
 from tillpace.operators import reports
 from tillpace.sources import ingest, sinks
 from tillpace.sources.schemas import SCHEMAS
@@ -115,6 +115,20 @@ def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
     return checks.payment_method_mix(read_pos_tables(spark, root))
 
 
+def consolidate_operations(spark: SparkSession, root: str) -> DataFrame:
+    """Live and archive copies merged into one history by business day, so that no sale counts twice."""
+    history = registers.consolidate_operations(read_pos_tables(spark, root))
+    return sinks.write_operations_history(history, run_dir(spark, "operations_history"))
+
+
+def register_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """What sales should have brought in against what the register took; also writes the list of gaps."""
+    work_dir(spark)
+    dues = registers.sale_dues(read_pos_tables(spark, root), DEFAULT_CONFIG).checkpoint()
+    dues.where("gap IS NOT NULL").write.parquet(run_dir(spark, "register_gaps"))
+    return registers.register_totals(dues)
+
+
 # -- traffic and baselines ----------------------------------------------------------------------
 def daily_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Tickets and their value per comparable day, split at the anchor's time of day."""
@@ -146,6 +160,11 @@ def net_revenue_baseline(spark: SparkSession, root: str) -> DataFrame:
     return _frames(spark, root).net_revenue_baseline()
 
 
+def revenue_standing(spark: SparkSession, root: str) -> DataFrame:
+    """Where today's net revenue stands among all comparable days, also those without discounts."""
+    return _frames(spark, root).revenue_standing()
+
+
 def daily_series_ordered(spark: SparkSession, root: str) -> DataFrame:
     """Daily revenue to the cut and whole-day discounts per comparable day, in date order."""
     return _frames(spark, root).daily_series_ordered()
@@ -249,6 +268,12 @@ def occupancy_until_close(spark: SparkSession, root: str) -> DataFrame:
     return occupancy.occupancy_until_close(read_pos_tables(spark, root).occupancy_samples, DEFAULT_CONFIG)
 
 
+def audit_occupancy_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Polled open-tab counts checked against the status log, to find days where either lost data."""
+    t = read_pos_tables(spark, root)
+    return occupancy.audit_occupancy_samples(t.occupancy_samples, t.tab_events, DEFAULT_CONFIG)
+
+
 def occupancy_grid(spark: SparkSession, root: str) -> DataFrame:
     """The occupancy matrix: a row per service minute and a column per day, per store."""
     samples = read_pos_tables(spark, root).occupancy_samples
@@ -444,6 +469,12 @@ def end_of_day_revenue_model(spark: SparkSession, root: str) -> DataFrame:
     return models.end_of_day_revenue_model(read_pos_tables(spark, root), DEFAULT_CONFIG)
 
 
+def month_ahead_traffic_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Daily tickets of each store for the coming month, for rosters and purchasing."""
+    t = read_pos_tables(spark, root)
+    return models.month_ahead_traffic_forecast(t.tickets, t.holidays)
+
+
 def store_intraday_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Stores grouped by the shape of their intraday ticket curve (k-means)."""
     return models.store_intraday_clusters(read_pos_tables(spark, root).tickets)

@@ -61,17 +61,21 @@ def ticket_days(tickets: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def item_days(items: DataFrame, days: DataFrame, config: PacingConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Valid item lines per anchor and business day: today's sales and categories, month to date, food before the cut."""
+def item_days(items: DataFrame, days: DataFrame, config: PacingConfig = DEFAULT_CONFIG, history: bool = True) -> DataFrame:
+    """Valid item lines per anchor and business day: today's sales and categories, month to date, food before the cut.
+
+    With ``history=False`` only the days of the anchor's month are read.
+    """
     i = items.where(valid_item()).select(
         "store_id", F.col("business_date").alias("day"), "sold_at",
         time_of_day("sold_at").alias("tod"), "group_id", "qty", "amount",
     )
     # History days outside the month only need food lines, so only those meet them.
     month = _days(days, "in_month").join(i, ["store_id", "day"])
-    food = i.where(F.col("group_id") == config.food_group)
-    history = _days(days, "comparable AND NOT in_month").join(food, ["store_id", "day"])
-    j = month.unionByName(history).where(F.col("sold_at") <= F.col("as_of"))
+    if history:
+        food = i.where(F.col("group_id") == config.food_group)
+        month = month.unionByName(_days(days, "comparable AND NOT in_month").join(food, ["store_id", "day"]))
+    j = month.where(F.col("sold_at") <= F.col("as_of"))
     today = F.col("is_today")
     group = F.col("group_id")
     food_before = F.col("comparable") & (group == config.food_group) & (F.col("tod") < F.col("cut"))

@@ -115,6 +115,29 @@ class AnchorFrames:
     def item_stats(self) -> DataFrame:
         return self.item_days.groupBy(*ANCHOR).agg(*item_aggs())
 
+    def _recent(self, part: str) -> tuple[DataFrame, DataFrame]:
+        """Item and discount statistics over some days of the anchor's month: no other day's rows are joined."""
+        days = self.days.where(part)
+        items = item_days(self.t.sale_items, days, self.config, history=False)
+        discounts = discount_days(self.t.discounts, days, self.config)
+        return items.groupBy(*ANCHOR).agg(*item_aggs()), discounts.groupBy(*ANCHOR).agg(*discount_aggs())
+
+    @cached_property
+    def today_items(self) -> DataFrame:
+        return self._recent("is_today")[0]
+
+    @cached_property
+    def today_discounts(self) -> DataFrame:
+        return self._recent("is_today")[1]
+
+    @cached_property
+    def month_items(self) -> DataFrame:
+        return self._recent("in_month")[0]
+
+    @cached_property
+    def month_discounts(self) -> DataFrame:
+        return self._recent("in_month")[1]
+
     @cached_property
     def food_ratio_stats(self) -> DataFrame:
         """Food kg per ticket before the cut, over days having both."""
@@ -190,10 +213,10 @@ class AnchorFrames:
         return self.base("revenue_stats").select(*ANCHOR, *revenue_baseline_columns())
 
     def discount_total(self) -> DataFrame:
-        return self.base("discount_stats").select(*ANCHOR, discount_total_column())
+        return self.base("today_discounts").select(*ANCHOR, discount_total_column())
 
     def discount_classes(self) -> DataFrame:
-        return self.base("discount_stats").select(*ANCHOR, *discount_class_columns())
+        return self.base("today_discounts").select(*ANCHOR, *discount_class_columns())
 
     def partner_visit_baseline(self) -> DataFrame:
         return self.base("discount_stats").select(*ANCHOR, partner_visits_avg_column())
@@ -204,13 +227,31 @@ class AnchorFrames:
         return s.select(*ANCHOR, _z("period_discounts", MONEY).alias("period_discounts"))
 
     def gross_sales(self) -> DataFrame:
-        return self.base("item_stats").select(*ANCHOR, gross_sales_column())
+        return self.base("today_items").select(*ANCHOR, gross_sales_column())
 
     def category_quantities(self) -> DataFrame:
-        return self.base("item_stats").select(*ANCHOR, *category_columns())
+        return self.base("today_items").select(*ANCHOR, *category_columns())
 
     def month_to_date(self) -> DataFrame:
-        return self.base("item_stats", "discount_stats").select(*ANCHOR, month_to_date_column())
+        return self.base("month_items", "month_discounts").select(*ANCHOR, month_to_date_column())
+
+    def revenue_standing(self) -> DataFrame:
+        """Today's net revenue among all comparable days up to this time of day.
+
+        Days without discounts stay, with discounts 0. Days that equal today's
+        value are neither below nor above it.
+        """
+        td, dd = self.day_revenue
+        net = (F.col("revenue") - F.coalesce("discounts", F.lit(0))).cast(MONEY)
+        days = td.where("revenue IS NOT NULL").join(dd, ANCHOR_DAY, "left").withColumn("net", net)
+        today = self.net_revenue().select(*ANCHOR, "net_revenue")
+        return today.join(days, ANCHOR, "left").groupBy(*ANCHOR, "net_revenue").agg(
+            F.count("day").alias("days"),
+            count_if(F.col("day").isNotNull() & F.col("discounts").isNull()).alias("days_without_discounts"),
+            _z(round_div(F.sum("net"), F.count("net"), 4), MONEY).alias("net_avg"),
+            count_if(F.col("net") < F.col("net_revenue")).alias("days_below"),
+            count_if(F.col("net") > F.col("net_revenue")).alias("days_above"),
+        )
 
     def food_baselines(self) -> DataFrame:
         return self.base("item_stats", "food_ratio_stats").select(*ANCHOR, *food_baseline_columns())
@@ -229,16 +270,16 @@ class AnchorFrames:
         )
 
     def net_revenue(self) -> DataFrame:
-        return self.base("item_stats", "discount_stats", "open_tab_counts", "paid").select(
+        return self.base("today_items", "today_discounts", "open_tab_counts", "paid").select(
             *ANCHOR, gross_sales_column(), discount_total_column(), net_revenue_column(), average_ticket_column()
         )
 
     def projected_revenue(self) -> DataFrame:
-        b = self.base("item_stats", "discount_stats", "open_tab_counts", "paid", "traffic_stats")
+        b = self.base("today_items", "today_discounts", "open_tab_counts", "paid", "traffic_stats")
         return b.select(*ANCHOR, projected_revenue_column())
 
     def food_per_cover(self) -> DataFrame:
-        return self.base("item_stats", "open_tab_counts", "paid").select(*ANCHOR, food_per_cover_column())
+        return self.base("today_items", "open_tab_counts", "paid").select(*ANCHOR, food_per_cover_column())
 
     def revenue_from_paid_average(self) -> DataFrame:
         b = self.base("open_tab_counts", "paid")

@@ -70,3 +70,13 @@ def publish_latest(reports: DataFrame, path: str) -> DataFrame:
 def published_documents(spark: SparkSession, path: str) -> DataFrame:
     """The published documents, one row per store."""
     return spark.read.text(path, wholetext=True).select(F.col("store_id").cast("long"), F.col("value").alias("report"))
+
+
+def write_operations_history(history: DataFrame, path: str) -> DataFrame:
+    """Write consolidated operations by business day and return them; a rerun replaces the whole table.
+
+    Each day is dealt to a few tasks, so a day has few files and a busy one is not a single task's work.
+    """
+    dealt = history.repartition("business_date", F.pmod(F.xxhash64("store_id", "operation_id"), F.lit(8)))
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("business_date").parquet(path)
+    return history.sparkSession.read.schema(history.schema).parquet(path).select(*history.columns)
