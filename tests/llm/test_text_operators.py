@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import itertools
 import math
 import os
@@ -264,16 +263,7 @@ def test_quality_network_learns_and_scores_every_row(spark, docs, empty):
     assert quality.fit_quality(empty, labels).probability(*_bytes(["a", ""]), net.byte_pairs()).min() > 0.5
 
 
-def test_phrase_fingerprints(spark, docs, empty):
-    def pair(ids, texts, following):
-        return pa.RecordBatch.from_arrays([ids, texts, following], ["doc_id", "text", "following"])
-
-    order = sorted(corpus(), key=lambda r: (r[0] is None, -(r[0] or 0)))
-    found = phrases.with_next(docs, pair, "doc_id long, text string, following string").collect()
-    assert Counter((r.doc_id, r.text) for r in found) == Counter(corpus())
-    follow = {a[0]: b[1] for a, b in zip(order, [*order[1:], order[0]])}
-    assert all(r.following == follow[r.doc_id] for r in found if r.doc_id != 5)
-    assert phrases.with_next(empty, pair, "doc_id long, text string, following string").count() == 0
+def test_phrase_fingerprints(docs, empty):
     rng = random.Random(2)
     a, b = prose(rng, 900), prose(rng, 900)
     rows = phrases.column_sketches(pa.array([a, "shifted by this " + a, b, a, "", None]))
@@ -281,7 +271,11 @@ def test_phrase_fingerprints(spark, docs, empty):
     like = phrases.likeness(np.repeat(rows[:1], 6, 0), rows)
     assert like[1] > 0.85 and like[2] < 0.2 and like[4] == 0
     assert phrases.likeness(rows[4:5], rows[5:6])[0] == 1
-    assert len(hashlib.sha256().hexdigest()) * 4 == len(phrases.as_text(rows)[0])
+    marked = docs.select("doc_id", "text", phrases.fingerprint("text").alias("own"))
+    found = marked.withColumn("self", phrases.fingerprint_likeness("own", "own")).collect()
+    by_text = {r.text or "": r.own for r in found}
+    assert len(found) == len(corpus()) and all(r.self == 1 and r.own == by_text[r.text or ""] and len(r.own) == 256 for r in found)
+    assert empty.select(phrases.fingerprint("text")).count() == 0
 
 
 def test_main_text(spark):

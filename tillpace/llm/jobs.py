@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpace.llm import decontamination, language_model, licenses, main_text, packing, phrases, quality, sharding, simhash, token_counts
+from tillpace.llm import decontamination, language_model, licenses, main_text, packing, quality, sharding, simhash, token_counts
 from tillpace.session import ship_package
 
 
@@ -82,25 +80,6 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """How far fingerprints recognise a text whose second half was replaced from the next document."""
-
-    def compare(doc_ids: pa.Array, texts: pa.Array, following: pa.Array) -> pa.RecordBatch:
-        own, after = (["" if x is None else x for x in column.to_pylist()] for column in (texts, following))
-        edited = [a[: len(a) - len(a) // 2] + b[: len(a) // 2] for a, b in zip(own, after)]
-        mine, other, beside = (phrases.column_sketches(pa.array(x, pa.string())) for x in (own, edited, after))
-        columns = {
-            "doc_id": doc_ids, "n_chars": pa.array(map(len, own), pa.int64()),
-            "edited_sha256": [hashlib.sha256(x.encode()).hexdigest() for x in edited],
-            "fingerprint": phrases.as_text(mine), "edited_fingerprint": phrases.as_text(other),
-            "near_edited": phrases.likeness(mine, other), "near_next": phrases.likeness(mine, beside),
-        }
-        return pa.RecordBatch.from_pydict(columns)
-
-    schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-    return phrases.with_next(table(spark, root, "documents"), compare, schema)
-
-
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """The license notices that documents contain."""
     return licenses.scan_licenses(table(spark, root, "documents"))

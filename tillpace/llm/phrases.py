@@ -10,12 +10,9 @@ a min-wise sample of the names of longer phrases.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillpace.llm.text import blocks, mix, utf8
@@ -103,6 +100,10 @@ def as_text(sketch: np.ndarray) -> list[str]:
     return [row.astype(">u2").tobytes().hex() for row in sketch]
 
 
+def from_text(fingerprints: pa.Array) -> np.ndarray:
+    return np.frombuffer(bytes.fromhex("".join(fingerprints.to_pylist())), ">u2").reshape(-1, BINS)
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Share of equal bins among those that either fingerprint fills; 1 if both are empty."""
     filled = ((a != EMPTY) | (b != EMPTY)).sum(1)
@@ -110,49 +111,24 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(filled, equal / np.maximum(filled, 1), 1.0)
 
 
-def with_next(docs: DataFrame, function, schema: str) -> DataFrame:
-    """Apply a function to Arrow batches of documents, each with the next one's text.
+def fingerprint(text: Column | str) -> Column:
+    """Fingerprint of a whole text as 256 hexadecimal digits; null counts as empty.
 
-    docs: doc_id, text. The next document is the one with the next smaller doc_id; equal
-    ids are ordered by a hash of the text, ids that are null come last, and after the last
-    document comes the first. Documents are dealt to ranges of doc_id, and the first of
-    each range is also sent to the end of the range before it, so texts move once.
-    function takes (doc_ids, texts, next_texts) and returns a record batch.
+    Equal texts have equal fingerprints, and what two texts share shows in both.
     """
-    spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = docs.agg(F.percentile_approx("doc_id", [k / parts for k in range(1, parts)] or [0.5], 100 * parts)).first()[0] or []
-    cuts = np.unique(np.array(cuts, np.int64))
-
-    @F.arrow_udf("int")
-    def range_number(ids: pa.Array) -> pa.Array:
-        known = pc.fill_null(ids, 0).to_numpy(zero_copy_only=False)
-        number = len(cuts) - np.searchsorted(cuts, known, "right")
-        return pa.array(np.where(ids.is_null().to_numpy(zero_copy_only=False), len(cuts) + 1, number).astype(np.int32))
-
-    rank = F.struct(F.col("doc_id").isNotNull().alias("known"), "doc_id", F.xxhash64("text").alias("hash"))
-    ranked = docs.select("doc_id", "text", range_number("doc_id").alias("part"), rank.alias("rank"))
-    # One row per range, at most as many as there are shuffle partitions.
-    heads = [(r["part"], r["rank"]["doc_id"], r["rank"]["hash"]) for r in ranked.groupBy("part").agg(F.max("rank").alias("rank")).orderBy("part").collect()]
-    ends = [(doc_id, text_hash, heads[k - 1][0]) for k, (_, doc_id, text_hash) in enumerate(heads)]
-    ends = F.broadcast(spark.createDataFrame(ends, "head_id long, head_hash long, end_of int"))
-    is_head = ranked["rank.doc_id"].eqNullSafe(ends["head_id"]) & (ranked["rank.hash"] == ends["head_hash"])
-    targets = F.when(F.col("end_of").isNull(), F.array(F.struct("part", F.lit(False).alias("end")))).otherwise(
-        F.array(F.struct("part", F.lit(False).alias("end")), F.struct(F.col("end_of").alias("part"), F.lit(True).alias("end")))
-    )
-    dealt = ranked.join(ends, is_head, "left").select("doc_id", "text", "rank", F.inline(targets).alias("target", "end"))
-    dealt = dealt.repartition(parts, "target").sortWithinPartitions("target", "end", F.desc("rank")).select("doc_id", "text", "end")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-            n = len(rows) - 1
-            if n > 0:
-                own = pc.invert(rows["end"][:n])
-                left, right = rows[:n].filter(own), rows["text"][1:].filter(own)
-                if len(left):
-                    yield function(left["doc_id"].combine_chunks(), left["text"].combine_chunks(), right.combine_chunks())
-            held = rows[n:].to_batches()[0] if len(rows) else None
-
-    return dealt.mapInArrow(run, schema)
+
+    @F.arrow_udf("string")
+    def whole(texts: pa.Array) -> pa.Array:
+        return pa.array(as_text(column_sketches(texts)), pa.string())
+
+    return whole(text)
+
+
+def fingerprint_likeness(a: Column | str, b: Column | str) -> Column:
+    """Likeness of two fingerprints, from 0 to 1."""
+
+    @F.arrow_udf("double")
+    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array(likeness(from_text(left), from_text(right)), pa.float64())
+
+    return compare(a, b)

@@ -180,7 +180,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 3) ->
 
     The one with the smallest doc_id stays; of rows that repeat it, one stays.
     """
-    keepers = near_duplicates(docs, width, max_bits).select(F.col("keeper_key").alias("__key")).distinct()
-    keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
-    kept = keyed.join(keepers, "__key", "left_semi")
-    return kept.dropDuplicates(["__key"]).select(*docs.columns)
+    # A key alone could belong to two texts of a very large table, so the doc_id must agree as well.
+    keepers = near_duplicates(docs, width, max_bits).select(F.col("component_id").alias("__id"), F.col("keeper_key").alias("__key")).distinct()
+    keyed = docs.withColumns({"__key": F.xxhash64("doc_id", "text"), "__own": F.col("doc_id")})
+    kept = keyed.join(keepers, (keyed["__key"] == keepers["__key"]) & keyed["__own"].eqNullSafe(keepers["__id"]), "left_semi")
+    return kept.dropDuplicates(["__key", "__own"]).select(*docs.columns)

@@ -1,8 +1,7 @@
-"""Fast use of public tokenizer files: parts of a text between blanks are encoded once.
+"""Fast use of public tokenizer files, with the results of the tokenizer library.
 
-BPE merges never cross a blank that stands between two other characters, so what a
-part encodes to can be kept and reused. The results are those of the tokenizer
-library for the whole text.
+BPE merges never cross a blank that stands between two visible characters, so huge
+texts are encoded in parts that begin there.
 """
 
 from __future__ import annotations
@@ -11,11 +10,9 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-SPACE_RUN = re.compile(r"\s\s|^\s|\s$")
 # One blank between two visible characters: a huge text is handled in parts that begin there.
 CUT = re.compile(r"(?<=[!-~]) (?=[!-~])")
 PIECE_CHARS = 1 << 18
@@ -53,42 +50,16 @@ def pieces(text: str) -> Iterator[str]:
     yield text[begin:] if begin else text
 
 
-class ByteLevelEncoder(dict):
-    """Token ids of texts under a byte-level BPE file, as little-endian unsigned 32-bit numbers.
-
-    The dictionary holds the ids of parts met before, keyed by the part without the
-    blank before it; a part that follows a line feed keeps that line feed.
-    """
+class ByteLevelEncoder:
+    """Token ids of texts under a byte-level BPE file, as little-endian unsigned 32-bit numbers."""
 
     def __init__(self, path: str):
-        super().__init__()
         tokenizer = load_tokenizer(path)
         byte_of = {c: b for b, c in enumerate(byte_characters())}
         ranks = {bytes(map(byte_of.__getitem__, word)): i for word, i in tokenizer.get_vocab(with_added_tokens=False).items() if set(word) <= byte_of.keys()}
-        self.special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-        ranks = {word: i for word, i in ranks.items() if i not in self.special.values()}
-        self.encoding = tiktoken.Encoding("file", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=self.special)
-
-    def whole(self, text: str) -> bytes:
-        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
-
-    def __missing__(self, part: str) -> bytes:
-        text = part if part[0] == "\n" else " " + part
-        ids = self.whole(text) if "<" in part else np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
-        self[part] = ids
-        return ids
+        special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+        ranks = {word: i for word, i in ranks.items() if i not in special.values()}
+        self.encoding = tiktoken.Encoding("file", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
     def ids(self, text: str) -> bytes:
-        out = []
-        for piece in pieces(text):
-            lead = "" if piece is text or not piece.startswith(" ") else " "
-            piece = piece[len(lead) :]
-            if not piece or SPACE_RUN.search(piece):
-                out.append(self.whole(lead + piece))
-                continue
-            if len(self) > KEPT_PARTS:
-                self.clear()
-            first, *parts = piece.replace("\n", " \n").split(" ")
-            out.append(self.whole(lead + first))
-            out.extend(map(self.__getitem__, parts))
-        return b"".join(out)
+        return b"".join(self.encoding.encode_to_numpy(piece, allowed_special="all").astype("<u4").tobytes() for piece in pieces(text))
