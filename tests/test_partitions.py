@@ -1,0 +1,50 @@
+"""Updates of stored tables that are interrupted and run again."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
+
+from tillpace.sources.partitions import finish_replacement, stage_partitions
+from tillpace.streaming.common import upsert
+
+
+def newest(rows):
+    return rows.groupBy("day", "key").agg(F.max("value").alias("value"))
+
+
+def content(spark, path):
+    return sorted((r.day, r.key, r.value) for r in spark.read.parquet(path).collect())
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    upsert(spark.createDataFrame([(1, "a", 1), (1, "b", 1), (2, "a", 1)], "day int, key string, value int"), path, "day", newest)
+    return path
+
+
+def test_a_replacement_cut_off_between_removal_and_move_is_finished(spark, table):
+    stage_partitions(spark.createDataFrame([(1, "a", 5), (1, "b", 1)], "day int, key string, value int"), table)
+    # What a run leaves that ends after the old files of a partition are gone.
+    for file in Path(table, "day=1").iterdir():
+        file.unlink()
+    replayed = spark.createDataFrame([(1, "a", 5)], "day int, key string, value int")
+    for _ in range(2):
+        upsert(replayed, table, "day", newest)
+        assert content(spark, table) == [(1, "a", 5), (1, "b", 1), (2, "a", 1)]
+
+
+def test_an_incomplete_staging_changes_nothing(spark, table):
+    stage_partitions(spark.createDataFrame([(1, "a", 9)], "day int, key string, value int"), table)
+    Path(table + ".next", "_SUCCESS").unlink()
+    finish_replacement(spark, table, "day")
+    assert content(spark, table) == [(1, "a", 1), (1, "b", 1), (2, "a", 1)]
+
+
+def test_a_finished_replacement_is_not_repeated(spark, table):
+    spark.createDataFrame([("c", 3)], "key string, value int").write.mode("append").parquet(f"{table}/day=2")
+    finish_replacement(spark, table, "day")
+    assert (2, "c", 3) in content(spark, table)

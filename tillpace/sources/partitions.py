@@ -1,0 +1,58 @@
+"""Replacing partitions of a stored table so that an interrupted run loses nothing.
+
+Spark removes a partition's old files before it moves the new ones in. A run that
+ends between the two would lose rows that its next attempt no longer reads. The new
+content is therefore written in full beside the table first, and only then put in
+place. The next run finishes a replacement that was left half done.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+COMPLETE, IN_PLACE = "_SUCCESS", "_IN_PLACE"
+
+
+def _hadoop(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _hadoop(spark, path)
+    return fs.exists(hadoop_path)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _hadoop(spark, path)
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def _staged(path: str) -> str:
+    return path.rstrip("/") + ".next"
+
+
+def stage_partitions(rows: DataFrame, path: str) -> None:
+    """Write the new content of some partitions beside the table; ``rows`` may read the table itself."""
+    rows.write.mode("overwrite").parquet(_staged(path))
+
+
+def finish_replacement(spark: SparkSession, path: str, partition: str) -> None:
+    """Put staged partitions in place, unless there are none or this was done before.
+
+    Call it before the table is read for an update. A staging that did not complete
+    is left alone: the table still holds its old content then.
+    """
+    staged = _staged(path)
+    if not path_exists(spark, f"{staged}/{COMPLETE}") or path_exists(spark, f"{staged}/{IN_PLACE}"):
+        return
+    rows = spark.read.parquet(staged)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+    fs, marker = _hadoop(spark, f"{staged}/{IN_PLACE}")
+    fs.create(marker).close()
+
+
+def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
+    """Replace the partitions that occur in ``rows``; all others stay as they are."""
+    stage_partitions(rows, path)
+    finish_replacement(rows.sparkSession, path, partition)

@@ -1,8 +1,7 @@
 """Durable outputs: the per-minute occupancy log and the published reports.
 
 Both are written partitioned, and a write replaces only the partitions it
-touches (dynamic partition overwrite), so reruns never duplicate rows and
-other days or stores stay in place.
+touches, so reruns never duplicate rows and other days or stores stay in place.
 """
 
 from __future__ import annotations
@@ -12,18 +11,11 @@ from pyspark.sql import functions as F
 
 from tillpace.config import DEFAULT_CONFIG, PacingConfig
 from tillpace.operators.occupancy import latest_per_minute, occupancy_until_close
-from tillpace.session import work_dir
+from tillpace.sources.partitions import finish_replacement, path_exists, replace_partitions
 
 LOG_COLUMNS = ["store_id", "day", "minute", "open_tabs", "sampled_at"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def write_occupancy_log(samples: DataFrame, path: str, config: PacingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Create or extend the per-minute occupancy log at ``path`` and return its content.
 
@@ -35,15 +27,13 @@ def write_occupancy_log(samples: DataFrame, path: str, config: PacingConfig = DE
     """
     spark = samples.sparkSession
     new = samples.select("store_id", "sampled_at", "open_tabs")
-    if _exists(spark, path):
+    finish_replacement(spark, path, "day")
+    if path_exists(spark, path):
         days = new.select(F.to_date("sampled_at").alias("day")).distinct()
         old = spark.read.parquet(path).join(days, "day", "left_semi").select("store_id", "sampled_at", "open_tabs")
         new = new.unionByName(old)
     cells = latest_per_minute(occupancy_until_close(new, config)).select(*LOG_COLUMNS)
-    # The merge reads the log it rewrites: cut the lineage into the shared checkpoint folder first.
-    work_dir(spark)
-    cells = cells.checkpoint(eager=True)
-    cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    replace_partitions(cells, path, "day")
     return read_occupancy_log(spark, path)
 
 
