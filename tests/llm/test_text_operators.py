@@ -190,6 +190,17 @@ def test_benchmark_passages_are_found_despite_changed_words(spark, docs):
     assert decontamination.drop_contaminated(docs, benchmark.where("false")).count() == docs.count()
 
 
+def test_short_benchmark_items_changed_near_both_ends_are_found():
+    rng = random.Random(12)
+    for n, changed in ((15, (1,)), (15, (2, 13)), (20, (1, 18)), (20, (0, 2, 17, 19)), (25, (2, 22)), (25, (1, 3, 21, 23))):
+        # Made-up words, each used once.
+        item = [f"w{k}x{rng.randrange(10**6)}" for k in range(n)]
+        text = ["other" if k in changed else w for k, w in enumerate(item)]
+        index = decontamination.SeedIndex([7], [" ".join(item)])
+        (found,) = index.search(*_bytes(["before it " + " ".join(text) + " after"]))
+        assert [(i, equal) for i, _, _, equal in found] == [(7, n - len(changed))]
+
+
 def test_license_notices(spark, docs):
     rng = random.Random(9)
     rows = [(1, prose(rng, 60) + " Released under the MIT license. " + prose(rng, 60)), (2, "licensed under the apache license version 2.0"), (3, prose(rng, 90)), (4, None)]

@@ -21,6 +21,8 @@ from tillpace.llm.text import LOWER, PUNCTUATION, blocks, mix, span_hashes, utf8
 # Places of a window of 12 words that each mask reads.
 MASKS = ((0, 1, 2, 4, 5, 7, 9, 11), (0, 1, 3, 4, 6, 8, 10, 11), (0, 2, 3, 6, 7, 8, 9, 11))
 SPAN = 12
+# Allowance for rounding when shares of words are compared.
+ROUNDING = 1e-6
 # Bytes of benchmark text whose index is sent to tasks at a time.
 INDEX_BYTES = 16 << 20
 OVERLAP_TYPE = "array<struct<item_id:long,start_word:long,n_words:long,n_equal:long>>"
@@ -77,20 +79,23 @@ class SeedIndex:
         return np.unique(np.concatenate(found), axis=0)
 
     def overlap(self, words: np.ndarray, first: np.ndarray, text: int, item: int, shift: int) -> tuple[int, int, int] | None:
-        """The best stretch on one alignment: first word in the text, length, equal words."""
+        """The stretch with most equal words on one alignment: first word in the text, length, equal words."""
         low = max(self.first[item], first[text] - shift)
         high = min(self.first[item + 1], first[text + 1] - shift)
         same = self.words[low:high] == words[low + shift : high + shift]
-        # An equal word gains one and a changed one costs three; the best stretch has the highest sum.
-        total = np.concatenate([[0], np.cumsum(np.where(same, 1, -3))])
-        lowest = np.minimum.accumulate(total)
-        end = int(np.argmax(total - lowest))
-        begin = int(np.flatnonzero(total[: end + 1] == lowest[end])[-1])
-        equal = int(same[begin:end].sum())
+        equal = np.concatenate([[0], np.cumsum(same)])
+        # A stretch has enough equal words for its length if this is no lower at its end than at its begin.
+        level = equal - self.min_share * np.arange(len(equal))
+        lowest = np.minimum.accumulate(level)
+        begins = np.searchsorted(-lowest, -(level + ROUNDING), "left")  # the longest such stretch before each end
+        found = equal - equal[begins]
+        end = int(np.argmax(found))
         needed = min(self.min_words, int(self.first[item + 1] - self.first[item]) * self.min_share)
-        if equal < needed or equal < self.min_share * (end - begin):
+        if not found[end] or found[end] < needed - ROUNDING:
             return None
-        return int(low + shift - first[text]) + begin, end - begin, equal
+        inner = int(begins[end]) + np.flatnonzero(same[begins[end] : end])
+        begin, end = int(inner[0]), int(inner[-1]) + 1
+        return int(low + shift - first[text]) + begin, end - begin, len(inner)
 
     def search(self, data: np.ndarray, at: np.ndarray) -> list[list[tuple[int, int, int, int]]]:
         words, first = _words(data, at)
