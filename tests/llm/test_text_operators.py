@@ -196,11 +196,27 @@ def test_short_benchmark_items_changed_near_both_ends_are_found():
         # Made-up words, each used once.
         item = [f"w{k}x{rng.randrange(10**6)}" for k in range(n)]
         text = ["other" if k in changed else w for k, w in enumerate(item)]
-        index = decontamination.SeedIndex([7], [" ".join(item)])
+        index = decontamination.RunIndex([7], [" ".join(item)])
         (found,) = index.search(*_bytes(["before it " + " ".join(text) + " after"]))
         assert [(i, equal) for i, _, _, equal in found] == [(7, n - len(changed))]
 
 
+def test_every_near_copy_of_a_benchmark_item_is_found():
+    rng = random.Random(13)
+    items, texts, expected = [], [], []
+    for n in [*range(1, 61)] * 5:
+        # Made-up words, each used once.
+        item = [f"w{len(items)}x{k}" for k in range(n)]
+        changed = rng.sample(range(n), n // 5 if n >= 12 else 0)
+        texts.append(" ".join(["before", *("other" if k in changed else w for k, w in enumerate(item)), "after"]))
+        expected.append(len(items))
+        items.append(" ".join(item))
+    index = decontamination.RunIndex([*range(len(items))], items)
+    assert [[hit[0] for hit in hits] for hits in index.search(*_bytes(texts))] == [[k] for k in expected]
+    # One changed word hides an item under 12 words.
+    assert index.search(*_bytes([items[10].replace("w10x5", "other"), "", items[10]])) == [[], [], [(10, 0, 11, 11)]]
+
+
 def test_license_notices(spark, docs):
     rng = random.Random(9)
     rows = [(1, prose(rng, 60) + " Released under the MIT license. " + prose(rng, 60)), (2, "licensed under the apache license version 2.0"), (3, prose(rng, 90)), (4, None)]

@@ -1,13 +1,14 @@
-"""Benchmark decontamination by spaced-seed hashing.
+"""Benchmark decontamination by runs of equal words.
 
-Fixed masks look at eight of twelve consecutive words and ignore the others, so a
-changed word hides a passage only from the windows that read it. Hashes of all
-windows of the documents are joined with those of the benchmark. Around each hit
-the two texts are compared word by word along the same alignment.
+However the changed words of a copied passage are spread, some run of three or four
+words stays whole. Hashes of all such runs of the documents are looked up among those
+of the benchmark. Around each hit the two texts are compared word by word along the
+same alignment.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -18,9 +19,12 @@ from pyspark.sql import functions as F
 from tillpace.llm.storage import stored
 from tillpace.llm.text import LOWER, PUNCTUATION, blocks, mix, span_hashes, utf8, within, word_spans
 
-# Places of a window of 12 words that each mask reads.
-MASKS = ((0, 1, 2, 4, 5, 7, 9, 11), (0, 1, 3, 4, 6, 8, 10, 11), (0, 2, 3, 6, 7, 8, 9, 11))
-SPAN = 12
+# Items with fewer words are only matched whole.
+SHORT = 12
+# The longest run that is looked up.
+LONGEST_RUN = 4
+# Pairs of runs, or words of alignments, handled at once.
+PAIRS = 1 << 20
 # Allowance for rounding when shares of words are compared.
 ROUNDING = 1e-6
 # Bytes of benchmark text whose index is sent to tasks at a time.
@@ -33,51 +37,84 @@ def _words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(data, starts, ends), first
 
 
-def _seeds(words: np.ndarray, places: np.ndarray, mask: int) -> np.ndarray:
+def _runs(words: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the words, in their order, of each run that begins at these places."""
     total = np.zeros(len(places), np.uint64)
-    # An odd factor for each place keeps the order of the words in the hash.
-    factors = mix(np.arange(16 * mask, 16 * mask + len(MASKS[mask]), dtype=np.uint64)) | np.uint64(1)
-    for place, factor in zip(MASKS[mask], factors):
-        total += words[places + place] * factor
-    return mix(total)
+    for k in range(length):
+        total = mix(total + words[places + k])
+    return total
+
+
+def _slices(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive slices whose sizes sum to about PAIRS."""
+    ends = np.cumsum(sizes)
+    edges = np.unique(np.append(np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, PAIRS)), len(sizes)))
+    return (slice(a, b) for a, b in zip(edges[:-1], edges[1:]))
+
+
+def _ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after another."""
+    return np.repeat(begins - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
 @dataclass
-class SeedIndex:
-    """Seeds of benchmark texts, sorted, each with the word where its window begins."""
+class RunIndex:
+    """Hashes of runs of words of benchmark texts, sorted, each with the word where its run begins."""
 
     item_ids: list[int | None]
     texts: list[str | None]
     min_words: int = 20
     min_share: float = 0.8
-    seeds: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
+    runs: list[tuple[int, np.ndarray, np.ndarray]] = field(default_factory=list)
 
     def __post_init__(self) -> None:
         data, at = utf8(pa.array(self.texts, pa.string()))
         self.words, self.first = _words(LOWER[data], at)
-        places = within(self.first, SPAN)
+        sizes = np.diff(self.first)
+        self.needed = np.where(sizes < SHORT, sizes, np.minimum(self.min_words, sizes * self.min_share)) - ROUNDING
+        # So many equal words, parted by as many changed ones as their share allows, hold a run of this length.
+        changed = self.needed * (1 - self.min_share) / self.min_share
+        whole = np.ceil(self.needed / (changed + 1) - ROUNDING)
+        length = np.clip(np.where(sizes < SHORT, sizes, whole), 1, LONGEST_RUN).astype(int)
         self.present = np.zeros(1 << 24, bool)
-        for mask in range(len(MASKS)):
-            seeds = _seeds(self.words, places, mask)
-            order = np.argsort(seeds, kind="stable")
-            self.seeds.append((seeds[order], places[order]))
-            self.present[seeds >> np.uint64(40)] = True
+        for n in np.unique(length[sizes > 0]).tolist():
+            places = within(self.first, n)
+            item = np.searchsorted(self.first, places, "right") - 1
+            # The first run is enough for an item that is only matched whole.
+            places = places[(length[item] == n) & ((sizes[item] >= SHORT) | (places == self.first[item]))]
+            runs = _runs(self.words, places, n)
+            order = np.argsort(runs, kind="stable")
+            self.runs.append((n, runs[order], places[order]))
+            self.present[runs >> np.uint64(40)] = True
 
     def alignments(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Distinct (text, item, shift) in which some window of a text and of an item hash alike."""
-        places, found = within(first, SPAN), []
-        for mask, (seeds, at) in enumerate(self.seeds):
-            mine = _seeds(words, places, mask)
+        """Distinct (text, item, shift) with a run in common and enough equal words in all."""
+        found = [np.zeros((0, 3), np.int64)]
+        for length, runs, at in self.runs:
+            places = within(first, length)
+            mine = _runs(words, places, length)
             maybe = np.flatnonzero(self.present[mine >> np.uint64(40)])
-            low, high = np.searchsorted(seeds, mine[maybe], "left"), np.searchsorted(seeds, mine[maybe], "right")
-            n = high - low
-            here = np.repeat(places[maybe], n)
-            there = at[np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())]
-            text = np.searchsorted(first, here, "right") - 1
-            item = np.searchsorted(self.first, there, "right") - 1
-            found.append(np.column_stack([text, item, here - there]))
+            low, high = np.searchsorted(runs, mine[maybe], "left"), np.searchsorted(runs, mine[maybe], "right")
+            for some in _slices(high - low):
+                n = (high - low)[some]
+                here, there = np.repeat(places[maybe[some]], n), at[_ranges(low[some], n)]
+                text = np.searchsorted(first, here, "right") - 1
+                item = np.searchsorted(self.first, there, "right") - 1
+                found.append(self.promising(words, first, np.unique(np.column_stack([text, item, here - there]), axis=0)))
         return np.unique(np.concatenate(found), axis=0)
 
+    def promising(self, words: np.ndarray, first: np.ndarray, aligned: np.ndarray) -> np.ndarray:
+        """The alignments on which as many words are equal as their item needs."""
+        text, item, shift = aligned.T
+        low = np.maximum(self.first[item], first[text] - shift)
+        sizes = np.minimum(self.first[item + 1], first[text + 1] - shift) - low
+        equal = np.zeros(len(aligned), np.int64)
+        for some in _slices(sizes):
+            places, n = _ranges(low[some], sizes[some]), sizes[some]
+            same = self.words[places] == words[places + np.repeat(shift[some], n)]
+            equal[some] = np.add.reduceat(same, np.cumsum(n) - n, dtype=np.int64)
+        return aligned[equal >= self.needed[item]]
+
     def overlap(self, words: np.ndarray, first: np.ndarray, text: int, item: int, shift: int) -> tuple[int, int, int] | None:
         """The stretch with most equal words on one alignment: first word in the text, length, equal words."""
         low = max(self.first[item], first[text] - shift)
@@ -90,8 +127,7 @@ class SeedIndex:
         begins = np.searchsorted(-lowest, -(level + ROUNDING), "left")  # the longest such stretch before each end
         found = equal - equal[begins]
         end = int(np.argmax(found))
-        needed = min(self.min_words, int(self.first[item + 1] - self.first[item]) * self.min_share)
-        if not found[end] or found[end] < needed - ROUNDING:
+        if found[end] < self.needed[item]:
             return None
         inner = int(begins[end]) + np.flatnonzero(same[begins[end] : end])
         begin, end = int(inner[0]), int(inner[-1]) + 1
@@ -107,7 +143,7 @@ class SeedIndex:
         return [[(self.item_ids[item], *hit) for item, hit in sorted(x.items())] for x in best]
 
 
-def seed_indexes(benchmark: DataFrame, min_words: int = 20, min_share: float = 0.8):
+def run_indexes(benchmark: DataFrame, min_words: int = 20, min_share: float = 0.8):
     """Indexes that together hold the whole benchmark, each of about INDEX_BYTES of text.
 
     benchmark: item_id, text. They are made one after another, as each is asked for.
@@ -117,16 +153,16 @@ def seed_indexes(benchmark: DataFrame, min_words: int = 20, min_share: float = 0
     n = -(-size // INDEX_BYTES) or 1
     for part in range(n):
         some = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == part).orderBy("item_id", "text").collect()
-        yield SeedIndex([r.item_id for r in some], [r.text for r in some], min_words, min_share)
+        yield RunIndex([r.item_id for r in some], [r.text for r in some], min_words, min_share)
 
 
-def benchmark_overlaps(index: SeedIndex, text: Column | str) -> Column:
+def benchmark_overlaps(index: RunIndex, text: Column | str) -> Column:
     """The benchmark items that a text repeats: item, first word, words spanned, equal words.
 
     ASCII case and punctuation don't count. An item is reported if at least
     ``min_words`` words match, or ``min_share`` of a shorter item, and at least
-    ``min_share`` of the stretch. Items under 12 words are too common to tell
-    anything and match nothing. Null and empty texts give an empty list.
+    ``min_share`` of the stretch. Of an item under 12 words all words must match.
+    Null and empty texts give an empty list.
     """
 
     @F.arrow_udf(OVERLAP_TYPE)
@@ -143,7 +179,7 @@ def benchmark_overlaps(index: SeedIndex, text: Column | str) -> Column:
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """All overlaps of documents with benchmark items: doc_id, item_id, start_word, n_words, n_equal."""
-    parts = [docs.select("doc_id", F.inline(benchmark_overlaps(index, "text"))) for index in seed_indexes(benchmark, **settings)]
+    parts = [docs.select("doc_id", F.inline(benchmark_overlaps(index, "text"))) for index in run_indexes(benchmark, **settings)]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -153,7 +189,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The documents that repeat no benchmark item, with their columns."""
     kept = None
-    for index in seed_indexes(benchmark, **settings):
+    for index in run_indexes(benchmark, **settings):
         # One index at a time is in a task's memory: what one lets pass is stored before the next.
         kept = (docs if kept is None else stored(kept, "decontaminated")).where(F.size(benchmark_overlaps(index, "text")) == 0)
     return kept
