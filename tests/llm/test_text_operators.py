@@ -100,6 +100,24 @@ def test_local_search_keeps_documents_and_never_adds_sequences():
         assert held == lengths
 
 
+def test_local_search_ends_only_when_no_exchange_helps():
+    rng = random.Random(2)
+    for _ in range(30):
+        lengths = Counter(rng.randint(8, 25) for _ in range(60))
+        better = packing.improve(packing.best_fit(lengths, 40), 40)
+        if sum(better.values()) == math.ceil(sum(k * n for k, n in lengths.items()) / 40):
+            continue
+        for fuller, giver in itertools.product(better, repeat=2):
+            if sum(giver) > sum(fuller) or (giver == fuller and better[giver] == 1):
+                continue
+            given = {sum(c) for k in (1, 2) for c in itertools.combinations(giver, k)}
+            assert not [(x, y) for x in (0, *fuller) for y in given if x < y <= x + 40 - sum(fuller)]
+    # Best fit leaves pairs of middle-sized documents where threes would fit.
+    lengths = Counter(rng.randint(260, 500) for _ in range(200_000))
+    packed = packing.best_fit(lengths, 1024)
+    assert sum(packing.improve(packed, 1024).values()) < 0.97 * sum(packed.values())
+
+
 def test_shards_are_near_equal_gapless_and_keep_every_row(docs, empty):
     rows = sharding.assign_shards(docs, 4).collect()
     expected = Counter((i, len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t in corpus())

@@ -13,6 +13,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 from functools import lru_cache
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -48,59 +49,101 @@ def best_fit(lengths: dict[int, int], capacity: int) -> Counter[Pattern]:
     return Counter({p: n for x in by_room.values() for p, n in x.items() if n})
 
 
-def _best_exchange(fuller: Pattern, emptier: Pattern, room: int) -> tuple[int, Pattern, Pattern] | None:
-    """What to take out of the fuller sequence and put in from the emptier one to fill it most."""
-    singles = sorted(set(emptier))
-    counts, best = Counter(emptier), None
+def _offers(pattern: Pattern) -> dict[int, Pattern]:
+    """Each sum of one or two documents of a sequence, with their lengths."""
+    singles = sorted(set(pattern))
     offers = {y: (y,) for y in singles}
     for i, y in enumerate(singles):
         for z in singles[i:]:
-            if y + z > room + fuller[0]:
-                break
-            if y != z or counts[y] > 1:
+            if y != z or pattern.count(y) > 1:
                 offers.setdefault(y + z, (y, z))
-    sums = np.array(sorted(offers))
-    for x in (0, *set(fuller)):
-        # Nothing is gained unless more goes in than comes out.
-        k = int(np.searchsorted(sums, x + room, "right")) - 1
-        if k >= 0 and sums[k] > x and (best is None or sums[k] - x > best[0]):
-            best = (int(sums[k]) - x, (x,) if x else (), offers[int(sums[k])])
-            if best[0] == room:
-                break
-    return best
-
-
-def improve(packed: Counter[Pattern], capacity: int, tries: int = 30_000) -> Counter[Pattern]:
+    return offers
+
+
+class _Fillings:
+    """Counted fillings; the underfull ones are found by what they can give away, emptiest first."""
+
+    def __init__(self, packed: Counter[Pattern], capacity: int):
+        self.capacity, self.packed = capacity, Counter()
+        # For each sum of documents: the fillings that hold it by their fill, and a heap of these fills.
+        self.givers: list[dict[int, dict[Pattern, None]]] = [{} for _ in range(capacity + 1)]
+        self.fills: list[list[int]] = [[] for _ in range(capacity + 1)]
+        self.emptiest = np.full(capacity + 1, capacity)
+        for pattern, n in packed.items():
+            self.add(pattern, n)
+
+    def add(self, pattern: Pattern, n: int) -> None:
+        """Count n more sequences (or fewer, below zero) with this filling."""
+        before, fill = self.packed[pattern], sum(pattern)
+        self.packed[pattern] += n
+        if not self.packed[pattern]:
+            del self.packed[pattern]
+        if fill == self.capacity or bool(before) == bool(before + n):
+            return
+        for size in _offers(pattern):
+            givers, fills = self.givers[size], self.fills[size]
+            if before:
+                del givers[fill][pattern]
+                if not givers[fill]:
+                    del givers[fill]
+            else:
+                if fill not in givers:
+                    givers[fill] = {}
+                    heappush(fills, fill)
+                givers[fill][pattern] = None
+            while fills and fills[0] not in givers:
+                heappop(fills)
+            self.emptiest[size] = fills[0] if fills else self.capacity
+
+    def exchange(self, fuller: Pattern) -> tuple[Pattern, int, int] | None:
+        """Who gives to this sequence, how much, and the length given in return (or 0), to fill it most."""
+        fill, best = sum(fuller), None
+        windows = [(x, self.emptiest[x + 1 : x + 1 + self.capacity - fill]) for x in (0, *sorted(set(fuller)))]
+        for x, emptiest in windows:
+            # Nothing is gained unless more goes in than comes out.
+            gains = np.flatnonzero(emptiest < fill)
+            if len(gains) and (best is None or gains[-1] + 1 > best[0]):
+                best = int(gains[-1]) + 1, x
+        if best:
+            gain, x = best
+            return next(iter(self.givers[x + gain][int(self.emptiest[x + gain])])), x + gain, x
+        for x, emptiest in windows:
+            for gain in (np.flatnonzero(emptiest == fill)[::-1] + 1).tolist():
+                for giver in self.givers[x + gain][fill]:
+                    if giver != fuller or self.packed[fuller] > 1:
+                        return giver, x + gain, x
+        return None
+
+
+def _swap(pattern: Pattern, out: Pattern, into: Pattern) -> Pattern:
+    return tuple(sorted((Counter(pattern) - Counter(out) + Counter(into)).elements(), reverse=True))
+
+
+def improve(packed: Counter[Pattern], capacity: int) -> Counter[Pattern]:
     """Exchange and move documents between underfull sequences until no exchange helps.
 
     Each exchange makes the fuller of two sequences fuller still, so the sum of
     squared fills rises every time and the search ends. It also ends once the
-    number of sequences is the least that could hold all tokens, or after looking
-    at ``tries`` pairs of fillings; what is packed stays packed either way.
+    number of sequences is the least that could hold all tokens.
     """
-    packed = Counter(packed)
-    total = sum(sum(p) * n for p, n in packed.items())
-    least, moved = -(-total // capacity), True
-    while moved and tries > 0:
+    fillings = _Fillings(packed, capacity)
+    packed = fillings.packed
+    least = -(-sum(sum(p) * n for p, n in packed.items()) // capacity)
+    sequences, moved = sum(packed.values()), True
+    while moved:
         moved = False
-        open_bins = sorted((p for p in packed if sum(p) < capacity), key=lambda p: (sum(p), p))
-        for donor, fuller in ((d, f) for k, d in enumerate(open_bins) for f in reversed(open_bins[k:])):
-            times = packed[donor] // 2 if fuller == donor else min(packed[donor], packed[fuller])
-            if not times:
-                continue
-            tries -= 1
-            if tries <= 0 or sum(packed.values()) == least:
-                return packed
-            found = _best_exchange(fuller, donor, capacity - sum(fuller))
-            if not found:
-                continue
-            _, out, into = found
-            for before, minus, plus in ((fuller, out, into), (donor, into, out)):
-                packed[before] -= times
-                packed[tuple(sorted((Counter(before) - Counter(minus) + Counter(plus)).elements(), reverse=True))] += times
-            packed.pop((), None)
-            packed += Counter()
-            moved = True
+        for fuller in sorted((p for p in packed if sum(p) < capacity), key=lambda p: (sum(p), p), reverse=True):
+            while sequences > least and fuller in packed and (found := fillings.exchange(fuller)):
+                giver, size, x = found
+                out, into = (x,) if x else (), _offers(giver)[size]
+                times = packed[giver] // 2 if fuller == giver else min(packed[giver], packed[fuller])
+                for before, after in ((fuller, _swap(fuller, out, into)), (giver, _swap(giver, into, out))):
+                    fillings.add(before, -times)
+                    if after:
+                        fillings.add(after, times)
+                    else:
+                        sequences -= times
+                moved = True
     return packed
 
 
