@@ -337,6 +337,22 @@ def test_main_text(spark):
     assert len(found) == 6 and all(r.n_chars == len(r.text) for r in found)
 
 
+def test_names_of_wrappers_do_not_delete_the_article():
+    article = "The first paragraph of this article is long enough to be told from a menu."
+    more = "The second paragraph goes on for about as many words as the first one did before."
+    comment = "<p>I read this article twice and would like to say that it is very good.</p>"
+    body = f"<p>{article}</p><p>{more}</p>"
+    for name in ("content-sidebar-wrap", "has-sidebar", "no-comments", "with-nav"):
+        for inner in (f"<main>{body}</main>", f"<article>{body}</article>", f"<div>{body}</div>"):
+            page = f'<div class="{name}"><div class="{name}">{inner}<aside>Other news</aside><div class="sidebar">{comment}</div></div></div>'
+            assert main_text.extract(page) == f"{article}\n{more}"
+    assert main_text.extract(f"<form><main>{body}</main></form>") == f"{article}\n{more}"
+    # Comments stay out, even if they are longer than the article or article elements themselves.
+    assert main_text.extract(f'<div>{body}</div><div id="comments">{comment * 5}</div>') == f"{article}\n{more}"
+    page = f'<div class="has-sidebar"><article>{body}</article><div id="comments"><article>{comment * 5}</article></div></div>'
+    assert main_text.extract(page) == f"{article}\n{more}"
+
+
 def test_minimum_cut_equals_all_labellings():
     rng = random.Random(6)
     for _ in range(60):

@@ -9,7 +9,8 @@ by smoothness edges. The minimum cut is the labelling with the least total cost.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 SILENT = {"script", "style", "noscript", "template", "title", "textarea", "select", "button", "iframe", "svg", "object", "math"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "em", "font", "i", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "br", "wbr", "img", "del", "ins"}
-BOILERPLATE = {"nav", "footer", "aside", "form", "menu", "dialog"}
+BOILERPLATE = {"nav", "footer", "aside", "menu", "dialog"}
 ARTICLE = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Words in class, id or role that name parts around an article.
@@ -29,9 +30,12 @@ PARTS = re.compile(
     r"|notices?|pager|pagination|popup|promo\w*|recommend\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+# What readers write can be longer than the article.
+DISCUSSION = re.compile(r"(?:^|\s)(?:comments?|disqus|replies|respond)(?:$|\s)", re.I)
 # A comment or tag that the end of a page cuts off.
 UNFINISHED = re.compile(r"<!--(?:(?!-->).)*\Z|<[a-z/!][^<>]*\Z", re.I | re.S)
 NEIGHBOURS, SAME_ELEMENT = 40, 25  # smoothness; a capacity of 100 is one strong hint
+NAMED = 400  # against text in an element named as a part around the article
 
 
 class Blocks(HTMLParser):
@@ -41,6 +45,8 @@ class Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, int]] = []  # tag, hint so far, element number
         self.elements = [-1]  # parent of each element
+        self.parts: dict[int, str] = {}  # names of elements that may be parts around the article
+        self.articles: list[int] = []
         self.blocks: list[list] = []
         self.fresh, self.silent, self.links = True, 0, 0
         self.feed(UNFINISHED.sub("", html))
@@ -55,7 +61,8 @@ class Blocks(HTMLParser):
             self.handle_endtag(tag)
         hint = self.open[-1][1] if self.open else 0
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        if tag in BOILERPLATE or (names and tag not in ("html", "body", *ARTICLE) and PARTS.search(names)):
+        part = tag == "form" or bool(names and tag not in ("html", "body", *ARTICLE) and PARTS.search(names))
+        if tag in BOILERPLATE:
             hint -= 1000
         elif tag == "header":
             hint -= 150 if hint > 0 else 1000
@@ -64,9 +71,13 @@ class Blocks(HTMLParser):
         elif tag in HEADINGS:
             hint += 150 if tag == "h1" else 50
         element = self.open[-1][2] if self.open else 0
-        if tag not in INLINE:
+        if tag not in INLINE or part:
             self.elements.append(element)
             element = len(self.elements) - 1
+        if part:
+            self.parts[element] = names
+        if tag in ARTICLE:
+            self.articles.append(element)
         self.open.append((tag, hint, element))
         self.silent += tag in SILENT
         self.links += tag == "a"
@@ -96,6 +107,38 @@ class Blocks(HTMLParser):
         self.blocks[-1][1] += len(data) * (self.links > 0)
 
 
+    def around(self, element: int) -> Iterator[int]:
+        """An element and all that it lies in."""
+        while element >= 0:
+            yield element
+            element = self.elements[element]
+
+
+def without_wrappers(page: Blocks, blocks: list[tuple[str, int, int, int]]) -> set[int]:
+    """The elements named as parts around the article that don't hold the article themselves.
+
+    Names like "has-sidebar" also stand on elements around the whole page. Such an
+    element holds the main article element or, on pages without any, most of the long
+    text without links.
+    """
+    held: Counter[int] = Counter()
+    long_text: Counter[int] = Counter()
+    total = 0
+    for text, linked, hint, element in blocks:
+        if 2 * linked < len(text) and hint > -500:
+            size = len(text) if text.count(" ") >= 11 else 0
+            total += size
+            for e in page.around(element):
+                held[e] += len(text)
+                long_text[e] += size
+    parts_above = lambda e: sum(x in page.parts for x in page.around(e))
+    # Comments and teasers can be article elements too, but lie deeper in parts or are shorter.
+    main = max((e for e in page.articles if held[e]), key=lambda e: (-parts_above(e), held[e]), default=-1)
+    if main >= 0:
+        return set(page.parts).difference(page.around(main))
+    return {e for e, names in page.parts.items() if 2 * long_text[e] <= total or DISCUSSION.search(names)}
+
+
 def evidence(text: str, linked: int, hint: int) -> int:
     """How much a block looks like article (above zero) or boilerplate (below)."""
     words = text.count(" ") + 1
@@ -165,6 +208,9 @@ def extract(html: str) -> str:
     page = Blocks(html)
     blocks = [(" ".join("".join(parts).split()), linked, hint, element) for parts, linked, hint, element in page.blocks]
     blocks = [b for b in blocks if b[0]]
+    if page.parts:
+        parts = without_wrappers(page, blocks)
+        blocks = [(t, n, min(hint, 0) - NAMED if not parts.isdisjoint(page.around(e)) else hint, e) for t, n, hint, e in blocks]
     scores = [evidence(*b[:3]) for b in blocks]
     ties = [(i, i + 1, NEIGHBOURS) for i in range(len(blocks) - 1)]
     # Each element around a block is a node without evidence of its own.
