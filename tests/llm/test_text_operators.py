@@ -247,6 +247,25 @@ def test_license_notices(spark, docs):
     assert licenses.scan_licenses(docs).count() == 0
 
 
+def test_licenses_and_their_versions_are_told_apart():
+    index = licenses.LicenseIndex(*zip(*((name, t) for name, texts in licenses.TEMPLATES.items() for t in texts)))
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    expected = {
+        "The code is available under the MIT License.": ["MIT"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+        "This program is free software; " + gnu.format("General Public License", 2): ["GPL-2.0"],
+        "This library is free software; " + gnu.format("Lesser General Public License", 2.1): ["LGPL-2.1"],
+        "This program is free software: " + gnu.format("Affero General Public License", 3): ["AGPL-3.0"],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.  Read the Mozilla Public License 2.0.": ["MPL-2.0"],
+        "Licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": ["CC-BY-SA-3.0"],
+        "Released under CC0 1.0.": ["CC0-1.0"],
+        "Licensed under the Apache License, Version 2.0, or released under the MIT License.": ["Apache-2.0", "MIT"],
+    }
+    assert {text: [hit[0] for hit in hits] for text, hits in zip(expected, index.search(*_lower(list(expected))))} == expected
+
+
 def test_language_model_sums_to_one_and_matches_counts(spark, docs, empty):
     train = docs.where("doc_id < 40 or doc_id is null")
     texts = [t or "" for i, t in corpus() if i is None or i < 40]
@@ -276,6 +295,10 @@ def _bytes(texts: list[str]):
     return utf8(pa.array(texts, pa.string()))
 
 
+def _lower(texts: list[str]):
+    return _bytes([t.lower() for t in texts])
+
+
 def _step(model, first: str, word: str) -> float:
     """log10 P(word | first), from the score of two words less that of the first and of the end."""
     if not word:

@@ -23,22 +23,71 @@ WINDOWS = (1, 4, 16)
 BANDS, ROWS = 8, 2
 _ORDERS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
+# How texts say that they are under a license with a short name.
+DECLARED = ("available", "covered", "distributed", "licensed", "offered", "provided", "published", "released")
+
+
+def _short(*names: str) -> list[str]:
+    return [f"{word} under {name}" for name in names for word in DECLARED] + [f"terms of {name}" for name in names if name.count(" ") > 1]
+
+
+def _gnu(kind: str, initials: str, version: str) -> list[str]:
+    name = f"GNU {kind}General Public License"
+    return [
+        f"{name} version {version}", f"{name} v{version}", f"under the GNU {initials} version {version}", f"under the GNU {initials} v{version}",
+        f"This work is licensed under the {name}, version {version}.",
+        *(
+            f"This {thing} is free software: you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software Foundation, {which} {version} of the License"
+            for thing in ("program", "library") for which in ("either version", "version")
+        ),
+    ]
+
+
+def _creative_commons(code: str, name: str, version: str, scope: str) -> list[str]:
+    return [
+        f"Licensed under CC {code} {version}", f"under CC {code} {version}", f"under a CC {code} {version}", f"under the CC {code} {version}",
+        f"Creative Commons {name} {version}", f"This work is licensed under a Creative Commons {name} {version} {scope} License.",
+    ]
+
+
 # Notices by which common licenses are declared, and opening terms of those that are quoted in full.
 TEMPLATES = {
     "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
+        *_short("the MIT License", "an MIT License"),
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
     ],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+    **{
+        f"Apache-{v}": [f"Licensed under the Apache License, Version {v}", f"under the Apache License, Version {v}", f"under the Apache License {v}", f"under the Apache {v} License"]
+        for v in ("1.1", "2.0")
+    },
+    **{f"GPL-{v}.0": _gnu("", "GPL", v) for v in "123"},
+    **{f"LGPL-{v}": _gnu("Lesser ", "LGPL", v.removesuffix(".0")) for v in ("2.1", "3.0")},
+    "LGPL-2.0": _gnu("Library ", "LGPL", "2.0") + _gnu("Library ", "LGPL", "2"),
+    "AGPL-3.0": _gnu("Affero ", "AGPL", "3"),
+    "MPL-1.1": [
+        "Mozilla Public License Version 1.1", "Mozilla Public License 1.1",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use this file except in compliance with the License",
+    ],
+    "MPL-2.0": [
+        "Mozilla Public License Version 2.0", "Mozilla Public License 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at",
     ],
-    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
-    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    **{f"EPL-{v}": [f"Eclipse Public License {v}", f"Eclipse Public License v {v}", f"Eclipse Public License version {v}"] for v in ("1.0", "2.0")},
+    "BSD": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        *_short("the BSD License", "a BSD License"),
+    ],
+    "ISC": [*_short("the ISC License"), "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "CC0-1.0": [*_short("CC0 1.0"), "Creative Commons Zero 1.0", "CC0 1.0 Universal Public Domain Dedication", "Creative Commons CC0 1.0 Universal"],
+    **{
+        f"CC-{code}-{version}": _creative_commons(code, name, version, scope)
+        for code, name in (
+            ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
+            ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+        )
+        for version, scope in (("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International"))
+    },
 }
 
 
@@ -91,9 +140,13 @@ class LicenseIndex:
                 self.tables.append((window, band, keys[order], places[order]))
 
     def search(self, data: np.ndarray, at: np.ndarray) -> list[list[tuple[str, int, float]]]:
-        """For each text: license, first word and share of the template, the best notice of each license."""
+        """For each text: license, first word and share of the template, the best notice of each license.
+
+        Of notices at the same place only those count whose template matches best.
+        """
         shingles, first = _shingles(data, at)
         best: list[dict] = [{} for _ in range(len(at) - 1)]
+        notices: list[tuple[float, int, int, int, str]] = []
         hits = []
         for window in {t[0] for t in self.tables}:
             places = within(first, window)
@@ -113,8 +166,13 @@ class LicenseIndex:
             own = self.shingles[self.first[item] : self.first[item + 1]]
             around = shingles[max(begin - len(own) // 4, first[text]) : min(begin + len(own) * 5 // 4 + 1, first[text + 1])]
             share = float(np.isin(own, around).mean())
-            name = self.names[item]
-            if share >= self.min_share and (share, -begin) > best[text].get(name, (0.0, 0)):
+            if share >= self.min_share:
+                notices.append((share, begin, min(begin + len(own), int(first[text + 1])), text, self.names[item]))
+        highest = np.zeros(len(shingles) if notices else 0)
+        for share, begin, end, _, _ in sorted(notices):
+            highest[begin:end] = share
+        for share, begin, end, text, name in notices:
+            if share >= highest[begin:end].max() and (share, -begin) > best[text].get(name, (0.0, 0)):
                 best[text][name] = (share, -begin)
         return [[(name, int(-b - first[t]), share) for name, (share, b) in sorted(x.items())] for t, x in enumerate(best)]
 
