@@ -2,14 +2,32 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpace.llm import decontamination, language_model, licenses, main_text, packing, quality, sharding, simhash, token_counts
+from tillpace.llm import (
+    decontamination,
+    language_id,
+    language_model,
+    licenses,
+    main_text,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    token_counts,
+    vector_codes,
+    whitening,
+)
+from tillpace.llm.storage import stored
 from tillpace.session import ship_package
 
+# Rows of two numbers that a join may send to every executor; more are joined by a shuffle.
+MOST_BROADCAST = 1_000_000
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of the folder; also makes this package importable in tasks."""
@@ -83,3 +101,47 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """The license notices that documents contain."""
     return licenses.scan_licenses(table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the 32 largest components of all embeddings, each component scaled to variance one."""
+    vectors, law = whitening.fit(table(spark, root, "embeddings"), "embedding", 32)
+    error = whitening.identity_error(law, vectors, "embedding")
+    explained = F.array(*map(F.lit, law.explained.tolist())).cast("array<double>")
+    rows = vectors.select("vec_id", whitening.whiten(law, "embedding").alias("w")).select(
+        "vec_id", F.posexplode("w.whitened").alias("at", "whitened"), F.col("w.deviation").cast("long").alias("deviation")
+    )
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(law.rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        explained[F.col("at")].alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"),
+    )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    docs = table(spark, root, "documents")
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    filters = language_id.fit(docs.where(~apart))
+    return docs.select("doc_id", apart.alias("held_out"), language_id.language(filters, "text").alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+    )
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as eight codebook numbers, with what that loses, also summed over equal labels."""
+    vectors, books = vector_codes.fit(table(spark, root, "embeddings"), "embedding", "vec_id")
+    if books is None:
+        return spark.createDataFrame([], "vec_id long, code string, error long, label_error long, codebooks_sha256 string")
+    coded = stored(vectors.select("vec_id", "label", vector_codes.encode(books, "embedding").alias("c")).select("vec_id", "label", "c.*"), "codes")
+    losses = stored(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "losses")
+    if losses.count() <= MOST_BROADCAST:
+        losses = F.broadcast(losses)
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    return coded.join(losses, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
