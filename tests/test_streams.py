@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import d, kg, make_tables, money, ts
 from tillpace.operators.measures import AnchorFrames
 from tillpace.operators.occupancy import latest_sample_per_minute, occupancy_until_close
 from tillpace.operators.profiles import store_day_close
@@ -17,6 +18,7 @@ from tillpace.session import ship_package
 from tillpace.sources.ingest import ingest_pos_tables
 from tillpace.sources.pos import read_pos_tables
 from tillpace.sources.schemas import SCHEMAS
+from tillpace.sources.versions import MERGE_AFTER, VersionedTable
 from tillpace.streaming import occupancy as s_occupancy
 from tillpace.streaming import snapshots as s_snapshots
 from tillpace.streaming import tabs as s_tabs
@@ -133,18 +135,80 @@ def test_ingest_stream_matches_batch(spark, small, tmp_path):
         assert rows(a.select(*b.columns)) == rows(b)
 
 
+def snapshot_sources(spark, folder):
+    return {name: file_stream(spark, f"{folder}/{name}", SCHEMAS[name], files_per_batch=1) for name in s_snapshots.FACT_STREAMS}
+
+
 def test_snapshot_stream(spark, small, tmp_path):
-    ship_package(spark)
     t = read_pos_tables(spark, small)
     static = {name: getattr(t, name) for name in s_snapshots.STATIC_TABLES}
-    out = str(tmp_path / "out")
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "cp")
     for half in (range(0, PARTS // 2), range(PARTS // 2, PARTS)):
-        sources = {}
         for name in s_snapshots.FACT_STREAMS:
-            table = pq.read_table(os.path.join(small, f"{name}.parquet"))
-            land(table, str(tmp_path / "src" / name), half, True)
-            sources[name] = file_stream(spark, str(tmp_path / "src" / name), SCHEMAS[name], files_per_batch=1)
-        s_snapshots.stream_snapshots(spark, sources, static, str(tmp_path / "landing"), out, str(tmp_path / "cp"))
+            land(pq.read_table(os.path.join(small, f"{name}.parquet")), str(tmp_path / "src" / name), half, True)
+        run_until_done(s_snapshots.stream_snapshots(spark, snapshot_sources(spark, tmp_path / "src"), static, out, checkpoint))
     got = s_snapshots.read_snapshots(spark, out)
     want = AnchorFrames(t).kpi_snapshot()
     assert rows(got.select(*want.columns)) == rows(want)
+    with pytest.raises(ValueError):
+        fewer = static | {"anchors": t.anchors.limit(3)}
+        s_snapshots.stream_snapshots(spark, snapshot_sources(spark, tmp_path / "src"), fewer, out, checkpoint)
+
+
+def test_a_row_of_any_table_shows_at_the_next_refresh(spark, tmp_path):
+    """Rows made up for the test arrive one table at a time while the query keeps running."""
+    as_of = ts("2017-03-08 13:00:30")
+    static = make_tables(spark, anchors=[(1, as_of), (2, as_of)], sale_modes=[(1, "counter")])
+    arriving = [
+        ("tickets", [(1, 1, ts("2017-03-07 12:00:00"), money(10), False), (2, 1, ts("2017-03-07 13:00:45"), money(20), False)]),
+        ("sale_items", [(1, 1, 5, d("2017-03-08"), ts("2017-03-08 13:00:30"), 12, "a", "rice", kg("0.5"), money(30), False, False)]),
+        ("discounts", [(1, 1, 5, d("2017-03-08"), ts("2017-03-08 12:00:00"), "PARTNER TV", money(4), False)]),
+        ("tab_events", [(2, 1, 9, ts("2017-03-08 12:30:00"), "OPEN"), (1, 1, 9, ts("2017-03-08 12:00:00"), "closed")]),
+        ("operations", [(5, 1, "live", d("2017-03-08"), "sale", False)]),
+        ("sale_operations", [(5, 1, "live", 1, 3, True, ts("2017-03-08 12:59:00"))]),
+        ("payments", [(1, 5, 1, "live", "cash", money(26), None)]),
+        ("tickets", [(3, 1, ts("2017-03-08 12:00:00"), money(1), False), (4, 1, ts("2017-03-06 11:00:00"), money(1), True)]),
+    ]
+    for name in s_snapshots.FACT_STREAMS:
+        (tmp_path / "src" / name).mkdir(parents=True)
+    statics = {name: getattr(static, name) for name in s_snapshots.STATIC_TABLES}
+    out = str(tmp_path / "out")
+    query = s_snapshots.stream_snapshots(
+        spark, snapshot_sources(spark, tmp_path / "src"), statics, out, str(tmp_path / "cp"), trigger={"processingTime": "1 second"})
+    seen = []
+    try:
+        for number, (name, new) in enumerate(arriving):
+            frame = spark.createDataFrame(new, SCHEMAS[name]).toArrow()
+            pq.write_table(frame, tmp_path / f"{number}.parquet")
+            os.replace(tmp_path / f"{number}.parquet", tmp_path / "src" / name / f"{number}.parquet")
+            query.processAllAvailable()
+            r = s_snapshots.read_snapshots(spark, out).where("store_id = 1").first()
+            seen.append((r.before_avg, r.after_avg, r.food_kg, r.net_revenue, r.open_tabs, r.covers))
+    finally:
+        query.stop()
+    assert seen == [
+        (1, 1, 0, 0, 0, 0), (1, 1, kg("0.5"), 30, 0, 0), (1, 1, kg("0.5"), 26, 0, 0), (1, 1, kg("0.5"), 26, 1, 1),
+        (1, 1, kg("0.5"), 26, 1, 1), (1, 1, kg("0.5"), 26, 1, 1), (1, 1, kg("0.5"), 26, 1, 4), (1, 1, kg("0.5"), 26, 1, 4),
+    ]
+    final = s_snapshots.read_snapshots(spark, out)
+    complete = static.replace(**{name: spark.read.schema(SCHEMAS[name]).parquet(str(tmp_path / "src" / name)) for name in s_snapshots.FACT_STREAMS})
+    want = AnchorFrames(complete).kpi_snapshot()
+    assert rows(final.select(*want.columns)) == rows(want)
+
+
+def test_versioned_table(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "table"), ["k"])
+    assert table.read() is None
+    frame = lambda new: spark.createDataFrame(new, "k long, v string")
+    table.change(frame([(1, "a"), (None, "b")]), 0)
+    before = table.read()
+    assert rows(table.change(frame([(1, "c"), (2, "d")]), 1)) == [(1, "c"), (2, "d")]
+    assert rows(before) == rows(frame([(1, "a"), (None, "b")]))  # a reader keeps the version that it began with
+    assert rows(VersionedTable(spark, str(tmp_path / "table"), ["k"]).read()) == rows(frame([(1, "c"), (2, "d"), (None, "b")]))
+    table.change(frame([(1, "e")]), 1)  # made again: the first attempt no longer counts
+    assert rows(table.read()) == rows(frame([(1, "e"), (None, "b")]))
+    for number in range(2, 2 * MERGE_AFTER + 4):
+        table.change(frame([(number % 5 + 10, str(number))]), number)
+    assert len(table.folders()) < MERGE_AFTER
+    latest = [(number % 5 + 10, str(number)) for number in range(2 * MERGE_AFTER - 1, 2 * MERGE_AFTER + 4)]
+    assert rows(table.read()) == rows(frame([(1, "e"), (None, "b"), *latest]))

@@ -454,7 +454,7 @@ def stream_snapshots(spark: SparkSession, root: str) -> DataFrame:
     t = read_pos_tables(spark, root)
     sources = {name: _stream_source(spark, root, name) for name in s_snapshots.FACT_STREAMS}
     static = {name: getattr(t, name) for name in s_snapshots.STATIC_TABLES}
-    s_snapshots.stream_snapshots(spark, sources, static, f"{out}/landing", f"{out}/table", f"{out}/checkpoints")
+    run_until_done(s_snapshots.stream_snapshots(spark, sources, static, f"{out}/table", f"{out}/checkpoint"))
     return s_snapshots.read_snapshots(spark, f"{out}/table")
 
 

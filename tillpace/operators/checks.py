@@ -25,15 +25,19 @@ def usable_payments(payments: DataFrame) -> DataFrame:
     return payments.where(F.coalesce(F.col("cancelled"), F.lit(False)) == F.lit(False))
 
 
+def uncancelled_sales(operations: DataFrame, config: PacingConfig = DEFAULT_CONFIG) -> DataFrame:
+    sales = operations.where((F.col("op_type") == config.sale_op_type) & (F.col("cancelled") == F.lit(False)))
+    return sales.select(*OP_KEY, "business_date")
+
+
+def closed_rows(sale_operations: DataFrame) -> DataFrame:
+    """Details of the sales that are closed."""
+    return sale_operations.where(F.col("closed") == F.lit(True)).select(*OP_KEY, "sale_mode_id", "party_size", "closed_at")
+
+
 def closed_sales(t: PosTables, config: PacingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Uncancelled sale operations whose sale row is closed, one per origin."""
-    ops = t.operations.where(
-        (F.col("op_type") == config.sale_op_type) & (F.col("cancelled") == F.lit(False))
-    ).select(*OP_KEY, "business_date")
-    sales = t.sale_operations.where(F.col("closed") == F.lit(True)).select(
-        *OP_KEY, "sale_mode_id", "party_size", "closed_at"
-    )
-    return ops.join(sales, OP_KEY)
+    return uncancelled_sales(t.operations, config).join(closed_rows(t.sale_operations), OP_KEY)
 
 
 def settled_operations(t: PosTables, config: PacingConfig = DEFAULT_CONFIG) -> DataFrame:

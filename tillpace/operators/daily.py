@@ -1,119 +1,189 @@
-"""Per-anchor, per-day facts: the one join of each fact table with the days its anchors read.
-
-Every anchor reads a bounded set of days (anchor_days): its cohort's history,
-its month so far and today. Each fact table is joined once to that set on
-(store_id, day) and reduced per (anchor, day) with conditional aggregates,
-so the baselines, today's totals and month to date share one scan and one
-shuffle per table. A fact row meets only the anchors of its own store whose
-day set holds its day: the work grows with anchors per store, not with the
-product of anchors and facts. Only rows visible at the anchor (event time at
-or before as_of) take part.
+"""Per-anchor, per-day facts, looked up in running sums instead of joined from raw rows.
+
+The anchors of a store ask for only a few times of day, its cuts. They part a day into
+slots: one for each cut, one between each two neighbours. Every fact row belongs to one
+slot and is summed there, once, however many anchors read its day (``slot_sums``).
+Running sums over the slots of a store's day then give every measure before, at and
+after every cut (``cut_index``), and an anchor takes one row for each day that it reads
+(``anchor_day_facts``). Slots hold exactly the rows between two cuts, so results are
+exact also for instants between whole minutes.
+
+Slot sums of two sets of rows add up to those of both, which lets a stream keep them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillpace.config import DEFAULT_CONFIG, PacingConfig
 from tillpace.functions.columns import (
-    count_if,
+    MICROS_PER_MINUTE,
+    other_named,
     partner_exact,
     partner_keyword,
-    other_named,
-    sum_if,
     time_of_day,
     valid_discount,
     valid_item,
 )
+from tillpace.sources.pos import PosTables
 
 ANCHOR_DAY = ["store_id", "as_of", "day"]
+SLOT = ["store_id", "day", "offset", "slot"]
+# A store's cuts are also counted up to each quarter of an hour, so that a row is compared with few of them.
+SECTION = 15 * MICROS_PER_MINUTE
+SECTIONS = 96
 
+# Measures of each fact table; those named in BEFORE and AFTER are also read up to and from a cut.
+MEASURES = {
+    "tickets": ("tickets", "subtotal", "live_tickets", "live_subtotal"),
+    "sale_items": ("items", "drinks", "food", "desserts", "confectionery", "food_lines"),
+    "discounts": ("discounts", "discount_rows", "partner_sum", "partner_rows", "keyword_rows", "other_sum", "other_rows"),
+}
+BEFORE = {"tickets", "subtotal", "live_tickets", "live_subtotal", "food", "food_lines", "keyword_rows"}
+AFTER = {"tickets", "subtotal"}
 
-def _days(days: DataFrame, cond: str) -> DataFrame:
-    return days.where(cond).select(
-        "store_id", "as_of", "a_date", "cut", "day", "comparable", "in_month", "is_today"
-    )
 
+def store_cuts(prepared: DataFrame) -> DataFrame:
+    """Per store, the distinct times of day of its anchors in order, and how many lie before each quarter of an hour."""
+    cuts = prepared.groupBy("store_id").agg(F.array_sort(F.collect_set("cut")).alias("cuts"))
+    edges = F.transform(F.sequence(F.lit(0), F.lit(SECTIONS)), lambda k: k.cast("long") * SECTION)
+    return cuts.withColumn("earlier", F.transform(edges, lambda edge: F.size(F.filter("cuts", lambda cut: cut < edge))))
 
-def ticket_days(tickets: DataFrame, days: DataFrame) -> DataFrame:
-    """Tickets of each anchor's comparable days, split at the anchor's time of day.
 
-    A ticket exactly at the cut is on neither side. Cancelled tickets count as
-    traffic (n_*) but not as revenue (rev_*).
+def slot_of(tod: Column) -> Column:
+    """Slot of a time of day among its store's cuts: 2k + 1 is exactly the k-th cut (from 0), 2k lies just before it."""
+    section = F.call_function("div", tod, F.lit(SECTION)).cast("int")
+    start, end = F.col("earlier")[section], F.col("earlier")[section + 1]
+    near = F.slice("cuts", start + 1, end - start)
+    passed = F.aggregate(near, F.lit(0), lambda n, cut: n + F.when(cut < tod, 2).when(cut == tod, 1).otherwise(0))
+    return start * 2 + F.when(end > start, passed).otherwise(0)
+
+
+def fact_measures(t: PosTables, name: str, config: PacingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The rows of one fact table that count: store_id, day, event time ``at`` and the table's measures.
+
+    Only valid items and discounts count. Cancelled tickets are traffic, but no revenue.
     """
-    t = tickets.select(
-        "store_id", F.to_date("opened_at").alias("day"), "opened_at",
-        time_of_day("opened_at").alias("tod"), "subtotal", "cancelled",
-    )
-    j = _days(days, "comparable").join(t, ["store_id", "day"])
-    visible = F.col("opened_at") <= F.col("as_of")
-    before = visible & (F.col("tod") < F.col("cut"))
-    after = visible & (F.col("tod") > F.col("cut"))
-    live = F.col("cancelled") == F.lit(False)
-    return j.groupBy(*ANCHOR_DAY).agg(
-        count_if(before).alias("n_before"),
-        sum_if("subtotal", before).alias("sub_before"),
-        count_if(after).alias("n_after"),
-        sum_if("subtotal", after).alias("sub_after"),
-        count_if(before & live).alias("rev_tickets"),
-        sum_if("subtotal", before & live).alias("rev_before"),
+    if name == "tickets":
+        rows, day, at = t.tickets, F.to_date("opened_at"), "opened_at"
+        live = F.col("cancelled") == F.lit(False)
+        values = [F.lit(1), F.col("subtotal"), F.when(live, 1), F.when(live, F.col("subtotal"))]
+    elif name == "sale_items":
+        rows, day, at = t.sale_items.where(valid_item()), F.col("business_date"), "sold_at"
+        group = F.col("group_id")
+        quantities = [
+            F.when(group == g, F.col("qty"))
+            for g in (config.drinks_group, config.food_group, config.dessert_group, config.confectionery_group)
+        ]
+        values = [F.col("amount"), *quantities, F.when(group == config.food_group, 1)]
+    else:
+        rows, day, at = t.discounts.where(valid_discount()), F.col("business_date"), "received_at"
+        exact, other = partner_exact("name", config), other_named("name", config)
+        values = [
+            F.col("amount"), F.lit(1), F.when(exact, F.col("amount")), F.when(exact, 1),
+            F.when(partner_keyword("name", config), 1), F.when(other, F.col("amount")), F.when(other, 1),
+        ]
+    return rows.where(F.col(at).isNotNull()).select(
+        "store_id", day.alias("day"), F.col(at).alias("at"), *[v.alias(m) for v, m in zip(values, MEASURES[name])]
     )
 
 
-def item_days(items: DataFrame, days: DataFrame, config: PacingConfig = DEFAULT_CONFIG, history: bool = True) -> DataFrame:
-    """Valid item lines per anchor and business day: today's sales and categories, month to date, food before the cut.
+def in_slots(facts: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Facts of stores that have anchors, with ``offset``, the days from business day to event, and their slot."""
+    at = F.col("at")
+    placed = facts.join(cuts, "store_id").withColumns({"offset": F.datediff(F.to_date(at), F.col("day")), "slot": slot_of(time_of_day(at))})
+    return placed.drop("at", "cuts", "earlier")
+
+
+def slot_sums(
+    t: PosTables, cuts: DataFrame, names: Iterable[str] = tuple(MEASURES), days: DataFrame | None = None,
+    config: PacingConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Sums of each measure per store, day, offset and slot, one row for each fact table with rows there.
 
-    With ``history=False`` only the days of the anchor's month are read.
+    ``days`` (store_id, day) limits the facts read to some days.
     """
-    i = items.where(valid_item()).select(
-        "store_id", F.col("business_date").alias("day"), "sold_at",
-        time_of_day("sold_at").alias("tod"), "group_id", "qty", "amount",
-    )
-    # History days outside the month only need food lines, so only those meet them.
-    month = _days(days, "in_month").join(i, ["store_id", "day"])
-    if history:
-        food = i.where(F.col("group_id") == config.food_group)
-        month = month.unionByName(_days(days, "comparable AND NOT in_month").join(food, ["store_id", "day"]))
-    j = month.where(F.col("sold_at") <= F.col("as_of"))
-    today = F.col("is_today")
-    group = F.col("group_id")
-    food_before = F.col("comparable") & (group == config.food_group) & (F.col("tod") < F.col("cut"))
-    return j.groupBy(*ANCHOR_DAY).agg(
-        sum_if("amount", today).alias("gross"),
-        sum_if("qty", today & (group == config.drinks_group)).alias("drinks_qty"),
-        sum_if("qty", today & (group == config.food_group)).alias("food_qty"),
-        sum_if("qty", today & (group == config.dessert_group)).alias("desserts_qty"),
-        sum_if("qty", today & (group == config.confectionery_group)).alias("confectionery_qty"),
-        sum_if("amount", F.col("in_month")).alias("month_items"),
-        sum_if("qty", food_before).alias("kg_before"),
-        count_if(food_before).alias("kg_lines"),
-    )
+    parts = []
+    for name in names:
+        facts = fact_measures(t, name, config)
+        if days is not None:
+            facts = facts.join(days, ["store_id", "day"], "left_semi")
+        parts.append(in_slots(facts, cuts).groupBy(*SLOT).agg(*[F.sum(m).alias(m) for m in MEASURES[name]]))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
 
+def cut_index(sums: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Per store, day, offset and cut: each measure in all, up to and including the cut (upto_), before and after it.
 
-def discount_days(discounts: DataFrame, days: DataFrame, config: PacingConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Valid discounts per anchor and business day: today's classes, month to date, whole-day history and partner visits before the cut."""
-    d = discounts.where(valid_discount()).select(
-        "store_id", F.col("business_date").alias("day"), "received_at",
-        time_of_day("received_at").alias("tod"), "name", "amount",
+    The cuts between one slot with rows and the next share the same sums, so each slot
+    writes the rows of the cuts since the slot before it, and the last slot those behind it, too.
+    """
+    measures = [c for c in sums.columns if c not in SLOT]
+    before, after = [m for m in measures if m in BEFORE], [m for m in measures if m in AFTER]
+    day = "PARTITION BY store_id, day, offset"
+    rising, falling = f"{day} ORDER BY slot RANGE UNBOUNDED PRECEDING", f"{day} ORDER BY slot DESC RANGE UNBOUNDED PRECEDING"
+    until = "BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    running = sums.selectExpr(
+        *SLOT,
+        f"lag(slot, 1, -1) OVER ({day} ORDER BY slot) AS last", f"lead(slot) OVER ({day} ORDER BY slot) IS NULL AS ends",
+        *[f"sum({m}) OVER ({day}) AS {m}" for m in measures],
+        *[f"sum({m}) OVER ({rising}) AS le_{m}" for m in measures],
+        *[f"sum({m}) OVER ({rising.replace('UNBOUNDED PRECEDING', until)}) AS lt_{m}" for m in measures],
+        *[f"sum({m}) OVER ({falling}) AS ge_{m}" for m in after],
+        *[f"sum({m}) OVER ({falling.replace('UNBOUNDED PRECEDING', until)}) AS gt_{m}" for m in after],
     )
-    j = _days(days, "comparable OR in_month").join(d, ["store_id", "day"]).where(
-        F.col("received_at") <= F.col("as_of")
+    # The k-th cut has slot 2k + 1.
+    each = running.join(cuts.select("store_id", "cuts"), "store_id").withColumn(
+        "number", F.expr("explode(filter(sequence(0, size(cuts) - 1), k -> 2 * k + 1 > last AND (ends OR 2 * k + 1 <= slot)))")
     )
-    today = F.col("is_today")
-    exact = partner_exact("name", config)
-    keyword = partner_keyword("name", config)
-    other = other_named("name", config)
-    hist = F.col("comparable")
-    return j.groupBy(*ANCHOR_DAY).agg(
-        sum_if("amount", today).alias("today_total"),
-        sum_if("amount", today & exact).alias("partner_amount"),
-        count_if(today & exact).alias("partner_count"),
-        count_if(today & keyword).alias("partner_visits"),
-        sum_if("amount", today & other).alias("other_amount"),
-        count_if(today & other).alias("other_count"),
-        sum_if("amount", F.col("in_month")).alias("month_discounts"),
-        sum_if("amount", hist).alias("day_discounts"),
-        count_if(hist).alias("day_discount_rows"),
-        count_if(hist & keyword & (F.col("tod") < F.col("cut"))).alias("partner_before"),
+    return each.selectExpr(
+        "store_id", "day", "offset", "cuts[number] AS cut", *measures,
+        *[f"if(2 * number + 1 < slot, lt_{m}, le_{m}) AS upto_{m}" for m in measures],
+        *[f"if(2 * number + 1 <= slot, lt_{m}, le_{m}) AS before_{m}" for m in before],
+        *[f"CASE WHEN 2 * number + 1 < slot THEN ge_{m} WHEN 2 * number + 1 = slot THEN gt_{m} END AS after_{m}" for m in after],
     )
+
+
+def anchor_day_facts(index: DataFrame, days: DataFrame) -> DataFrame:
+    """Facts of each anchor on each day that it reads, as far as they had happened by then.
+
+    A row exactly at the cut is neither before nor after it. Columns of fact tables that
+    the index lacks are left out.
+    """
+    event = F.date_add("day", F.col("offset"))
+    rows = days.join(index, ["store_id", "day", "cut"]).withColumns({"past": event < F.col("a_date"), "now": event == F.col("a_date")})
+
+    def seen(measure: str, when: str, name: str) -> Column:
+        return F.expr(f"sum(CASE WHEN {when} AND past THEN {measure} WHEN {when} AND now THEN upto_{measure} END) AS {name}")
+
+    def before(measure: str, name: str) -> Column:
+        return F.expr(f"sum(CASE WHEN comparable AND (past OR now) THEN before_{measure} END) AS {name}")
+
+    def after(measure: str, name: str) -> Column:
+        return F.expr(f"sum(CASE WHEN comparable AND past THEN after_{measure} END) AS {name}")
+
+    found = []
+    if "tickets" in index.columns:
+        found += [
+            before("tickets", "n_before"), before("subtotal", "sub_before"), after("tickets", "n_after"), after("subtotal", "sub_after"),
+            before("live_tickets", "rev_tickets"), before("live_subtotal", "rev_before"),
+        ]
+    if "items" in index.columns:
+        found += [
+            seen("items", "is_today", "gross"), seen("drinks", "is_today", "drinks_qty"), seen("food", "is_today", "food_qty"),
+            seen("desserts", "is_today", "desserts_qty"), seen("confectionery", "is_today", "confectionery_qty"),
+            seen("items", "in_month", "month_items"), before("food", "kg_before"), before("food_lines", "kg_lines"),
+        ]
+    if "discounts" in index.columns:
+        found += [
+            seen("discounts", "is_today", "today_total"), seen("partner_sum", "is_today", "partner_amount"),
+            seen("partner_rows", "is_today", "partner_count"), seen("keyword_rows", "is_today", "partner_visits"),
+            seen("other_sum", "is_today", "other_amount"), seen("other_rows", "is_today", "other_count"),
+            seen("discounts", "in_month", "month_discounts"), seen("discounts", "comparable", "day_discounts"),
+            seen("discount_rows", "comparable", "day_discount_rows"), before("keyword_rows", "partner_before"),
+        ]
+    return rows.groupBy(*ANCHOR_DAY).agg(*found)

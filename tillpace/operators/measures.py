@@ -28,7 +28,7 @@ from tillpace.functions.columns import (
 from tillpace.operators.asof import asof_sums
 from tillpace.operators.calendar import anchor_days, prepare_anchors
 from tillpace.operators.checks import paid_totals
-from tillpace.operators.daily import ANCHOR_DAY, discount_days, item_days, ticket_days
+from tillpace.operators.daily import ANCHOR_DAY, anchor_day_facts, cut_index, slot_sums, store_cuts
 from tillpace.operators.tabs import open_tabs
 from tillpace.sources.pos import PosTables
 
@@ -66,16 +66,28 @@ class AnchorFrames:
         return anchor_days(self.anchors, self.config)
 
     @cached_property
-    def ticket_days(self) -> DataFrame:
-        return ticket_days(self.t.tickets, self.days)
+    def cuts(self) -> DataFrame:
+        return store_cuts(self.anchors)
+
+    def facts(self, *names: str, part: str = "comparable OR in_month") -> DataFrame:
+        """Facts of some fact tables per anchor and day, over the days that ``part`` names."""
+        days = self.days.where(part)
+        # History needs nearly every day of a store; a few days are worth finding before their rows are summed.
+        only = None if "comparable" in part else days.select("store_id", "day").distinct()
+        return anchor_day_facts(cut_index(slot_sums(self.t, self.cuts, names, only, self.config), self.cuts), days)
 
     @cached_property
-    def item_days(self) -> DataFrame:
-        return item_days(self.t.sale_items, self.days, self.config)
+    def ticket_days(self) -> DataFrame:
+        return self.facts("tickets", part="comparable")
 
     @cached_property
-    def discount_days(self) -> DataFrame:
-        return discount_days(self.t.discounts, self.days, self.config)
+    def revenue_days(self) -> DataFrame:
+        """Comparable days' ticket revenue before the cut, and their whole-day discounts."""
+        has_revenue, has_discounts = F.coalesce(F.col("rev_tickets") > 0, F.lit(False)), F.coalesce(F.col("day_discount_rows") > 0, F.lit(False))
+        return self.facts("tickets", "discounts", part="comparable").select(
+            *ANCHOR_DAY, has_revenue.alias("has_revenue"), has_discounts.alias("has_discounts"),
+            revenue_value().alias("revenue"), F.col("day_discounts").cast(MONEY).alias("discounts"),
+        )
 
     def _per_anchor(self, frame: DataFrame) -> DataFrame:
         return self.keys.join(frame, ANCHOR, "left")
@@ -85,75 +97,48 @@ class AnchorFrames:
     def traffic_stats(self) -> DataFrame:
         return self.ticket_days.groupBy(*ANCHOR).agg(*traffic_aggs())
 
-    @cached_property
-    def day_revenue(self) -> tuple[DataFrame, DataFrame]:
-        """Comparable days' ticket revenue before the cut, and their whole-day discounts."""
-        td = self.ticket_days.where(F.col("rev_tickets") > 0).select(*ANCHOR_DAY, revenue_value().alias("revenue"))
-        dd = self.discount_days.where(F.col("day_discount_rows") > 0).select(
-            *ANCHOR_DAY, F.col("day_discounts").cast(MONEY).alias("discounts")
-        )
-        return td, dd
-
     def daily_net_revenue(self, how: str = "inner") -> DataFrame:
         """Revenue less discounts per comparable day; how="left" keeps days without discounts, which then are 0."""
-        td, dd = self.day_revenue
-        joined = td.join(dd, ANCHOR_DAY, how).withColumn("discounts", F.coalesce("discounts", F.lit(0).cast(MONEY)))
+        days = self.revenue_days.where("has_revenue" if how == "left" else "has_revenue AND has_discounts")
+        joined = days.withColumn("discounts", F.coalesce("discounts", F.lit(0).cast(MONEY)))
         return joined.select(
             *ANCHOR_DAY, "revenue", "discounts", (F.col("revenue") - F.col("discounts")).cast(MONEY).alias("net")
         )
 
     @cached_property
     def revenue_stats(self) -> DataFrame:
-        both = self.ticket_days.join(self.discount_days, ANCHOR_DAY)
-        return both.groupBy(*ANCHOR).agg(*revenue_aggs())
+        return self.facts("tickets", "discounts", part="comparable").groupBy(*ANCHOR).agg(*revenue_aggs())
 
     @cached_property
     def discount_stats(self) -> DataFrame:
-        return self.discount_days.groupBy(*ANCHOR).agg(*discount_aggs())
-
-    @cached_property
-    def item_stats(self) -> DataFrame:
-        return self.item_days.groupBy(*ANCHOR).agg(*item_aggs())
-
-    def _recent(self, part: str) -> tuple[DataFrame, DataFrame]:
-        """Item and discount statistics over some days of the anchor's month: no other day's rows are joined."""
-        days = self.days.where(part)
-        items = item_days(self.t.sale_items, days, self.config, history=False)
-        discounts = discount_days(self.t.discounts, days, self.config)
-        return items.groupBy(*ANCHOR).agg(*item_aggs()), discounts.groupBy(*ANCHOR).agg(*discount_aggs())
+        return self.facts("discounts", part="comparable").groupBy(*ANCHOR).agg(*discount_aggs())
 
     @cached_property
     def today_items(self) -> DataFrame:
-        return self._recent("is_today")[0]
+        return self.facts("sale_items", part="is_today").groupBy(*ANCHOR).agg(*item_aggs())
 
     @cached_property
     def today_discounts(self) -> DataFrame:
-        return self._recent("is_today")[1]
+        return self.facts("discounts", part="is_today").groupBy(*ANCHOR).agg(*discount_aggs())
 
     @cached_property
     def month_items(self) -> DataFrame:
-        return self._recent("in_month")[0]
+        return self.facts("sale_items", part="in_month").groupBy(*ANCHOR).agg(*item_aggs())
 
     @cached_property
     def month_discounts(self) -> DataFrame:
-        return self._recent("in_month")[1]
+        return self.facts("discounts", part="in_month").groupBy(*ANCHOR).agg(*discount_aggs())
 
     @cached_property
-    def food_ratio_stats(self) -> DataFrame:
-        """Food kg per ticket before the cut, over days having both."""
-        both = self.item_days.join(self.ticket_days, ANCHOR_DAY)
-        return both.groupBy(*ANCHOR).agg(*food_ratio_aggs())
+    def food_stats(self) -> DataFrame:
+        """Food before the cut, and food per ticket over days having both."""
+        both = self.facts("sale_items", "tickets", part="comparable")
+        return both.groupBy(*ANCHOR).agg(*item_aggs(), *food_ratio_aggs())
 
     @cached_property
     def day_facts(self) -> DataFrame:
-        """Tickets, items and discounts of each (anchor, day) side by side.
-
-        The three frames are each grouped by (store_id, as_of, day), so the
-        full outer joins need no further shuffle.
-        """
-        return self.ticket_days.join(self.item_days, ANCHOR_DAY, "full").join(
-            self.discount_days, ANCHOR_DAY, "full"
-        )
+        """Tickets, items and discounts of each (anchor, day) side by side."""
+        return self.facts("tickets", "sale_items", "discounts")
 
     @cached_property
     def anchor_stats(self) -> DataFrame:
@@ -206,8 +191,9 @@ class AnchorFrames:
         )
 
     def daily_series_ordered(self) -> DataFrame:
-        td, dd = self.day_revenue
-        return td.join(dd, ANCHOR_DAY, "full").select(*ANCHOR_DAY, "revenue", "discounts").orderBy(*ANCHOR_DAY)
+        days = self.revenue_days.where("has_revenue OR has_discounts")
+        # A side without rows is NULL, not a sum of nothing.
+        return days.select(*ANCHOR_DAY, F.when(F.col("has_revenue"), F.col("revenue")).alias("revenue"), "discounts").orderBy(*ANCHOR_DAY)
 
     def net_revenue_baseline(self) -> DataFrame:
         return self.base("revenue_stats").select(*ANCHOR, *revenue_baseline_columns())
@@ -241,9 +227,8 @@ class AnchorFrames:
         Days without discounts stay, with discounts 0. Days that equal today's
         value are neither below nor above it.
         """
-        td, dd = self.day_revenue
         net = (F.col("revenue") - F.coalesce("discounts", F.lit(0))).cast(MONEY)
-        days = td.where("revenue IS NOT NULL").join(dd, ANCHOR_DAY, "left").withColumn("net", net)
+        days = self.revenue_days.where("has_revenue AND revenue IS NOT NULL").withColumn("net", net)
         today = self.net_revenue().select(*ANCHOR, "net_revenue")
         return today.join(days, ANCHOR, "left").groupBy(*ANCHOR, "net_revenue").agg(
             F.count("day").alias("days"),
@@ -254,7 +239,7 @@ class AnchorFrames:
         )
 
     def food_baselines(self) -> DataFrame:
-        return self.base("item_stats", "food_ratio_stats").select(*ANCHOR, *food_baseline_columns())
+        return self.base("food_stats").select(*ANCHOR, *food_baseline_columns())
 
     def open_tabs(self) -> DataFrame:
         return self.base("open_tab_counts").select(*ANCHOR, open_tabs_column())

@@ -13,19 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 COMPLETE, IN_PLACE = "_SUCCESS", "_IN_PLACE"
 
 
-def _hadoop(spark: SparkSession, path: str):
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds a path, and the path as that file system takes it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _hadoop(spark, path)
-    return fs.exists(hadoop_path)
+    fs, place = hadoop_path(spark, path)
+    return fs.exists(place)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _hadoop(spark, path)
-    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+    fs, place = hadoop_path(spark, path)
+    return fs.exists(place) and fs.getFileStatus(place).isDirectory()
 
 
 def _staged(path: str) -> str:
@@ -48,7 +49,7 @@ def finish_replacement(spark: SparkSession, path: str, partition: str) -> None:
         return
     rows = spark.read.parquet(staged)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
-    fs, marker = _hadoop(spark, f"{staged}/{IN_PLACE}")
+    fs, marker = hadoop_path(spark, f"{staged}/{IN_PLACE}")
     fs.create(marker).close()
 
 

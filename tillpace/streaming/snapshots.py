@@ -1,121 +1,160 @@
-"""Streaming refresh of the flagship snapshot as POS rows arrive.
-
-Each fact stream lands its micro-batch in a landing table under a partition
-named by the batch id, written with overwrite, so a replayed batch replaces
-itself instead of duplicating. The stores present in the batch are then
-recomputed from everything landed so far, for their anchors dated on or
-after the earliest day the batch carries, and those rows replace the older
-ones in the snapshot table. Late rows and
-cancellations change their anchors' rows on the next recompute. The snapshot
-table is bucketed by store so a batch rewrites only the buckets it touches.
+"""Live refresh of the flagship snapshot while POS rows arrive.
+
+One query reads all seven fact tables, so each refresh takes in whatever has arrived in
+any of them. It keeps sums that new rows only add to: each measure by store, day and
+slot between the asked times of day (see ``operators.daily``), the parts of each check,
+and the last change of each tab before every asked instant. A refresh gets the sums
+that changed, stores them, and recomputes only the anchors that they can change. It
+reads stored sums and never the rows behind them, however long the history is. Late
+rows and cancellations are rows like any other.
 """
 
 from __future__ import annotations
 
-import time
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillpace.config import DEFAULT_CONFIG, PacingConfig
-from tillpace.operators.measures import AnchorFrames
+from tillpace.functions.columns import MONEY, status_is
+from tillpace.operators.calendar import distinct_anchors, prepare_anchors
+from tillpace.operators.checks import OP_KEY, closed_rows, uncancelled_sales, usable_payments
+from tillpace.operators.daily import MEASURES, SLOT, anchor_day_facts, cut_index, fact_measures, in_slots, store_cuts
+from tillpace.operators.measures import ANCHOR, AnchorFrames
 from tillpace.sources.pos import PosTables
 from tillpace.sources.schemas import SCHEMAS
-from tillpace.streaming.common import bucket_of, path_exists, run_until_done, upsert
+from tillpace.sources.versions import VersionedTable
 
 FACT_STREAMS = ("tickets", "sale_items", "discounts", "tab_events", "operations", "sale_operations", "payments")
 STATIC_TABLES = ("sale_modes", "holidays", "anchors")
 
-
-def landed(spark: SparkSession, landing: str, name: str) -> DataFrame:
-    """Everything landed so far for one fact table (empty before its first batch)."""
-    path = f"{landing}/{name}"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
-
-
-def _keep_new(rows: DataFrame) -> DataFrame:
-    newest = rows.groupBy("store_id", "as_of").agg(F.max("version").alias("version"))
-    return rows.join(newest, ["store_id", "as_of", "version"]).dropDuplicates(["store_id", "as_of"])
-
-
-# Column giving the first date a fact row can change: anchors of its store dated before it
-# are not affected. Payments carry no date and may affect any anchor of their store.
-FIRST_AFFECTED_DAY = {
-    "tickets": "opened_at",
-    "sale_items": "business_date",
-    "discounts": "business_date",
-    "tab_events": "changed_at",
-    "operations": "business_date",
-    "sale_operations": "closed_at",
-    "payments": None,
-}
+# What a sum is of: a slot of one of the three fact tables, a check, or a tab between two instants.
+SUM_KEY = ["kind", *SLOT, "item", "origin"]
+CHECK, TAB = "check", "tab"
+FACTS = [m for name in MEASURES for m in MEASURES[name]]
+
+
+def store_instants(anchors: DataFrame) -> DataFrame:
+    """Per store, its anchors' instants in order."""
+    return distinct_anchors(anchors).groupBy("store_id").agg(F.array_sort(F.collect_set("as_of")).alias("instants"))
+
+
+def parts_of_sums(rows: dict[str, DataFrame], anchors: DataFrame, holidays: DataFrame, config: PacingConfig) -> DataFrame:
+    """Every row of the fact tables as its part of one sum, with SUM_KEY and the measures that it adds to."""
+    cuts, instants = store_cuts(prepare_anchors(anchors, holidays)), store_instants(anchors)
+    spark = anchors.sparkSession
+    tables = PosTables(**{name: rows.get(name, spark.createDataFrame([], schema)) for name, schema in SCHEMAS.items()})
+    parts = [in_slots(fact_measures(tables, name, config), cuts).withColumn("kind", F.lit(name)) for name in MEASURES]
+    sales = uncancelled_sales(tables.operations, config).withColumn("sales", F.lit(1))
+    closed = closed_rows(tables.sale_operations).withColumn("closings", F.lit(1))
+    paid = usable_payments(tables.payments).select(*OP_KEY, F.coalesce("amount", F.lit(0)).alias("paid"))
+    checks = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (sales, closed, paid))
+    parts.append(checks.withColumnRenamed("operation_id", "item").withColumn("kind", F.lit(CHECK)))
+    # An instant sees the changes up to it, so a tab's last change between two instants is all that matters.
+    number = F.size(F.filter("instants", lambda instant: instant < F.col("changed_at")))
+    is_open = status_is("status", config.open_status).cast("int").alias("is_open")
+    tabs = tables.tab_events.join(instants, "store_id").where(F.col("changed_at") <= F.element_at("instants", -1)).select(
+        "store_id", F.col("tab_id").alias("item"), number.alias("slot"), F.struct("changed_at", "change_id", is_open).alias("change"),
+        F.lit(TAB).alias("kind"),
+    )
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [*parts, tabs])
 
 
-def affected_stores(batch: DataFrame, name: str) -> DataFrame:
-    """Per store in the batch, the first anchor date its rows can change (NULL: every anchor)."""
-    column = FIRST_AFFECTED_DAY[name]
-    day = F.to_date(column) if column else F.lit(None).cast("date")
-    return batch.groupBy("store_id").agg(
-        F.when(F.max(day.isNull()), F.lit(None).cast("date")).otherwise(F.min(day)).alias("from_day")
+def summed(parts: DataFrame) -> DataFrame:
+    """One row for each sum. Copies of a check's rows are alike, so any of them gives its details."""
+    return parts.groupBy(*SUM_KEY).agg(
+        *[F.sum(m).alias(m) for m in FACTS],
+        F.sum("sales").alias("sales"), F.max("business_date").alias("business_date"),
+        F.sum("closings").alias("closings"), F.max("sale_mode_id").alias("sale_mode_id"),
+        F.max("party_size").alias("party_size"), F.max("closed_at").alias("closed_at"),
+        F.sum("paid").alias("paid"), F.max("change").alias("change"),
     )
 
 
-def refresh_stores(spark: SparkSession, landing: str, static: dict[str, DataFrame], affected: DataFrame,
-                   path: str, config: PacingConfig) -> None:
-    """Recompute the affected anchors' snapshot rows from the landed tables and upsert them.
+class SummedFrames(AnchorFrames):
+    """The snapshot's frames over stored sums instead of fact tables."""
+
+    def __init__(self, sums: DataFrame, anchors: DataFrame, all_anchors: DataFrame, static: dict[str, DataFrame], config: PacingConfig):
+        spark = sums.sparkSession
+        empty = {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()}
+        super().__init__(PosTables(**(empty | static | {"anchors": anchors})), config)
+        self.sums, self.all_anchors = sums, all_anchors
+
+    @cached_property
+    def cuts(self) -> DataFrame:
+        """The cuts that the sums were made for: those of all anchors, also of the ones not asked for now."""
+        return store_cuts(prepare_anchors(self.all_anchors, self.t.holidays))
+
+    @cached_property
+    def day_facts(self) -> DataFrame:
+        sums = self.sums.where(F.col("kind").isin(*MEASURES)).select(*SLOT, *FACTS)
+        return anchor_day_facts(cut_index(sums, self.cuts), self.days.where("comparable OR in_month"))
+
+    @cached_property
+    def paid(self) -> DataFrame:
+        copies = F.col("sales") * F.col("closings")
+        modes = F.broadcast(self.t.sale_modes.select("sale_mode_id"))
+        checks = self.sums.where((F.col("kind") == CHECK) & (copies > 0) & F.col("paid").isNotNull()).join(modes, "sale_mode_id").select(
+            "store_id", F.col("business_date").alias("a_date"), "closed_at",
+            (F.col("party_size") * copies).alias("guests"), (F.col("paid") * copies).alias("takings"),
+        )
+        seen = self.anchors.join(checks, ["store_id", "a_date"]).where(F.col("closed_at") <= F.col("as_of"))
+        return seen.groupBy(*ANCHOR).agg(F.sum("guests").alias("paid_covers"), F.sum("takings").cast(MONEY).alias("paid_total"))
 
-    ``affected`` holds (store_id, from_day): anchors of those stores dated on
-    or after from_day (all of them when it is NULL) are recomputed. Rows
-    carry the refresh time as their version; a later refresh always reads at
-    least as much landed data, so the newest version of each anchor wins.
-    """
-    version = time.time_ns() // 1000
-    stores = affected.select("store_id")
+    @cached_property
+    def open_tab_counts(self) -> DataFrame:
+        is_open = F.col("change.is_open")
+        order = Window.partitionBy("store_id", "item").orderBy("slot")
+        steps = self.sums.where(F.col("kind") == TAB).select("store_id", "slot", (is_open - F.lag(is_open, 1, 0).over(order)).alias("step"))
+        by_instant = steps.groupBy("store_id", "slot").agg(F.sum("step").alias("step"))
+        numbered = store_instants(self.all_anchors).select("store_id", F.posexplode("instants").alias("number", "as_of"))
+        seen = self.keys.join(numbered, ANCHOR).join(by_instant, "store_id").where(F.col("slot") <= F.col("number"))
+        return seen.groupBy(*ANCHOR).agg(F.sum("step").alias("tabs_n"))
 
-    def only(df: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(stores), "store_id", "left_semi")
 
-    anchors = static["anchors"].join(F.broadcast(affected), "store_id").where(
-        F.col("from_day").isNull() | (F.to_date("as_of") >= F.col("from_day"))
-    ).select("store_id", "as_of")
-    frames = {n: only(landed(spark, landing, n)) for n in FACT_STREAMS}
-    frames["anchors"] = anchors
-    frames["sale_modes"] = static["sale_modes"]
-    frames["holidays"] = static["holidays"]
-    frames["occupancy_samples"] = spark.createDataFrame([], SCHEMAS["occupancy_samples"])
-    snap = AnchorFrames(PosTables(**frames), config).kpi_snapshot()
-    rows = snap.withColumn("version", F.lit(version).cast("long")).withColumn("bucket", bucket_of("store_id"))
-    upsert(rows, path, "bucket", _keep_new)
+def changed_from(changes: DataFrame) -> DataFrame:
+    """Per store, the first date whose anchors some changed sums can change; a check without its date changes none yet."""
+    day = F.coalesce("day", "business_date", F.to_date("change.changed_at"))
+    return changes.where(day.isNotNull()).groupBy("store_id").agg(F.min(day).alias("from_day"))
 
 
 def stream_snapshots(spark: SparkSession, sources: dict[str, DataFrame], static: dict[str, DataFrame],
-                     landing: str, path: str, checkpoints: str, config: PacingConfig = DEFAULT_CONFIG,
-                     trigger: dict | None = None) -> None:
-    """Run the fact streams one after another, each landing its batches and refreshing its stores.
-
-    ``sources`` maps each fact table name to its streaming DataFrame; static
-    holds sale_modes, holidays and anchors. Every anchor gets a row at the
-    start, also for stores without data; each later batch replaces the rows of
-    the stores it carries, so after all input the table equals the batch
-    snapshot over the complete tables.
+                     path: str, checkpoint: str, config: PacingConfig = DEFAULT_CONFIG, trigger: dict | None = None) -> StreamingQuery:
+    """Start the query that keeps the snapshot table at ``path`` up to date; ``read_snapshots`` reads it at any time.
+
+    ``sources`` maps each fact table to its streaming DataFrame; static holds sale_modes,
+    holidays and anchors. By default the query ends after the rows that are there; with
+    ``trigger={"processingTime": "1 minute"}`` it refreshes every minute until it is
+    stopped. Every anchor has a row from the start, also in stores without data.
+    The sums are made for the instants in ``anchors``: other anchors need a new path and checkpoint.
     """
-    all_stores = static["anchors"].select("store_id").distinct().withColumn("from_day", F.lit(None).cast("date"))
-    refresh_stores(spark, landing, static, all_stores, path, config)
-    for name in FACT_STREAMS:
-        def per_batch(batch: DataFrame, batch_id: int, name: str = name) -> None:
-            landing_batch = batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch")
-            landing_batch.option("partitionOverwriteMode", "dynamic").parquet(f"{landing}/{name}")
-            refresh_stores(spark, landing, static, affected_stores(batch, name), path, config)
-
-        q = (
-            sources[name].writeStream.foreachBatch(per_batch)
-            .option("checkpointLocation", f"{checkpoints}/{name}")
-            .trigger(**(trigger or {"availableNow": True})).start()
-        )
-        run_until_done(q)
+    anchors = distinct_anchors(static["anchors"])
+    snapshots = VersionedTable(spark, f"{path}/snapshots", ANCHOR)
+    sums = VersionedTable(spark, f"{path}/sums", SUM_KEY)
+    asked = VersionedTable(spark, f"{path}/anchors", ANCHOR)
+    known = asked.read()
+    if known is None:
+        nothing = summed(parts_of_sums({}, anchors, static["holidays"], config))
+        snapshots.change(SummedFrames(nothing, anchors, anchors, static, config).kpi_snapshot(), -1)
+        asked.change(anchors, 0)
+    elif known.exceptAll(anchors).union(anchors.exceptAll(known)).count():
+        raise ValueError(f"the table at {path} was made for other anchors")
+
+    def refresh(batch: DataFrame, number: int) -> None:
+        changes = sums.change(batch, number)
+        affected = changed_from(changes)
+        again = anchors.join(affected, "store_id").where(F.to_date("as_of") >= F.col("from_day")).select(*ANCHOR)
+        kept = sums.read().join(affected, "store_id", "left_semi")
+        snapshots.change(SummedFrames(kept, again, anchors, static, config).kpi_snapshot(), number)
+
+    new = summed(parts_of_sums(sources, anchors, static["holidays"], config))
+    return (
+        new.writeStream.outputMode("update").foreachBatch(refresh)
+        .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+    )
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("version", "bucket")
+    return VersionedTable(spark, f"{path}/snapshots", ANCHOR).read()
