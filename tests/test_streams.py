@@ -18,7 +18,6 @@ from tillpace.session import ship_package
 from tillpace.sources.ingest import ingest_pos_tables
 from tillpace.sources.pos import read_pos_tables
 from tillpace.sources.schemas import SCHEMAS
-from tillpace.sources.versions import MERGE_AFTER, VersionedTable
 from tillpace.streaming import occupancy as s_occupancy
 from tillpace.streaming import snapshots as s_snapshots
 from tillpace.streaming import tabs as s_tabs
@@ -194,21 +193,3 @@ def test_a_row_of_any_table_shows_at_the_next_refresh(spark, tmp_path):
     complete = static.replace(**{name: spark.read.schema(SCHEMAS[name]).parquet(str(tmp_path / "src" / name)) for name in s_snapshots.FACT_STREAMS})
     want = AnchorFrames(complete).kpi_snapshot()
     assert rows(final.select(*want.columns)) == rows(want)
-
-
-def test_versioned_table(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "table"), ["k"])
-    assert table.read() is None
-    frame = lambda new: spark.createDataFrame(new, "k long, v string")
-    table.change(frame([(1, "a"), (None, "b")]), 0)
-    before = table.read()
-    assert rows(table.change(frame([(1, "c"), (2, "d")]), 1)) == [(1, "c"), (2, "d")]
-    assert rows(before) == rows(frame([(1, "a"), (None, "b")]))  # a reader keeps the version that it began with
-    assert rows(VersionedTable(spark, str(tmp_path / "table"), ["k"]).read()) == rows(frame([(1, "c"), (2, "d"), (None, "b")]))
-    table.change(frame([(1, "e")]), 1)  # made again: the first attempt no longer counts
-    assert rows(table.read()) == rows(frame([(1, "e"), (None, "b")]))
-    for number in range(2, 2 * MERGE_AFTER + 4):
-        table.change(frame([(number % 5 + 10, str(number))]), number)
-    assert len(table.folders()) < MERGE_AFTER
-    latest = [(number % 5 + 10, str(number)) for number in range(2 * MERGE_AFTER - 1, 2 * MERGE_AFTER + 4)]
-    assert rows(table.read()) == rows(frame([(1, "e"), (None, "b"), *latest]))

@@ -1,80 +1,41 @@
-"""Streaming occupancy: last reading of each minute window, and the per-day closing latch."""
+"""Streaming occupancy: last reading of each minute window, and the per-day closing latch.
+
+Neither query keeps state between batches: what is known lies in its table, where late
+rows of any age still find their place.
+"""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillpace.config import DEFAULT_CONFIG, PacingConfig
-from tillpace.streaming.common import upsert
+from tillpace.sources.sinks import pass_samples, read_passed_samples
+from tillpace.sources.versions import VersionedTable
 
 WINDOW_KEY = ["store_id", "window_start"]
 
 
-def _latest_per_window(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("store_id", "window_start", "day").agg(
-        F.max_by("open_tabs", "sampled_at").alias("open_tabs"), F.max("sampled_at").alias("sampled_at")
-    )
+def window_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, WINDOW_KEY, order=("sampled_at",))
 
 
 def stream_occupancy(samples: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep, per store and one-minute window, the reading with the greatest sampled_at.
+    """Keep, per store and one-minute window, the reading with the greatest sampled_at."""
+    table = window_table(samples.sparkSession, path)
 
-    Late rows of any age still update their window: the window table is the
-    state, merged per batch, so no watermark has to drop them.
-    """
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        windows = batch.select(
-            "store_id", "sampled_at", "open_tabs",
-            F.window("sampled_at", "1 minute").start.alias("window_start"),
-        ).withColumn("day", F.to_date("window_start"))
-        upsert(_latest_per_window(windows), path, "day", _latest_per_window)
-
-    writer = samples.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    def put(batch: DataFrame, number: int) -> None:
+        windows = batch.withColumn("window_start", F.window("sampled_at", "1 minute").start)
+        latest = windows.groupBy(*WINDOW_KEY).agg(F.max(F.struct("sampled_at", "open_tabs")).alias("reading"))
+        table.change(latest.select(*WINDOW_KEY, "reading.*"), number)
+
+    writer = samples.writeStream.foreachBatch(put).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_occupancy_windows(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("store_id", "window_start", "open_tabs")
-
-
-def _latch(config: PacingConfig):
-    def step(key, frames, state: GroupState):
-        close = state.get[0] if state.exists else None
-        kept = []
-        for pdf in frames:
-            closing = pdf[(pdf["sampled_at"].dt.hour >= config.close_hour) & (pdf["open_tabs"] == 0)]
-            if len(closing):
-                first = closing["sampled_at"].min()
-                close = first if close is None or first < close else close
-            kept.append(pdf)
-        rows = pd.concat(kept) if kept else pd.DataFrame(columns=["store_id", "sampled_at", "open_tabs"])
-        if close is not None:
-            rows = rows[rows["sampled_at"] <= close]
-            state.update((close,))
-        out = rows[["store_id", "sampled_at", "open_tabs"]].copy()
-        if close is not None:
-            marker = pd.DataFrame({"store_id": [key[0]], "sampled_at": [pd.Timestamp(close)], "open_tabs": [0]})
-            out = pd.concat([out, marker], ignore_index=True)
-        out["day"] = key[1]
-        out["close"] = pd.Series([pd.Timestamp(close) if close is not None else pd.NaT] * len(out),
-                                 index=out.index, dtype="datetime64[ns]")
-        yield out
-
-    return step
-
-
-def _until_close(rows: DataFrame) -> DataFrame:
-    closes = rows.groupBy("store_id", "day").agg(F.min("close").alias("day_close"))
-    kept = rows.join(closes, ["store_id", "day"]).where(
-        F.col("day_close").isNull() | (F.col("sampled_at") <= F.col("day_close"))
-    )
-    return kept.select("store_id", "day", "sampled_at", "open_tabs", F.col("day_close").alias("close")).dropDuplicates(
-        ["store_id", "sampled_at"]
-    )
+    return window_table(spark, path).read().select(*WINDOW_KEY, "open_tabs")
 
 
 def stream_until_close(
@@ -82,30 +43,12 @@ def stream_until_close(
 ) -> StreamingQuery:
     """Pass occupancy samples until each store-day's first empty reading from the closing hour on.
 
-    Keyed state per (store, day) holds the earliest close seen, so readings
-    after it are dropped as they arrive. Rows of a day may come out of order:
-    the sink merges each day's stored rows with the new ones under the
-    earliest close, which retracts readings passed before an earlier close
-    arrived.
+    Samples behind a known close are dropped as they arrive. A close that arrives late
+    also takes back the samples behind it that were passed before.
     """
-    keyed = samples.select("store_id", "sampled_at", "open_tabs").withColumn("day", F.to_date("sampled_at"))
-    latched = keyed.groupBy("store_id", "day").applyInPandasWithState(
-        _latch(config),
-        outputStructType="store_id long, sampled_at timestamp_ntz, open_tabs long, day date, close timestamp_ntz",
-        stateStructType="close timestamp_ntz",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, path, "day", _until_close)
-
-    writer = latched.writeStream.foreachBatch(per_batch).outputMode("update").option("checkpointLocation", checkpoint)
+    writer = samples.writeStream.foreachBatch(lambda batch, number: pass_samples(batch, path, number, config)).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_until_close(spark: SparkSession, path: str) -> DataFrame:
-    """Samples passed by the latch; a day's close marker is itself its first empty reading."""
-    return spark.read.parquet(path).select("store_id", "sampled_at", "open_tabs").dropDuplicates(
-        ["store_id", "sampled_at"]
-    )
+    return read_passed_samples(spark, path)

@@ -2,72 +2,42 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillpace.config import DEFAULT_CONFIG, PacingConfig
 from tillpace.functions.columns import status_is
-from tillpace.streaming.common import bucket_of, upsert
+from tillpace.sources.versions import VersionedTable
 
-TAB_STATE = "store_id long, tab_id long, changed_at timestamp_ntz, change_id long, is_open boolean, bucket int"
+TAB = ["store_id", "tab_id"]
 
 
-def _latest_change(key, frames, state: GroupState):
-    """Keep each tab's latest change (greatest changed_at, then change_id); emit it when it moves."""
-    best = state.get if state.exists else None
-    moved = False
-    for pdf in frames:
-        top = pdf.sort_values(["changed_at", "change_id"]).iloc[-1]
-        candidate = (pd.Timestamp(top["changed_at"]), int(top["change_id"]), bool(top["is_open"]))
-        if best is None or (candidate[0], candidate[1]) > (pd.Timestamp(best[0]), int(best[1])):
-            best = candidate
-            moved = True
-    if moved:
-        state.update((best[0].to_pydatetime(), best[1], best[2]))
-        yield pd.DataFrame({
-            "store_id": [key[0]], "tab_id": [key[1]], "changed_at": [best[0]],
-            "change_id": [best[1]], "is_open": [best[2]],
-        })
-
-
-def _newest_per_tab(rows: DataFrame) -> DataFrame:
-    best = F.max_by(F.struct("changed_at", "change_id", "is_open"), F.struct("changed_at", "change_id"))
-    return rows.groupBy("store_id", "tab_id", "bucket").agg(best.alias("s")).select(
-        "store_id", "tab_id", "s.changed_at", "s.change_id", "s.is_open", "bucket"
-    )
+def tab_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The latest change of every tab, by time and then by change_id."""
+    return VersionedTable(spark, path, TAB, order=("changed_at", "change_id"))
 
 
 def stream_open_tabs(
     tab_events: DataFrame, path: str, checkpoint: str, config: PacingConfig = DEFAULT_CONFIG,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keyed state per (store, tab) keeps the tab's latest change; late and repeated changes are absorbed.
+    """Keep each tab's latest change in the table at ``path``.
 
-    Each batch upserts the tabs whose latest change moved into a tab table,
-    bucketed by store so a batch rewrites only the buckets it touches.
+    The table itself settles which change is the latest, so the query keeps no state,
+    and late and repeated changes of any age find their place.
     """
-    changes = tab_events.select(
-        "store_id", "tab_id", "changed_at", "change_id", status_is("status", config.open_status).alias("is_open")
-    )
-    latest = changes.groupBy("store_id", "tab_id").applyInPandasWithState(
-        _latest_change,
-        outputStructType="store_id long, tab_id long, changed_at timestamp_ntz, change_id long, is_open boolean",
-        stateStructType="changed_at timestamp_ntz, change_id long, is_open boolean",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    changes = tab_events.select(*TAB, "changed_at", "change_id", status_is("status", config.open_status).alias("is_open"))
+    table = tab_table(tab_events.sparkSession, path)
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.withColumn("bucket", bucket_of("store_id")), path, "bucket", _newest_per_tab)
+    def put(batch: DataFrame, number: int) -> None:
+        latest = batch.groupBy(*TAB).agg(F.max(F.struct("changed_at", "change_id", "is_open")).alias("change"))
+        table.change(latest.select(*TAB, "change.*"), number)
 
-    writer = latest.writeStream.foreachBatch(per_batch).outputMode("update").option("checkpointLocation", checkpoint)
+    writer = changes.writeStream.foreachBatch(put).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_open_tab_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Open tabs per store from the tab table: tabs whose latest change is open."""
-    tabs = spark.read.parquet(path)
-    return tabs.groupBy("store_id").agg(F.count(F.when(F.col("is_open"), 1)).cast("long").alias("open_tabs"))
+    """Open tabs per store: tabs whose latest change is open."""
+    return tab_table(spark, path).read().groupBy("store_id").agg(F.count_if("is_open").alias("open_tabs"))

@@ -7,24 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillpace.functions.columns import MONEY, valid_discount, valid_item
-from tillpace.streaming.common import upsert
+from tillpace.sources.versions import VersionedTable
 
 DAY_KEY = ["store_id", "business_date"]
 
 
-def _replace_by_key(rows: DataFrame) -> DataFrame:
-    """Each key's newest totals: streaming state emits absolute values, the latest version wins."""
-    return rows.groupBy(*DAY_KEY).agg(
-        F.max_by(F.struct("gross_sales", "discounts"), "version").alias("v"), F.max("version").alias("version")
-    ).select(*DAY_KEY, "v.gross_sales", "v.discounts", "version")
-
-
 def stream_daily_totals(items: DataFrame, discounts: DataFrame, path: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Checkpointed streaming aggregation of valid items and discounts per store and business day.
 
     The totals live in Spark's state store; each batch emits the updated days
-    and upserts them into the totals table, replacing older versions.
+    and puts them into the totals table in place of their older totals.
     """
     amount = F.col("amount").cast(MONEY)
     none = F.lit(None).cast(MONEY)
@@ -35,13 +28,11 @@ def stream_daily_totals(items: DataFrame, discounts: DataFrame, path: str, check
         F.coalesce(F.sum("disc"), F.lit(0)).cast(MONEY).alias("discounts"),
     )
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.withColumn("version", F.lit(batch_id)), path, "business_date", _replace_by_key)
-
-    writer = totals.writeStream.foreachBatch(per_batch).outputMode("update").option("checkpointLocation", checkpoint)
+    table = VersionedTable(items.sparkSession, path, DAY_KEY)
+    writer = totals.writeStream.foreachBatch(lambda batch, number: table.change(batch, number)).outputMode("update").option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_daily_totals(spark: SparkSession, path: str) -> DataFrame:
-    t = spark.read.parquet(path)
+    t = VersionedTable(spark, path, DAY_KEY).read()
     return t.select(*DAY_KEY, "gross_sales", "discounts", (F.col("gross_sales") - F.col("discounts")).cast(MONEY).alias("net"))

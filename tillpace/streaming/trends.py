@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,33 +13,27 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillpace.functions.columns import MONEY
 from tillpace.operators.trends import TREND_METRICS
-from tillpace.streaming.common import upsert
+from tillpace.sources.versions import VersionedTable
 
 TREND_KEY = ["store_id", "as_of", "metric"]
 
 
 def _chain(key, frames, state: GroupState):
     """Compare each row's metrics with the previous row's, in as_of order; the first row compares with 0."""
-    prev = [Decimal(str(v)) for v in state.get[1:]] if state.exists else [Decimal(0)] * len(TREND_METRICS)
-    last_as_of = pd.Timestamp(state.get[0]) if state.exists else None
+    last = state.get if state.exists else (pd.Timestamp.min, *[Decimal(0)] * len(TREND_METRICS))
     rows = pd.concat(list(frames)).sort_values("as_of")
-    if last_as_of is not None:
-        rows = rows[rows["as_of"] > last_as_of]
-    out = []
-    for _, r in rows.iterrows():
-        for i, m in enumerate(TREND_METRICS):
-            value = Decimal(str(r[m]))
-            direction = "up" if value > prev[i] else ("flat" if value == prev[i] else "down")
-            out.append((key[0], r["as_of"], m, value, prev[i], direction))
-            prev[i] = value
-        last_as_of = pd.Timestamp(r["as_of"])
-    if len(rows):
-        state.update((last_as_of.to_pydatetime(), *prev))
-    yield pd.DataFrame(out, columns=["store_id", "as_of", "metric", "value", "previous", "direction"])
-
-
-def _latest(rows: DataFrame) -> DataFrame:
-    return rows.dropDuplicates(TREND_KEY)
+    rows = rows[rows["as_of"] > pd.Timestamp(last[0])]
+    if not len(rows):
+        return
+    before = rows[list(TREND_METRICS)].shift()
+    before.iloc[0] = list(last[1:])
+    state.update((rows["as_of"].iloc[-1].to_pydatetime(), *rows[list(TREND_METRICS)].iloc[-1]))
+    for metric in TREND_METRICS:
+        value, previous = rows[metric], before[metric]
+        yield pd.DataFrame({
+            "store_id": key[0], "as_of": rows["as_of"], "metric": metric, "value": value, "previous": previous,
+            "direction": np.select([value > previous, value == previous], ["up", "flat"], "down"),
+        })
 
 
 def stream_trends(snapshots: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -59,12 +54,10 @@ def stream_trends(snapshots: DataFrame, path: str, checkpoint: str, trigger: dic
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.withColumn("day", F.to_date("as_of")), path, "day", _latest)
-
-    writer = marks.writeStream.foreachBatch(per_batch).outputMode("append").option("checkpointLocation", checkpoint)
+    table = VersionedTable(snapshots.sparkSession, path, TREND_KEY)
+    writer = marks.writeStream.foreachBatch(lambda batch, number: table.change(batch, number)).outputMode("append").option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_trends(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("store_id", "as_of", "metric", "value", "previous", "direction")
+    return VersionedTable(spark, path, TREND_KEY).read().select("store_id", "as_of", "metric", "value", "previous", "direction")
