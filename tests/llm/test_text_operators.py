@@ -214,9 +214,9 @@ def test_short_benchmark_items_changed_near_both_ends_are_found():
         # Made-up words, each used once.
         item = [f"w{k}x{rng.randrange(10**6)}" for k in range(n)]
         text = ["other" if k in changed else w for k, w in enumerate(item)]
-        index = decontamination.RunIndex([7], [" ".join(item)])
+        index = decontamination.SeedIndex([7], [" ".join(item)])
         (found,) = index.search(*_bytes(["before it " + " ".join(text) + " after"]))
-        assert [(i, equal) for i, _, _, equal in found] == [(7, n - len(changed))]
+        assert [(i, equal) for i, _, _, equal, _ in found] == [(7, n - len(changed))]
 
 
 def test_every_near_copy_of_a_benchmark_item_is_found():
@@ -225,14 +225,52 @@ def test_every_near_copy_of_a_benchmark_item_is_found():
     for n in [*range(1, 61)] * 5:
         # Made-up words, each used once.
         item = [f"w{len(items)}x{k}" for k in range(n)]
-        changed = rng.sample(range(n), n // 5 if n >= 12 else 0)
+        changed = rng.sample(range(n), n // 5 if n >= 8 else 0)
         texts.append(" ".join(["before", *("other" if k in changed else w for k, w in enumerate(item)), "after"]))
         expected.append(len(items))
         items.append(" ".join(item))
-    index = decontamination.RunIndex([*range(len(items))], items)
+    index = decontamination.SeedIndex([*range(len(items))], items)
     assert [[hit[0] for hit in hits] for hits in index.search(*_bytes(texts))] == [[k] for k in expected]
-    # One changed word hides an item under 12 words.
-    assert index.search(*_bytes([items[10].replace("w10x5", "other"), "", items[10]])) == [[], [], [(10, 0, 11, 11)]]
+
+
+def test_no_allowed_change_hides_an_item():
+    """Every way to change a fifth of the words of short items, and the widest spread ones of longer items."""
+    for n in [*range(8, 17), 20, 24, 25, 30]:
+        item = [f"w{k}" for k in range(n)]
+        index = decontamination.SeedIndex([1], [" ".join(item)])
+        choices = itertools.combinations(range(n), n // 5)
+        if n > 16:
+            choices = {tuple(range(start, n, step))[: n // 5] for step in range(1, 9) for start in range(step)}
+        texts = [" ".join("other" if k in changed else w for k, w in enumerate(item)) for changed in choices]
+        assert all([hit[0] for hit in hits] == [1] for hits in index.search(*_bytes(texts)))
+
+
+def test_overlaps_equal_a_plain_search():
+    """Few different words, so that many alignments nearly match; the plain version tries them all."""
+    rng = random.Random(14)
+    draw = lambda n: [rng.choice("abcdef") for _ in range(n)]
+    items = [draw(n) for n in (1, 4, 7, 8, 9, 11, 12, 18, 26)]
+    texts = [draw(rng.randint(0, 40)) for _ in range(300)]
+    index = decontamination.SeedIndex([*range(len(items))], [" ".join(i) for i in items])
+    for text, hits in zip(texts, index.search(*_bytes([" ".join(t) for t in texts]))):
+        expected = set()
+        for number, item in enumerate(items):
+            needed = len(item) if len(item) < 8 else min(20, 0.8 * len(item))
+            for shift in range(-len(item), len(text)):
+                same = [0 <= k + shift < len(text) and text[k + shift] == w for k, w in enumerate(item)]
+                spans = [(a, b) for a in range(len(item)) for b in range(a + 1, len(item) + 1)]
+                if any(sum(same[a:b]) >= max(needed, 0.8 * (b - a)) - 1e-6 for a, b in spans):
+                    expected.add(number)
+        assert {hit[0] for hit in hits} == expected
+        assert all(hit[4] == (len(items[hit[0]]) >= 8) for hit in hits)
+
+
+def test_phrases_are_reported_but_delete_nothing(spark):
+    texts = spark.createDataFrame([(1, "well yes it is"), (2, "what is the tallest mountain on earth today")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "Yes."), (2, "What is the tallest mountain on earth now?")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.is_evidence) for r in decontamination.contaminated(texts, benchmark).collect()}
+    assert found == {(1, 1, False), (2, 2, True)}
+    assert [r.doc_id for r in decontamination.drop_contaminated(texts, benchmark).collect()] == [1]
 
 
 def test_license_notices(spark, docs):

@@ -1,9 +1,10 @@
-"""Benchmark decontamination by runs of equal words.
+"""Benchmark decontamination by spaced seeds.
 
-However the changed words of a copied passage are spread, some run of three or four
-words stays whole. Hashes of all such runs of the documents are looked up among those
+A seed is the hash of the words that a fixed mask reads; the words between them are
+ignored and may differ. Seeds of all places of the documents are looked up among those
 of the benchmark. Around each hit the two texts are compared word by word along the
-same alignment.
+same alignment. The masks are chosen so that a copy with up to a fifth of its words
+changed always keeps one seed whole, wherever the changes are.
 """
 
 from __future__ import annotations
@@ -19,17 +20,24 @@ from pyspark.sql import functions as F
 from tillpace.llm.storage import stored
 from tillpace.llm.text import LOWER, PUNCTUATION, blocks, mix, span_hashes, utf8, within, word_spans
 
-# Items with fewer words are only matched whole.
-SHORT = 12
-# The longest run that is looked up.
-LONGEST_RUN = 4
+# A copy shares this many words with an item, or this share of a shorter item's words.
+MIN_WORDS = 20
+MIN_SHARE = 0.8
+# Shorter items are phrases that anyone may write. They are only found whole, and are no evidence of a leak.
+EVIDENCE_WORDS = 8
+# Masks for items of at least so many words: 1 reads a word, 0 ignores it.
+MASKS = {
+    8: ("101101", "1100011"),
+    12: ("111101", "11001101"),
+    25: ("1011111", "1001100111"),
+}
 # Pairs of runs, or words of alignments, handled at once.
 PAIRS = 1 << 20
 # Allowance for rounding when shares of words are compared.
 ROUNDING = 1e-6
 # Bytes of benchmark text whose index is sent to tasks at a time.
 INDEX_BYTES = 16 << 20
-OVERLAP_TYPE = "array<struct<item_id:long,start_word:long,n_words:long,n_equal:long>>"
+OVERLAP_TYPE = "array<struct<item_id:long,start_word:long,n_words:long,n_equal:long,is_evidence:boolean>>"
 
 
 def _words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -37,11 +45,12 @@ def _words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(data, starts, ends), first
 
 
-def _runs(words: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the words, in their order, of each run that begins at these places."""
+def _seeds(words: np.ndarray, places: np.ndarray, mask: str) -> np.ndarray:
+    """A hash of the words that the mask reads, in their order, when it is laid at each of these places."""
     total = np.zeros(len(places), np.uint64)
-    for k in range(length):
-        total = mix(total + words[places + k])
+    for k, read in enumerate(mask):
+        if read == "1":
+            total = mix(total + words[places + k])
     return total
 
 
@@ -58,43 +67,42 @@ def _ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class RunIndex:
-    """Hashes of runs of words of benchmark texts, sorted, each with the word where its run begins."""
+class SeedIndex:
+    """Seeds of benchmark texts by mask, sorted, each with the word where its mask was laid."""
 
     item_ids: list[int | None]
     texts: list[str | None]
-    min_words: int = 20
-    min_share: float = 0.8
-    runs: list[tuple[int, np.ndarray, np.ndarray]] = field(default_factory=list)
+    seeds: list[tuple[str, np.ndarray, np.ndarray]] = field(default_factory=list)
 
     def __post_init__(self) -> None:
         data, at = utf8(pa.array(self.texts, pa.string()))
         self.words, self.first = _words(LOWER[data], at)
-        sizes = np.diff(self.first)
-        self.needed = np.where(sizes < SHORT, sizes, np.minimum(self.min_words, sizes * self.min_share)) - ROUNDING
-        # So many equal words, parted by as many changed ones as their share allows, hold a run of this length.
-        changed = self.needed * (1 - self.min_share) / self.min_share
-        whole = np.ceil(self.needed / (changed + 1) - ROUNDING)
-        length = np.clip(np.where(sizes < SHORT, sizes, whole), 1, LONGEST_RUN).astype(int)
+        self.sizes = np.diff(self.first)
+        self.needed = np.where(self.sizes < EVIDENCE_WORDS, self.sizes, np.minimum(MIN_WORDS, self.sizes * MIN_SHARE)) - ROUNDING
         self.present = np.zeros(1 << 24, bool)
-        for n in np.unique(length[sizes > 0]).tolist():
-            places = within(self.first, n)
-            item = np.searchsorted(self.first, places, "right") - 1
-            # The first run is enough for an item that is only matched whole.
-            places = places[(length[item] == n) & ((sizes[item] >= SHORT) | (places == self.first[item]))]
-            runs = _runs(self.words, places, n)
-            order = np.argsort(runs, kind="stable")
-            self.runs.append((n, runs[order], places[order]))
-            self.present[runs >> np.uint64(40)] = True
+        for least, most in zip(MASKS, [*list(MASKS)[1:], np.inf]):
+            for mask in MASKS[least]:
+                self._add(mask, (self.sizes >= least) & (self.sizes < most))
+        for size in range(1, EVIDENCE_WORDS):
+            self._add("1" * size, self.sizes == size)
+
+    def _add(self, mask: str, chosen: np.ndarray) -> None:
+        places = within(self.first, len(mask))
+        places = places[chosen[np.searchsorted(self.first, places, "right") - 1]]
+        if len(places):
+            seeds = _seeds(self.words, places, mask)
+            order = np.argsort(seeds, kind="stable")
+            self.seeds.append((mask, seeds[order], places[order]))
+            self.present[seeds >> np.uint64(40)] = True
 
     def alignments(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Distinct (text, item, shift) with a run in common and enough equal words in all."""
+        """Distinct (text, item, shift) with a seed in common and enough equal words in all."""
         found = [np.zeros((0, 3), np.int64)]
-        for length, runs, at in self.runs:
-            places = within(first, length)
-            mine = _runs(words, places, length)
+        for mask, seeds, at in self.seeds:
+            places = within(first, len(mask))
+            mine = _seeds(words, places, mask)
             maybe = np.flatnonzero(self.present[mine >> np.uint64(40)])
-            low, high = np.searchsorted(runs, mine[maybe], "left"), np.searchsorted(runs, mine[maybe], "right")
+            low, high = np.searchsorted(seeds, mine[maybe], "left"), np.searchsorted(seeds, mine[maybe], "right")
             for some in _slices(high - low):
                 n = (high - low)[some]
                 here, there = np.repeat(places[maybe[some]], n), at[_ranges(low[some], n)]
@@ -122,7 +130,7 @@ class RunIndex:
         same = self.words[low:high] == words[low + shift : high + shift]
         equal = np.concatenate([[0], np.cumsum(same)])
         # A stretch has enough equal words for its length if this is no lower at its end than at its begin.
-        level = equal - self.min_share * np.arange(len(equal))
+        level = equal - MIN_SHARE * np.arange(len(equal))
         lowest = np.minimum.accumulate(level)
         begins = np.searchsorted(-lowest, -(level + ROUNDING), "left")  # the longest such stretch before each end
         found = equal - equal[begins]
@@ -133,17 +141,17 @@ class RunIndex:
         begin, end = int(inner[0]), int(inner[-1]) + 1
         return int(low + shift - first[text]) + begin, end - begin, len(inner)
 
-    def search(self, data: np.ndarray, at: np.ndarray) -> list[list[tuple[int, int, int, int]]]:
+    def search(self, data: np.ndarray, at: np.ndarray) -> list[list[tuple[int, int, int, int, bool]]]:
         words, first = _words(data, at)
         best: list[dict] = [{} for _ in range(len(at) - 1)]
         for text, item, shift in self.alignments(words, first).tolist():
             hit = self.overlap(words, first, text, item, shift)
             if hit and hit[2] > best[text].get(item, (0, 0, 0))[2]:
                 best[text][item] = hit
-        return [[(self.item_ids[item], *hit) for item, hit in sorted(x.items())] for x in best]
+        return [[(self.item_ids[item], *hit, bool(self.sizes[item] >= EVIDENCE_WORDS)) for item, hit in sorted(x.items())] for x in best]
 
 
-def run_indexes(benchmark: DataFrame, min_words: int = 20, min_share: float = 0.8):
+def seed_indexes(benchmark: DataFrame):
     """Indexes that together hold the whole benchmark, each of about INDEX_BYTES of text.
 
     benchmark: item_id, text. They are made one after another, as each is asked for.
@@ -153,16 +161,16 @@ def run_indexes(benchmark: DataFrame, min_words: int = 20, min_share: float = 0.
     n = -(-size // INDEX_BYTES) or 1
     for part in range(n):
         some = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == part).orderBy("item_id", "text").collect()
-        yield RunIndex([r.item_id for r in some], [r.text for r in some], min_words, min_share)
+        yield SeedIndex([r.item_id for r in some], [r.text for r in some])
 
 
-def benchmark_overlaps(index: RunIndex, text: Column | str) -> Column:
+def benchmark_overlaps(index: SeedIndex, text: Column | str) -> Column:
     """The benchmark items that a text repeats: item, first word, words spanned, equal words.
 
     ASCII case and punctuation don't count. An item is reported if at least
-    ``min_words`` words match, or ``min_share`` of a shorter item, and at least
-    ``min_share`` of the stretch. Of an item under 12 words all words must match.
-    Null and empty texts give an empty list.
+    ``MIN_WORDS`` words match, or ``MIN_SHARE`` of a shorter item, and at least
+    ``MIN_SHARE`` of the stretch. An item under ``EVIDENCE_WORDS`` words must match
+    whole, and then is_evidence is false. Null and empty texts give an empty list.
     """
 
     @F.arrow_udf(OVERLAP_TYPE)
@@ -170,26 +178,26 @@ def benchmark_overlaps(index: RunIndex, text: Column | str) -> Column:
         data, at = utf8(column)
         data = LOWER[data]
         found = [hits for i, j in blocks(at) for hits in index.search(data[at[i] : at[j]], at[i : j + 1] - at[i])]
-        names = ("item_id", "start_word", "n_words", "n_equal")
-        kind = pa.list_(pa.struct([(name, pa.int64()) for name in names]))
+        names = ("item_id", "start_word", "n_words", "n_equal", "is_evidence")
+        kind = pa.list_(pa.struct([(name, pa.bool_() if name == "is_evidence" else pa.int64()) for name in names]))
         return pa.array([[dict(zip(names, hit)) for hit in hits] for hits in found], kind)
 
     return search(text)
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """All overlaps of documents with benchmark items: doc_id, item_id, start_word, n_words, n_equal."""
-    parts = [docs.select("doc_id", F.inline(benchmark_overlaps(index, "text"))) for index in run_indexes(benchmark, **settings)]
+def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """All overlaps of documents with benchmark items: doc_id, item_id, start_word, n_words, n_equal, is_evidence."""
+    parts = [docs.select("doc_id", F.inline(benchmark_overlaps(index, "text"))) for index in seed_indexes(benchmark)]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """The documents that repeat no benchmark item, with their columns."""
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that repeat no benchmark item long enough to be evidence, with their columns."""
     kept = None
-    for index in run_indexes(benchmark, **settings):
+    for index in seed_indexes(benchmark):
         # One index at a time is in a task's memory: what one lets pass is stored before the next.
-        kept = (docs if kept is None else stored(kept, "decontaminated")).where(F.size(benchmark_overlaps(index, "text")) == 0)
+        kept = (docs if kept is None else stored(kept, "decontaminated")).where(~F.exists(benchmark_overlaps(index, "text"), lambda hit: hit.is_evidence))
     return kept
