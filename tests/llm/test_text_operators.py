@@ -384,6 +384,26 @@ def test_phrase_fingerprints(docs, empty):
     assert empty.select(phrases.fingerprint("text")).count() == 0
 
 
+def test_groups_of_equal_texts_share_a_shard(spark):
+    rng = random.Random(21)
+    texts = [prose(rng, 12) for _ in range(400)]
+    rows = [(20 * i + k, text) for i, text in enumerate(texts) for k in range(20)]
+    found = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    shards, sizes = defaultdict(set), Counter()
+    for r in found:
+        shards[r.doc_id // 20].add(r.shard)
+        sizes[r.shard] += r["size"]
+    assert len(shards) == 400 and all(len(s) == 1 for s in shards.values())
+    assert len(sizes) == 8 and max(sizes.values()) < 1.12 * min(sizes.values())
+
+
+def test_line_breaks_and_formulas_inside_a_paragraph():
+    body = "This first paragraph is long enough to be told from a menu.<br/>Its second line follows, with <math><mi>x</mi></math> inside."
+    assert main_text.extract(f"<article><p>{body}</p></article>") == (
+        "This first paragraph is long enough to be told from a menu. Its second line follows, with inside."
+    )
+
+
 def test_main_text(spark):
     article = "The first paragraph of this article is long enough to be told from a menu."
     page = f"""<html><head><title>T</title><style>p{{}}</style></head><body><header>Site name</header><nav><a href=x>Home</a></nav>

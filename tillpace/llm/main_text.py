@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 # Elements whose text is never shown as running text.
 SILENT = {"script", "style", "noscript", "template", "title", "textarea", "select", "button", "iframe", "svg", "object", "math"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "em", "font", "i", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "br", "wbr", "img", "del", "ins"}
+INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "em", "font", "i", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "br", "wbr", "img", "del", "ins", "math", "svg", "script", "style", "template"}
 BOILERPLATE = {"nav", "footer", "aside", "menu", "dialog"}
 ARTICLE = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -53,8 +53,10 @@ class Blocks(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in INLINE:
+        if tag not in INLINE and not self.silent:
             self.fresh = True
+        if tag == "br" and not self.fresh:
+            self.blocks[-1][0].append(" ")
         if tag in VOID:
             return
         if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and self.open and self.open[-1][0] == tag:
@@ -83,7 +85,7 @@ class Blocks(HTMLParser):
         self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE:
+        if tag not in INLINE and not self.silent:
             self.fresh = True
         if not any(x[0] == tag for x in self.open):
             return

@@ -3,7 +3,8 @@
 Records are ordered by a hash of their text. A sample in which a record's chance
 grows with its size gives the boundaries of many small ranges; ranges that turn out
 overfull are sampled again and subdivided. Neighbouring ranges then fill the shards
-one after another, so equal texts share a shard unless a boundary cuts their group.
+one after another. A boundary that would cut a group of equal texts moves to its
+nearer end, unless the group is too large for shards of nearly equal size.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from tillpace.llm.storage import stored
 
 # The lowest bits of a record's place part the members of a group of equal texts.
 GROUP_BITS = 24
+# Groups of equal texts up to this share of a shard are never cut.
+WHOLE_GROUP = 0.05
 
 
 def range_of(place: Column | str, splitters: np.ndarray) -> Column:
@@ -62,12 +65,30 @@ def splitters(rows: DataFrame, n_ranges: int, oversample: int = 8) -> tuple[np.n
         found = more
 
 
+def around_groups(rows: DataFrame, edges: np.ndarray, most: float) -> np.ndarray:
+    """Boundaries moved out of groups of equal texts whose sizes sum to at most ``most``."""
+    if not len(edges):
+        return edges
+    group = 1 << GROUP_BITS
+    starts = [int(e) // group * group for e in edges]
+
+    def between(low: int, high: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("place").between(low, high), F.col("size"))), F.lit(0))
+
+    sizes = rows.agg(*[between(s, s + group - 1) for s in starts], *[between(s, int(e) - 1) for s, e in zip(starts, edges)]).first()
+    moved = []
+    for edge, start, size, below in zip(edges.tolist(), starts, sizes, sizes[len(starts) :]):
+        end = min(start + group, (1 << 63) - 1)
+        moved.append(edge if size > most else start if 2 * below < size else end)
+    return np.array(moved, np.int64)
+
+
 def assign_shards(docs: DataFrame, n_shards: int = 8, n_ranges: int = 2048) -> DataFrame:
     """Put all documents into shards of nearly equal bytes.
 
     docs: doc_id, text. Size is the UTF-8 length plus one. Returns doc_id, size,
     text_crc32, shard and slot, which counts from 0 within the shard. Null texts count
-    as empty. Shards differ by about the size of one range or of the largest record.
+    as empty. Shards differ by about the size of one range, of the largest record, or of a group of equal texts.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     low = (1 << GROUP_BITS) - 1
@@ -83,5 +104,6 @@ def assign_shards(docs: DataFrame, n_shards: int = 8, n_ranges: int = 2048) -> D
     shards = np.minimum(middle * n_shards / max(sizes.sum(), 1), n_shards - 1).astype(np.int32)
     # Only the boundaries between shards are needed to place a record.
     edges = np.array([found[np.searchsorted(shards, s) - 1] for s in range(1, n_shards) if 0 < np.searchsorted(shards, s) <= len(found)], np.int64)
+    edges = around_groups(rows, np.unique(edges), WHOLE_GROUP * sizes.sum() / n_shards)
     sharded = rows.withColumn("shard", range_of("place", np.unique(edges)))
     return number_rows(sharded, "shard").select("doc_id", "size", "text_crc32", "shard", F.col("number").cast("long").alias("slot"))
