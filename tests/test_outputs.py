@@ -9,8 +9,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tillpace.config import DEFAULT_CONFIG
 from tillpace.operators.measures import AnchorFrames
-from tillpace.operators.reports import render_reports, split_template
+from tillpace.operators.reports import DOWN, UP, render_reports, split_template
+from tillpace.plans.hourly import hourly_covers_forecast, remaining_slots
 from tillpace.plans.models import end_of_day_covers_model, end_of_day_revenue_model
 from tillpace.plans.rollup import write_minute_rollup
 from tillpace.sources.ingest import ingest_pos_tables
@@ -18,7 +20,7 @@ from tillpace.sources.pos import read_pos_tables
 from tillpace.sources.schemas import SCHEMAS
 from tillpace.sources.sinks import publish_latest, published_documents
 
-from conftest import money, ts
+from conftest import kg, money, ts
 
 
 def test_ingest_quarantines_and_reruns(spark, tmp_path):
@@ -99,3 +101,37 @@ def test_jobs_read_ingested_tables(spark, data_dir, tmp_path):
     got = sorted(map(tuple, AnchorFrames(typed).kpi_snapshot().collect()))
     want = sorted(map(tuple, AnchorFrames(read_pos_tables(spark, src)).kpi_snapshot().collect()))
     assert got == want
+
+
+def test_hourly_forecast_adds_up_and_beats_last_week(spark, data_dir):
+    t = read_pos_tables(spark, os.path.join(data_dir, "sf0.01"))
+    rows = hourly_covers_forecast(t).collect()
+
+    def slots(anchors):
+        """Guests of each remaining hour, from the covers of anchors at the ends of the hours."""
+        stops = remaining_slots(anchors, DEFAULT_CONFIG)
+        asked = anchors.union(stops.select("store_id", "stop")).distinct()
+        covers = {(r.store_id, r.as_of): r.covers for r in AnchorFrames(t.replace(anchors=asked)).covers().collect()}
+        out, before = {}, {}
+        for r in sorted(stops.collect(), key=lambda r: (r.store_id, r.as_of, r.hour)):
+            key, now = (r.store_id, r.as_of), covers[r.store_id, r.stop]
+            out[(*key, r.hour)], before[key] = now - before.get(key, covers[key]), now
+        return out
+
+    anchors = t.anchors.where("as_of >= '2017-03-01'").select("store_id", "as_of").distinct()
+    assert {(r.store_id, r.as_of, r.hour): r.actual_covers for r in rows} == slots(anchors)
+    week = dt.timedelta(days=7)
+    last = slots(anchors.withColumn("as_of", F.col("as_of") - F.make_dt_interval(days=F.lit(7))))
+    errors = [(abs(r.predicted_covers - r.actual_covers), abs(last[r.store_id, r.as_of - week, r.hour] - r.actual_covers)) for r in rows]
+    assert errors and sum(e[0] for e in errors) <= sum(e[1] for e in errors)
+    assert all(r.predicted_covers >= 0 for r in rows)
+
+
+def test_trend_marks(spark):
+    """Made-up snapshots whose headline numbers rise, stay and fall."""
+    rows = [(1, ts(f"2017-03-0{k + 1} 12:00:00"), covers, kg("1.5"), kg(usual)) for k, (covers, usual) in enumerate([(5, 1), (5, "1.5"), (3, 2)])]
+    schema = "store_id long, as_of timestamp_ntz, projected_covers long, food_kg decimal(15,3), food_kg_avg decimal(15,3)"
+    out = render_reports(spark.createDataFrame(rows, schema), "{{trend_projected_covers}}|{{trend_food_kg}}").orderBy("as_of").collect()
+    assert [r.report for r in out] == [
+        f"5 {UP} (0)|1,500 {UP} (1,000)", "5  (5)|1,500  (1,500)", f"3 {DOWN} (5)|1,500 {DOWN} (2,000)",
+    ]

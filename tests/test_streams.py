@@ -18,6 +18,7 @@ from tillpace.session import ship_package
 from tillpace.sources.ingest import ingest_pos_tables
 from tillpace.sources.pos import read_pos_tables
 from tillpace.sources.schemas import SCHEMAS
+from tillpace.streaming import alerts as s_alerts
 from tillpace.streaming import occupancy as s_occupancy
 from tillpace.streaming import snapshots as s_snapshots
 from tillpace.streaming import tabs as s_tabs
@@ -193,3 +194,41 @@ def test_a_row_of_any_table_shows_at_the_next_refresh(spark, tmp_path):
     complete = static.replace(**{name: spark.read.schema(SCHEMAS[name]).parquet(str(tmp_path / "src" / name)) for name in s_snapshots.FACT_STREAMS})
     want = AnchorFrames(complete).kpi_snapshot()
     assert rows(final.select(*want.columns)) == rows(want)
+
+
+def plain_alerts(t, threshold):
+    """Alerts from the covers and the pace of an anchor at every tick."""
+    spans = t.tickets.groupBy("store_id").agg(F.explode(F.sequence(F.to_date(F.min("opened_at")), F.to_date(F.max("opened_at")))).alias("day"))
+    minutes = spans.withColumn("minute", F.explode(F.sequence(F.lit(691), F.lit(1139))))
+    ticks = minutes.select("store_id", (F.to_timestamp_ntz("day") + F.make_dt_interval(mins=F.col("minute"))).alias("as_of"))
+    last, out = {}, []
+    for r in sorted(AnchorFrames(t.replace(anchors=ticks)).cover_projection().collect(), key=lambda r: (r.store_id, r.as_of)):
+        behind = r.covers_vs_avg <= -threshold
+        if behind and not last.get((r.store_id, r.as_of.date())):
+            out.append((r.store_id, r.as_of, r.covers, r.covers_vs_avg))
+        last[r.store_id, r.as_of.date()] = behind
+    return out
+
+
+def test_pace_alerts_come_and_go_with_late_rows(spark, small, tmp_path):
+    week = (F.col("day") >= "2017-03-06") & (F.col("day") <= "2017-03-13")
+    t = read_pos_tables(spark, small)
+    # A week of every table; the first half of the rows arrives last.
+    days = {"tickets": "opened_at", "tab_events": "changed_at", "operations": "business_date"}
+    for name in s_alerts.PACE_STREAMS:
+        rows_of = getattr(t, name)
+        if name in days:
+            rows_of = rows_of.withColumn("day", F.to_date(days[name])).where(week).drop("day")
+        pq.write_table(rows_of.toArrow(), tmp_path / f"{name}.parquet")
+    part = t.replace(**{name: spark.read.schema(SCHEMAS[name]).parquet(str(tmp_path / f"{name}.parquet")) for name in s_alerts.PACE_STREAMS})
+    seen = []
+    for half in (range(PARTS // 2, PARTS), range(0, PARTS // 2)):
+        sources = {}
+        for name in s_alerts.PACE_STREAMS:
+            land(pq.read_table(tmp_path / f"{name}.parquet"), str(tmp_path / "src" / name), half, True)
+            sources[name] = file_stream(spark, str(tmp_path / "src" / name), SCHEMAS[name])
+        out = str(tmp_path / "out")
+        run_until_done(s_alerts.stream_pace_alerts(spark, sources, t.sale_modes, t.holidays, out, str(tmp_path / "cp"), threshold=2))
+        seen.append(rows(s_alerts.read_pace_alerts(spark, out)))
+    assert seen[1] == sorted(plain_alerts(part, 2), key=repr)
+    assert set(seen[0]) - set(seen[1]), "no alert was withdrawn"

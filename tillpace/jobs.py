@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillpace.config import DEFAULT_CONFIG
 from tillpace.operators import calendar, checks, occupancy, profiles, registers, tabs, trends
 from tillpace.operators.measures import AnchorFrames
-from tillpace.plans import backtest, models, rollup, series, shift
+from tillpace.plans import backtest, hourly, models, rollup, series, shift
 from tillpace.session import run_dir, ship_package, work_dir
 from tillpace.operators import reports
 from tillpace.sources import ingest, sinks
 from tillpace.sources.schemas import SCHEMAS
+from tillpace.streaming import alerts as s_alerts
 from tillpace.streaming import ingest as s_ingest
 from tillpace.streaming import occupancy as s_occupancy
 from tillpace.streaming import snapshots as s_snapshots
@@ -458,6 +459,15 @@ def stream_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return s_snapshots.read_snapshots(spark, f"{out}/table")
 
 
+def stream_pace_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts for stores that fall five guests behind their usual pace during service hours."""
+    out = run_dir(spark, "stream_pace_alerts")
+    t = read_pos_tables(spark, root)
+    sources = {name: _stream_source(spark, root, name) for name in s_alerts.PACE_STREAMS}
+    run_until_done(s_alerts.stream_pace_alerts(spark, sources, t.sale_modes, t.holidays, f"{out}/table", f"{out}/checkpoint"))
+    return s_alerts.read_pace_alerts(spark, f"{out}/table")
+
+
 # -- learned models -----------------------------------------------------------------------------------
 def end_of_day_covers_model(spark: SparkSession, root: str) -> DataFrame:
     """Learned end-of-day guests per anchor, trained on earlier days' minute series."""
@@ -469,6 +479,11 @@ def end_of_day_revenue_model(spark: SparkSession, root: str) -> DataFrame:
     return models.end_of_day_revenue_model(read_pos_tables(spark, root), DEFAULT_CONFIG)
 
 
+def hourly_covers_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Guests of each remaining hour of the day per anchor, for staffing and kitchen."""
+    return hourly.hourly_covers_forecast(read_pos_tables(spark, root), DEFAULT_CONFIG)
+
+
 def month_ahead_traffic_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Daily tickets of each store for the coming month, for rosters and purchasing."""
     t = read_pos_tables(spark, root)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,17 +41,40 @@ def store_instants(anchors: DataFrame) -> DataFrame:
     return distinct_anchors(anchors).groupBy("store_id").agg(F.array_sort(F.collect_set("as_of")).alias("instants"))
 
 
+def parts_of_checks(t: PosTables, config: PacingConfig) -> DataFrame:
+    """What each row of operations, their sale rows and payments adds to its check."""
+    sales = uncancelled_sales(t.operations, config).withColumn("sales", F.lit(1))
+    closed = closed_rows(t.sale_operations).withColumn("closings", F.lit(1))
+    paid = usable_payments(t.payments).select(*OP_KEY, F.coalesce("amount", F.lit(0)).alias("paid"))
+    checks = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (sales, closed, paid))
+    return checks.withColumnRenamed("operation_id", "item").withColumn("kind", F.lit(CHECK))
+
+
+def check_sums() -> list[Column]:
+    """A check from its parts. Copies of its rows are alike, so any of them gives its details."""
+    return [
+        F.sum("sales").alias("sales"), F.max("business_date").alias("business_date"),
+        F.sum("closings").alias("closings"), F.max("sale_mode_id").alias("sale_mode_id"),
+        F.max("party_size").alias("party_size"), F.max("closed_at").alias("closed_at"), F.sum("paid").alias("paid"),
+    ]
+
+
+def settled(sums: DataFrame, sale_modes: DataFrame) -> DataFrame:
+    """Settled checks among some sums: store_id, business_date, closed_at, guests and takings."""
+    copies = F.col("sales") * F.col("closings")
+    checks = sums.where((F.col("kind") == CHECK) & (copies > 0) & F.col("paid").isNotNull())
+    return checks.join(F.broadcast(sale_modes.select("sale_mode_id")), "sale_mode_id").select(
+        "store_id", "business_date", "closed_at", (F.col("party_size") * copies).alias("guests"), (F.col("paid") * copies).alias("takings")
+    )
+
+
 def parts_of_sums(rows: dict[str, DataFrame], anchors: DataFrame, holidays: DataFrame, config: PacingConfig) -> DataFrame:
     """Every row of the fact tables as its part of one sum, with SUM_KEY and the measures that it adds to."""
     cuts, instants = store_cuts(prepare_anchors(anchors, holidays)), store_instants(anchors)
     spark = anchors.sparkSession
     tables = PosTables(**{name: rows.get(name, spark.createDataFrame([], schema)) for name, schema in SCHEMAS.items()})
     parts = [in_slots(fact_measures(tables, name, config), cuts).withColumn("kind", F.lit(name)) for name in MEASURES]
-    sales = uncancelled_sales(tables.operations, config).withColumn("sales", F.lit(1))
-    closed = closed_rows(tables.sale_operations).withColumn("closings", F.lit(1))
-    paid = usable_payments(tables.payments).select(*OP_KEY, F.coalesce("amount", F.lit(0)).alias("paid"))
-    checks = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (sales, closed, paid))
-    parts.append(checks.withColumnRenamed("operation_id", "item").withColumn("kind", F.lit(CHECK)))
+    parts.append(parts_of_checks(tables, config))
     # An instant sees the changes up to it, so a tab's last change between two instants is all that matters.
     number = F.size(F.filter("instants", lambda instant: instant < F.col("changed_at")))
     is_open = status_is("status", config.open_status).cast("int").alias("is_open")
@@ -63,14 +86,8 @@ def parts_of_sums(rows: dict[str, DataFrame], anchors: DataFrame, holidays: Data
 
 
 def summed(parts: DataFrame) -> DataFrame:
-    """One row for each sum. Copies of a check's rows are alike, so any of them gives its details."""
-    return parts.groupBy(*SUM_KEY).agg(
-        *[F.sum(m).alias(m) for m in FACTS],
-        F.sum("sales").alias("sales"), F.max("business_date").alias("business_date"),
-        F.sum("closings").alias("closings"), F.max("sale_mode_id").alias("sale_mode_id"),
-        F.max("party_size").alias("party_size"), F.max("closed_at").alias("closed_at"),
-        F.sum("paid").alias("paid"), F.max("change").alias("change"),
-    )
+    """One row for each sum."""
+    return parts.groupBy(*SUM_KEY).agg(*[F.sum(m).alias(m) for m in FACTS], *check_sums(), F.max("change").alias("change"))
 
 
 class SummedFrames(AnchorFrames):
@@ -94,12 +111,7 @@ class SummedFrames(AnchorFrames):
 
     @cached_property
     def paid(self) -> DataFrame:
-        copies = F.col("sales") * F.col("closings")
-        modes = F.broadcast(self.t.sale_modes.select("sale_mode_id"))
-        checks = self.sums.where((F.col("kind") == CHECK) & (copies > 0) & F.col("paid").isNotNull()).join(modes, "sale_mode_id").select(
-            "store_id", F.col("business_date").alias("a_date"), "closed_at",
-            (F.col("party_size") * copies).alias("guests"), (F.col("paid") * copies).alias("takings"),
-        )
+        checks = settled(self.sums, self.t.sale_modes).withColumnRenamed("business_date", "a_date")
         seen = self.anchors.join(checks, ["store_id", "a_date"]).where(F.col("closed_at") <= F.col("as_of"))
         return seen.groupBy(*ANCHOR).agg(F.sum("guests").alias("paid_covers"), F.sum("takings").cast(MONEY).alias("paid_total"))
 
