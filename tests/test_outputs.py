@@ -71,7 +71,9 @@ def test_minute_rollup_written_by_day(spark, data_dir, tmp_path):
     first = write_minute_rollup(t, path).agg(F.sum("tickets")).collect()[0][0]
     again = write_minute_rollup(t, path).agg(F.sum("tickets")).collect()[0][0]
     assert first == again == t.tickets.count()
-    assert any(name.startswith("day=") for name in os.listdir(path))
+    assert any(os.path.basename(folder).startswith("day=") for folder, _, _ in os.walk(path))
+    fewer = t.replace(tickets=t.tickets.where("opened_at < '2017-03-01'"), sale_items=t.sale_items.limit(0), discounts=t.discounts.limit(0))
+    assert write_minute_rollup(fewer, path).where("day >= '2017-03-01'").count() == 0
 
 
 @pytest.mark.parametrize("which", ["covers", "revenue"])

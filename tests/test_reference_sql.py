@@ -56,6 +56,7 @@ CASES = {
     "stale_open_tabs": sql.STALE_OPEN_TABS_SQL,
     "open_tabs_series": sql.OPEN_TABS_SERIES_SQL,
     "kpi_snapshot": sql.KPI_SNAPSHOT_SQL,
+    "minute_rollup": sql.MINUTE_ROLLUP_SQL,
     "repeated_rows_report": sql.REPEATED_ROWS_REPORT_SQL,
     "ingest_pos_tables": sql.INGEST_POS_TABLES_SQL,
     "write_occupancy_log": sql.WRITE_OCCUPANCY_LOG_SQL,

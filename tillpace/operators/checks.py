@@ -9,7 +9,9 @@ sides is counted twice, as the source system does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillpace.config import DEFAULT_CONFIG, PacingConfig
@@ -18,6 +20,8 @@ from tillpace.operators.calendar import distinct_anchors, prepare_anchors
 from tillpace.sources.pos import PosTables
 
 OP_KEY = ["store_id", "operation_id", "origin"]
+# Marks the sums of checks where they lie among sums of other kinds.
+CHECK = "check"
 
 
 def usable_payments(payments: DataFrame) -> DataFrame:
@@ -56,6 +60,33 @@ def settled_operations(t: PosTables, config: PacingConfig = DEFAULT_CONFIG) -> D
     return closed_sales(t, config).join(modes, "sale_mode_id").join(takings, OP_KEY)
 
 
+def parts_of_checks(t: PosTables, config: PacingConfig) -> DataFrame:
+    """What each row of operations, their sale rows and payments adds to its check."""
+    sales = uncancelled_sales(t.operations, config).withColumn("sales", F.lit(1))
+    closed = closed_rows(t.sale_operations).withColumn("closings", F.lit(1))
+    paid = usable_payments(t.payments).select(*OP_KEY, F.coalesce("amount", F.lit(0)).alias("paid"))
+    checks = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (sales, closed, paid))
+    return checks.withColumnRenamed("operation_id", "item").withColumn("kind", F.lit(CHECK))
+
+
+def check_sums() -> list[Column]:
+    """A check from its parts. Copies of its rows are alike, so any of them gives its details."""
+    return [
+        F.sum("sales").alias("sales"), F.max("business_date").alias("business_date"),
+        F.sum("closings").alias("closings"), F.max("sale_mode_id").alias("sale_mode_id"),
+        F.max("party_size").alias("party_size"), F.max("closed_at").alias("closed_at"), F.sum("paid").alias("paid"),
+    ]
+
+
+def settled_sums(sums: DataFrame, sale_modes: DataFrame) -> DataFrame:
+    """Settled checks among some sums: store_id, business_date, closed_at, guests and takings."""
+    copies = F.col("sales") * F.col("closings")
+    checks = sums.where((F.col("kind") == CHECK) & (copies > 0) & F.col("paid").isNotNull())
+    return checks.join(F.broadcast(sale_modes.select("sale_mode_id")), "sale_mode_id").select(
+        "store_id", "business_date", "closed_at", (F.col("party_size") * copies).alias("guests"), (F.col("paid") * copies).alias("takings")
+    )
+
+
 def settled_checks(t: PosTables, config: PacingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per distinct anchor: today's checks settled by as_of, one per origin and operation."""
     a = prepare_anchors(t.anchors, t.holidays).select("store_id", "as_of", F.col("a_date").alias("business_date"))

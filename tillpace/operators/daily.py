@@ -47,9 +47,10 @@ BEFORE = {"tickets", "subtotal", "live_tickets", "live_subtotal", "food", "food_
 AFTER = {"tickets", "subtotal"}
 
 
-def store_cuts(prepared: DataFrame) -> DataFrame:
+def store_cuts(anchors: DataFrame) -> DataFrame:
     """Per store, the distinct times of day of its anchors in order, and how many lie before each quarter of an hour."""
-    cuts = prepared.groupBy("store_id").agg(F.array_sort(F.collect_set("cut")).alias("cuts"))
+    asked = anchors.where("store_id IS NOT NULL AND as_of IS NOT NULL")
+    cuts = asked.groupBy("store_id").agg(F.array_sort(F.collect_set(time_of_day("as_of"))).alias("cuts"))
     edges = F.transform(F.sequence(F.lit(0), F.lit(SECTIONS)), lambda k: k.cast("long") * SECTION)
     return cuts.withColumn("earlier", F.transform(edges, lambda edge: F.size(F.filter("cuts", lambda cut: cut < edge))))
 
@@ -137,8 +138,9 @@ def cut_index(sums: DataFrame, cuts: DataFrame) -> DataFrame:
         *[f"sum({m}) OVER ({falling.replace('UNBOUNDED PRECEDING', until)}) AS gt_{m}" for m in after],
     )
     # The k-th cut has slot 2k + 1.
+    first, final = "int((last + 1) div 2)", "if(ends, size(cuts) - 1, int(floor((slot - 1) / 2)))"
     each = running.join(cuts.select("store_id", "cuts"), "store_id").withColumn(
-        "number", F.expr("explode(filter(sequence(0, size(cuts) - 1), k -> 2 * k + 1 > last AND (ends OR 2 * k + 1 <= slot)))")
+        "number", F.expr(f"explode(CASE WHEN {first} <= {final} THEN sequence({first}, {final}) END)")
     )
     return each.selectExpr(
         "store_id", "day", "offset", "cuts[number] AS cut", *measures,

@@ -20,7 +20,6 @@ from tillpace.functions.columns import (
     WEIGHT,
     count_if,
     int_div,
-    partner_keyword,
     round_div,
     trunc_div,
     valid_discount,
@@ -67,7 +66,7 @@ class AnchorFrames:
 
     @cached_property
     def cuts(self) -> DataFrame:
-        return store_cuts(self.anchors)
+        return store_cuts(self.t.anchors)
 
     def facts(self, *names: str, part: str = "comparable OR in_month") -> DataFrame:
         """Facts of some fact tables per anchor and day, over the days that ``part`` names."""
@@ -89,9 +88,6 @@ class AnchorFrames:
             revenue_value().alias("revenue"), F.col("day_discounts").cast(MONEY).alias("discounts"),
         )
 
-    def _per_anchor(self, frame: DataFrame) -> DataFrame:
-        return self.keys.join(frame, ANCHOR, "left")
-
     # -- base statistics, one row per anchor that has facts -------------------
     @cached_property
     def traffic_stats(self) -> DataFrame:

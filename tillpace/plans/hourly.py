@@ -20,10 +20,10 @@ from tillpace.config import DEFAULT_CONFIG, PacingConfig
 from tillpace.functions.columns import MICROS_PER_MINUTE, time_of_day
 from tillpace.operators.calendar import distinct_anchors, with_day_flags
 from tillpace.operators.measures import ANCHOR, AnchorFrames
+from tillpace.operators.pace import minute_parts, minute_sums, pace_by_tick, service_ticks
 from tillpace.plans.models import SPLIT_DATE
 from tillpace.session import work_dir
 from tillpace.sources.pos import PosTables
-from tillpace.streaming.alerts import minute_parts, minute_sums, pace_by_tick, service_ticks
 
 HOURS = 19
 # Earlier days of the same kind that say what an hour usually brings.

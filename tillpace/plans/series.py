@@ -204,7 +204,7 @@ class SeriesFrames(AnchorFrames):
         event date is before it.
         """
         stores = self.pairs.select("store_id").distinct()
-        days = self.reach.join(F.broadcast(stores), "store_id", "left_semi").where(
+        days = self.reach.join(stores, "store_id", "left_semi").where(
             F.col("day") > F.lit(self.config.base_date)
         ).select(
             "store_id", F.lit(FAR_FUTURE).alias("a_date"), "day", "reach",

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,27 +77,27 @@ def with_day(df: DataFrame, name: str) -> tuple[DataFrame, list[str]]:
 
 
 def ingest_table(spark: SparkSession, source: str, target: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Validate one table and write it; returns its one-row count summary."""
+    """Validate one table and write it; returns its one-row count summary.
+
+    Rows are counted while they are written. Only a source with rows to quarantine is scanned again, for those.
+    """
     raw = spark.read.schema(source_schema(spark, source, name, fmt)).format(fmt).load(source)
     checked = validate(raw, name)
-    good, parts = with_day(checked.where(F.col(REASON) == "").drop(REASON), name)
-    bad = checked.where(F.col(REASON) != "")
-    table_path = f"{target}/{name}"
-    quarantine_path = f"{target}/_quarantine/{name}"
+    # A repeated task may count its rows twice here, so this only tells whether there are any.
+    problems, written = Observation(), Observation()
+    seen = checked.observe(problems, F.count_if(F.col(REASON) != "").alias("rows"))
+    good, parts = with_day(seen.where(F.col(REASON) == "").drop(REASON), name)
     # Rows of a day are gathered into few files; large days are split again. The whole table is
     # replaced, so a corrected input that lacks a day leaves nothing of it behind.
     good = good.hint("rebalance", *[F.col(p) for p in parts]) if parts else good
-    writer = good.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    (writer.partitionBy(*parts) if parts else writer).parquet(table_path)
+    writer = good.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (writer.partitionBy(*parts) if parts else writer).parquet(f"{target}/{name}")
+    quarantine_path = f"{target}/_quarantine/{name}"
+    bad = checked.where(F.col(REASON) != "") if problems.get["rows"] else spark.createDataFrame([], checked.schema)
     bad.write.mode("overwrite").parquet(quarantine_path)
-    counts = [
-        raw.agg(F.count("*").alias("rows_read")),
-        spark.read.parquet(quarantine_path).agg(F.count("*").alias("rows_quarantined")),
-        spark.read.parquet(table_path).agg(F.count("*").alias("rows_written")),
-    ]
-    keyed = [c.withColumn("table_name", F.lit(name)) for c in counts]
-    out = reduce(lambda a, b: a.join(b, "table_name"), keyed)
-    return out.select("table_name", "rows_read", "rows_quarantined", "rows_written")
+    quarantined = spark.read.parquet(quarantine_path).count()
+    counts = [(name, written.get["rows"] + quarantined, quarantined, written.get["rows"])]
+    return spark.createDataFrame(counts, "table_name string, rows_read long, rows_quarantined long, rows_written long")
 
 
 def ingest_pos_tables(

@@ -13,14 +13,14 @@ from __future__ import annotations
 
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillpace.config import DEFAULT_CONFIG, PacingConfig
 from tillpace.functions.columns import MONEY, status_is
-from tillpace.operators.calendar import distinct_anchors, prepare_anchors
-from tillpace.operators.checks import OP_KEY, closed_rows, uncancelled_sales, usable_payments
+from tillpace.operators.calendar import distinct_anchors
+from tillpace.operators.checks import check_sums, parts_of_checks, settled_sums
 from tillpace.operators.daily import MEASURES, SLOT, anchor_day_facts, cut_index, fact_measures, in_slots, store_cuts
 from tillpace.operators.measures import ANCHOR, AnchorFrames
 from tillpace.sources.pos import PosTables
@@ -32,7 +32,7 @@ STATIC_TABLES = ("sale_modes", "holidays", "anchors")
 
 # What a sum is of: a slot of one of the three fact tables, a check, or a tab between two instants.
 SUM_KEY = ["kind", *SLOT, "item", "origin"]
-CHECK, TAB = "check", "tab"
+TAB = "tab"
 FACTS = [m for name in MEASURES for m in MEASURES[name]]
 
 
@@ -41,36 +41,9 @@ def store_instants(anchors: DataFrame) -> DataFrame:
     return distinct_anchors(anchors).groupBy("store_id").agg(F.array_sort(F.collect_set("as_of")).alias("instants"))
 
 
-def parts_of_checks(t: PosTables, config: PacingConfig) -> DataFrame:
-    """What each row of operations, their sale rows and payments adds to its check."""
-    sales = uncancelled_sales(t.operations, config).withColumn("sales", F.lit(1))
-    closed = closed_rows(t.sale_operations).withColumn("closings", F.lit(1))
-    paid = usable_payments(t.payments).select(*OP_KEY, F.coalesce("amount", F.lit(0)).alias("paid"))
-    checks = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (sales, closed, paid))
-    return checks.withColumnRenamed("operation_id", "item").withColumn("kind", F.lit(CHECK))
-
-
-def check_sums() -> list[Column]:
-    """A check from its parts. Copies of its rows are alike, so any of them gives its details."""
-    return [
-        F.sum("sales").alias("sales"), F.max("business_date").alias("business_date"),
-        F.sum("closings").alias("closings"), F.max("sale_mode_id").alias("sale_mode_id"),
-        F.max("party_size").alias("party_size"), F.max("closed_at").alias("closed_at"), F.sum("paid").alias("paid"),
-    ]
-
-
-def settled(sums: DataFrame, sale_modes: DataFrame) -> DataFrame:
-    """Settled checks among some sums: store_id, business_date, closed_at, guests and takings."""
-    copies = F.col("sales") * F.col("closings")
-    checks = sums.where((F.col("kind") == CHECK) & (copies > 0) & F.col("paid").isNotNull())
-    return checks.join(F.broadcast(sale_modes.select("sale_mode_id")), "sale_mode_id").select(
-        "store_id", "business_date", "closed_at", (F.col("party_size") * copies).alias("guests"), (F.col("paid") * copies).alias("takings")
-    )
-
-
-def parts_of_sums(rows: dict[str, DataFrame], anchors: DataFrame, holidays: DataFrame, config: PacingConfig) -> DataFrame:
+def parts_of_sums(rows: dict[str, DataFrame], anchors: DataFrame, config: PacingConfig) -> DataFrame:
     """Every row of the fact tables as its part of one sum, with SUM_KEY and the measures that it adds to."""
-    cuts, instants = store_cuts(prepare_anchors(anchors, holidays)), store_instants(anchors)
+    cuts, instants = store_cuts(anchors), store_instants(anchors)
     spark = anchors.sparkSession
     tables = PosTables(**{name: rows.get(name, spark.createDataFrame([], schema)) for name, schema in SCHEMAS.items()})
     parts = [in_slots(fact_measures(tables, name, config), cuts).withColumn("kind", F.lit(name)) for name in MEASURES]
@@ -102,7 +75,7 @@ class SummedFrames(AnchorFrames):
     @cached_property
     def cuts(self) -> DataFrame:
         """The cuts that the sums were made for: those of all anchors, also of the ones not asked for now."""
-        return store_cuts(prepare_anchors(self.all_anchors, self.t.holidays))
+        return store_cuts(self.all_anchors)
 
     @cached_property
     def day_facts(self) -> DataFrame:
@@ -111,7 +84,7 @@ class SummedFrames(AnchorFrames):
 
     @cached_property
     def paid(self) -> DataFrame:
-        checks = settled(self.sums, self.t.sale_modes).withColumnRenamed("business_date", "a_date")
+        checks = settled_sums(self.sums, self.t.sale_modes).withColumnRenamed("business_date", "a_date")
         seen = self.anchors.join(checks, ["store_id", "a_date"]).where(F.col("closed_at") <= F.col("as_of"))
         return seen.groupBy(*ANCHOR).agg(F.sum("guests").alias("paid_covers"), F.sum("takings").cast(MONEY).alias("paid_total"))
 
@@ -148,7 +121,7 @@ def stream_snapshots(spark: SparkSession, sources: dict[str, DataFrame], static:
     asked = VersionedTable(spark, f"{path}/anchors", ANCHOR)
     known = asked.read()
     if known is None:
-        nothing = summed(parts_of_sums({}, anchors, static["holidays"], config))
+        nothing = summed(parts_of_sums({}, anchors, config))
         snapshots.change(SummedFrames(nothing, anchors, anchors, static, config).kpi_snapshot(), -1)
         asked.change(anchors, 0)
     elif known.exceptAll(anchors).union(anchors.exceptAll(known)).count():
@@ -161,7 +134,7 @@ def stream_snapshots(spark: SparkSession, sources: dict[str, DataFrame], static:
         kept = sums.read().join(affected, "store_id", "left_semi")
         snapshots.change(SummedFrames(kept, again, anchors, static, config).kpi_snapshot(), number)
 
-    new = summed(parts_of_sums(sources, anchors, static["holidays"], config))
+    new = summed(parts_of_sums(sources, anchors, config))
     return (
         new.writeStream.outputMode("update").foreachBatch(refresh)
         .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
