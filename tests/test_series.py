@@ -6,7 +6,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from conftest import make_tables, money, ts
+from tillpace.config import DEFAULT_CONFIG
 from tillpace.operators.measures import KPI_COLUMNS, AnchorFrames
+from tillpace.operators.pace import minute_parts, minute_sums, pace_by_tick
 from tillpace.plans.series import snapshot_series
 from tillpace.sources.pos import read_pos_tables
 
@@ -43,3 +46,14 @@ def test_filters_reach_the_scan(spark, data_dir):
     pushed = text.split("PushedFilters: [", 1)[1].split("]", 1)[0]
     assert "IsNotNull(cancelled)" in pushed and "EqualTo(cancelled," in pushed
     assert "ReadSchema: struct<store_id:bigint,amount:decimal(19,4),cancelled:boolean>" in text
+
+
+def test_pace_writes_ticks_after_sorting_and_sums(spark):
+    at = [ts("2017-03-06 12:00:30"), ts("2017-03-06 12:01:00"), ts("2017-03-08 18:58:59")]
+    t = make_tables(spark, tickets=[(i, 7, when, money(10), False) for i, when in enumerate(at)])
+    pace = pace_by_tick(minute_sums(minute_parts(t, DEFAULT_CONFIG)), t.sale_modes, t.holidays).select("store_id", "day", "tick", "covers")
+    lines = pace._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    ticks = next(i for i, line in enumerate(lines) if "Generate explode(sequence(tick" in line)
+    assert not any("Aggregate" in line or "Window" in line for line in lines[:ticks])
+    found = sorted((str(r.day), r.tick) for r in pace.collect())
+    assert found == [(f"2017-03-0{day}", tick) for day in (6, 7, 8) for tick in range(449)]
