@@ -10,7 +10,8 @@ from conftest import make_tables, money, ts
 from tillpace.config import DEFAULT_CONFIG
 from tillpace.operators.measures import KPI_COLUMNS, AnchorFrames
 from tillpace.operators.pace import minute_parts, minute_sums, pace_by_tick
-from tillpace.plans.series import snapshot_series
+from tillpace.plans import series
+from tillpace.plans.series import SeriesFrames, snapshot_series
 from tillpace.sources.pos import read_pos_tables
 
 
@@ -57,3 +58,13 @@ def test_pace_writes_ticks_after_sorting_and_sums(spark):
     assert not any("Aggregate" in line or "Window" in line for line in lines[:ticks])
     found = sorted((str(r.day), r.tick) for r in pace.collect())
     assert found == [(f"2017-03-0{day}", tick) for day in (6, 7, 8) for tick in range(449)]
+
+
+def test_series_deals_more_rows_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(series, "TASK_ROWS", 50)
+    at = [ts(f"2017-03-{day:02} 12:{minute:02}:00") for day in range(1, 8) for minute in range(60)]
+    t = make_tables(spark, tickets=[(i, 7, when, money(10), False) for i, when in enumerate(at)], anchors=[(7, ts("2017-03-07 13:00:00"))])
+    frames = SeriesFrames(t)
+    assert frames.stacked.rdd.getNumPartitions() == -(-len(at) // 50)
+    ticks = frames.keys
+    assert ticks.count() == 449 and ticks.rdd.getNumPartitions() == 9

@@ -4,9 +4,11 @@ For each (store, day) asked for, the snapshot is evaluated at every whole
 minute of the service day. Instead of joining raw facts to hundreds of
 instants, facts are rolled up per store, business day, event-day offset and
 minute (plans.rollup). Each asked day's rollup rows are then joined to the
-days it reads and evaluated at all ticks with running-sum windows, one window
-partition per (store, asked day, read day), which never holds more than a
-day's minutes. The per-tick frames have exactly the shape of the snapshot's
+days it reads and summed with running windows, one window partition per
+(store, asked day, read day), which never holds more than a day's minutes. Sums
+hold until the next minute with rows, so ticks are written after the windows.
+Tasks are dealt by the number of rows, so that each stays as small on large
+tables. The per-tick frames have exactly the shape of the snapshot's
 per-anchor-day frames, so the same aggregation and KPI formulas finish the
 job: the row at a tick equals the snapshot of an anchor at that tick.
 """
@@ -78,19 +80,23 @@ class TickValues:
                 F.when(F.col("_vis") == 0, on).alias(f"to_{x}"),
                 F.when(F.col("_vis") <= 0, whole).alias(f"b_{x}"),
             ]
-        rows = joined.select(*PAIR_DAY, *FLAGS, F.col("minute").alias("k"), F.lit(False).alias("is_tick"), *cols)
-        ticks = (
-            joined.select(*PAIR_DAY, *FLAGS).distinct()
-            .withColumn("k", F.explode(F.sequence(F.lit(first), F.lit(last))))
-            .withColumn("is_tick", F.lit(True))
-        )
-        both = rows.unionByName(ticks, allowMissingColumns=True)
         part = Window.partitionBy(*PAIR_DAY)
-        ordered = part.orderBy("k")
-        self.w_all = part
-        self.w_lt = ordered.rangeBetween(Window.unboundedPreceding, -1)
-        self.w_eq = ordered.rangeBetween(0, 0)
-        self.frame = both
+        ordered = part.orderBy("minute")
+        earlier = ordered.rangeBetween(Window.unboundedPreceding, -1)
+        same = ordered.rangeBetween(0, 0)
+        sums = []
+        for x in scales:
+            sums += [F.sum(f"{m}_{x}").over(part).alias(f"all_{m}_{x}") for m in "ftb"]
+            sums += [F.sum(f"{m}_{x}").over(earlier).alias(f"lt_{m}_{x}") for m in "ftb"]
+            sums += [F.sum(f"{m}_{x}").over(same).alias(f"eq_{m}_{x}") for m in ("fo", "to")]
+        running = joined.select(*pair_days.columns, "minute", *cols).select(
+            *pair_days.columns, "minute", F.lag("minute", 1, first - 1).over(ordered).alias("_last"),
+            F.lead("minute").over(ordered).isNull().alias("_ends"), *sums
+        )
+        # A row writes the ticks since the row before it, and the last one also those behind it.
+        start = F.greatest(F.col("_last") + 1, F.lit(first))
+        end = F.when(F.col("_ends"), last).otherwise(F.least("minute", F.lit(last)))
+        self.frame = running.where(start <= end).withColumn("k", F.explode(F.sequence(start, end)))
 
     def _back(self, x: str, value: Column) -> Column:
         scale = self.scales[x]
@@ -98,30 +104,30 @@ class TickValues:
             return value
         return (value.cast("decimal(38,0)") / F.lit(Decimal(10**scale))).cast(f"decimal(29,{scale})")
 
+    @staticmethod
+    def _at_tick(behind: Column, earlier: Column, same: Column | None = None) -> Column:
+        """Value of a tick behind the row's minute, or up to it; ``same`` is added exactly at that minute."""
+        if same is not None:
+            earlier = earlier + F.when(F.col("k") == F.col("minute"), same).otherwise(0)
+        return F.when(F.col("k") > F.col("minute"), behind).otherwise(earlier)
+
     def visible(self, x: str) -> Column:
-        return self._back(x, (
-            F.coalesce(F.sum(f"f_{x}").over(self.w_all), F.lit(0))
-            + F.coalesce(F.sum(f"t_{x}").over(self.w_lt), F.lit(0))
-            + F.coalesce(F.sum(f"to_{x}").over(self.w_eq), F.lit(0))
-        ))
+        return self._back(x, _zero(f"all_f_{x}") + self._at_tick(_zero(f"all_t_{x}"), _zero(f"lt_t_{x}"), _zero(f"eq_to_{x}")))
 
     def before(self, x: str) -> Column:
-        return self._back(x, F.sum(f"b_{x}").over(self.w_lt))
+        return self._back(x, self._at_tick(F.col(f"all_b_{x}"), F.col(f"lt_b_{x}")))
 
     def after(self, x: str) -> Column:
-        return self._back(x, (
-            F.coalesce(F.sum(f"f_{x}").over(self.w_all), F.lit(0))
-            - F.coalesce(F.sum(f"f_{x}").over(self.w_lt), F.lit(0))
-            - F.coalesce(F.sum(f"fo_{x}").over(self.w_eq), F.lit(0))
-        ))
+        return self._back(x, _zero(f"all_f_{x}") - self._at_tick(_zero(f"all_f_{x}"), _zero(f"lt_f_{x}"), _zero(f"eq_fo_{x}")))
 
     def evaluate(self, **outputs: Column) -> DataFrame:
         """Tick rows with the given output columns, keyed (store_id, as_of, day)."""
         as_of = F.to_timestamp_ntz(F.col("a_date")) + F.make_dt_interval(mins=F.col("k"))
-        out = self.frame.select(
-            *PAIR_DAY, "k", "is_tick", *[c.alias(n) for n, c in outputs.items()]
-        ).where("is_tick")
-        return out.select("store_id", as_of.alias("as_of"), "day", *outputs)
+        return self.frame.select("store_id", as_of.alias("as_of"), "day", *[c.alias(n) for n, c in outputs.items()])
+
+
+def _zero(c: str) -> Column:
+    return F.coalesce(F.col(c), F.lit(0))
 
 
 class SeriesFrames(AnchorFrames):
@@ -131,6 +137,14 @@ class SeriesFrames(AnchorFrames):
         super().__init__(tables, config)
         self.first, self.last = tick_range(config)
 
+    def tasks(self, rows: int) -> int:
+        """Over how many tasks to deal so many rows."""
+        return max(self.t.tickets.sparkSession.sparkContext.defaultParallelism, -(-rows // TASK_ROWS))
+
+    @cached_property
+    def tick_tasks(self) -> int:
+        return self.tasks(self.pairs.count() * (self.last - self.first + 1))
+
     @cached_property
     def pairs(self) -> DataFrame:
         days = distinct_anchors(self.t.anchors).select(
@@ -146,11 +160,16 @@ class SeriesFrames(AnchorFrames):
 
     @cached_property
     def keys(self) -> DataFrame:
-        ticks = F.explode(F.sequence(F.lit(self.first), F.lit(self.last)))
-        p = self.pairs.select("store_id", "a_date", ticks.alias("k"))
-        return p.select(
-            "store_id", (F.to_timestamp_ntz(F.col("a_date")) + F.make_dt_interval(mins=F.col("k"))).alias("as_of")
-        )
+        return self.ticks_of(self.pairs.select("store_id", "a_date"))
+
+    def ticks_of(self, days: DataFrame) -> DataFrame:
+        """Rows of asked days (store_id, a_date, ...) at each of their ticks."""
+        each = days.withColumn("k", F.explode(F.sequence(F.lit(self.first), F.lit(self.last))))
+        as_of = F.to_timestamp_ntz(F.col("a_date")) + F.make_dt_interval(mins=F.col("k"))
+        ticks = each.withColumn("as_of", as_of).drop("a_date", "k")
+        # Joins deal their rows to the session's number of tasks; only more rows need more.
+        usual = int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return ticks if self.tick_tasks <= usual else ticks.repartition(self.tick_tasks, *ANCHOR)
 
     def _values(self, rollup: DataFrame, scales: dict[str, int], days: str) -> TickValues:
         return TickValues(rollup, self.pair_days.where(days), scales, self.first, self.last)
@@ -168,7 +187,8 @@ class SeriesFrames(AnchorFrames):
         stacked = tickets.unionByName(items, allowMissingColumns=True).unionByName(discounts, allowMissingColumns=True)
         # Four plan branches read the rollup; write it once to the shared checkpoint folder.
         work_dir(stacked.sparkSession)
-        return stacked.checkpoint(eager=True)
+        written = stacked.checkpoint(eager=True)
+        return written.repartition(self.tasks(written.count()), "store_id", "day")
 
     @cached_property
     def reach(self) -> DataFrame:
@@ -210,12 +230,10 @@ class SeriesFrames(AnchorFrames):
             "store_id", F.lit(FAR_FUTURE).alias("a_date"), "day", "reach",
             F.lit(True).alias("comparable"), F.lit(False).alias("in_month"), F.lit(False).alias("is_today"),
         )
-        v = TickValues(self.stacked, days.drop("reach"), SCALES, self.first, self.last)
-        per_day = v.evaluate(**day_fact_columns(v)).select(
-            "store_id", "day", F.minute("as_of").alias("_m"), F.hour("as_of").alias("_h"), *HISTORY_INPUTS
-        ).join(days.select("store_id", "day", "reach"), ["store_id", "day"])
+        v = TickValues(self.stacked, days, SCALES, self.first, self.last)
+        per_day = v.evaluate(k=F.col("k"), reach=F.col("reach"), **day_fact_columns(v))
         hist = per_day.select(
-            "store_id", (F.col("_h") * 60 + F.col("_m")).alias("k"),
+            "store_id", "k",
             (F.dayofweek("day") == 7).alias("cohort"), F.datediff("reach", F.lit(EPOCH)).alias("pos"),
             F.lit(False).alias("is_probe"), *history_values(),
         )
@@ -223,7 +241,8 @@ class SeriesFrames(AnchorFrames):
             "store_id", F.col("saturday_cohort").alias("cohort"), F.datediff("a_date", F.lit(EPOCH)).alias("pos"),
             "a_date", F.explode(F.sequence(F.lit(self.first), F.lit(self.last))).alias("k"),
         ).withColumn("is_probe", F.lit(True))
-        both = hist.unionByName(probes, allowMissingColumns=True)
+        tasks = self.tasks(days.count() * (self.last - self.first + 1))
+        both = hist.unionByName(probes, allowMissingColumns=True).repartition(tasks, "store_id", "k", "cohort")
         w = Window.partitionBy("store_id", "k", "cohort").orderBy("pos").rangeBetween(Window.unboundedPreceding, -1)
         stats = both.select("store_id", "a_date", "k", "is_probe", *history_window_columns(w)).where("is_probe")
         as_of = F.to_timestamp_ntz(F.col("a_date")) + F.make_dt_interval(mins=F.col("k"))
@@ -249,13 +268,8 @@ class SeriesFrames(AnchorFrames):
         near = self.day_facts.groupBy(*ANCHOR).agg(
             *traffic_aggs(), *revenue_aggs(), *discount_aggs(), *item_aggs(), *food_ratio_aggs()
         )
-        month = self.month_constants.select(
-            "store_id", F.col("a_date").alias("_a_date"), "m_items", "m_discounts"
-        )
-        keys = self.keys.withColumn("_a_date", F.to_date("as_of"))
-        b = keys.join(self.history_stats, ANCHOR, "left").join(near, ANCHOR, "left").join(
-            month, ["store_id", "_a_date"], "left"
-        )
+        month = self.pairs.select("store_id", "a_date").join(self.month_constants, ["store_id", "a_date"], "left")
+        b = self.ticks_of(month).join(self.history_stats, ANCHOR, "left").join(near, ANCHOR, "left")
         return b.select(*ANCHOR, *combined_stat_columns())
 
     @cached_property
@@ -272,6 +286,8 @@ class SeriesFrames(AnchorFrames):
         )
 
 
+# Rows of a task: few enough to be sorted in memory with all their measures.
+TASK_ROWS = 150_000
 EPOCH = "1970-01-01"
 FAR_FUTURE = "9999-12-31"
 MONEY_SCALE, WEIGHT_SCALE, COUNT_SCALE = 4, 3, 0
@@ -283,10 +299,6 @@ SCALES = {
     "partner_count": COUNT_SCALE, "keyword_count": COUNT_SCALE, "other_amount": MONEY_SCALE,
     "other_count": COUNT_SCALE,
 }
-HISTORY_INPUTS = [
-    "n_before", "n_after", "rev_tickets", "rev_before", "day_discounts", "day_discount_rows",
-    "partner_before", "kg_before", "kg_lines",
-]
 
 
 def day_fact_columns(v: TickValues) -> dict[str, Column]:
