@@ -100,10 +100,6 @@ def as_text(sketch: np.ndarray) -> list[str]:
     return [row.astype(">u2").tobytes().hex() for row in sketch]
 
 
-def from_text(fingerprints: pa.Array) -> np.ndarray:
-    return np.frombuffer(bytes.fromhex("".join(fingerprints.to_pylist())), ">u2").reshape(-1, BINS)
-
-
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Share of equal bins among those that either fingerprint fills; 1 if both are empty."""
     filled = ((a != EMPTY) | (b != EMPTY)).sum(1)
@@ -125,10 +121,14 @@ def fingerprint(text: Column | str) -> Column:
 
 
 def fingerprint_likeness(a: Column | str, b: Column | str) -> Column:
-    """Likeness of two fingerprints, from 0 to 1."""
-
-    @F.arrow_udf("double")
-    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array(likeness(from_text(left), from_text(right)), pa.float64())
-
-    return compare(a, b)
+    """Likeness of two fingerprints, from 0 to 1: that of their sketches."""
+    empty = F.lit(f"{EMPTY:04x}")
+    bins = [F.regexp_extract_all(c, F.lit("[0-9a-f]{4}"), F.lit(0)) for c in (a, b)]
+    # Null for a bin that neither fingerprint fills, otherwise 1 if it is equal in both and 0 if not.
+    equal = F.zip_with(*bins, lambda x, y: F.when((x != empty) | (y != empty), (x == y).cast("int")))
+    counts = F.struct(F.lit(0).alias("filled"), F.lit(0).alias("equal"))
+    return F.aggregate(
+        equal, counts,
+        lambda n, e: F.struct((n["filled"] + e.isNotNull().cast("int")).alias("filled"), (n["equal"] + F.coalesce(e, F.lit(0))).alias("equal")),
+        lambda n: F.when(n["filled"] > 0, n["equal"] / n["filled"]).otherwise(1.0),
+    )
