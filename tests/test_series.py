@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import make_tables, money, ts
+from conftest import d, make_tables, money, ts
 from tillpace.config import DEFAULT_CONFIG
 from tillpace.operators.measures import KPI_COLUMNS, AnchorFrames
 from tillpace.operators.pace import minute_parts, minute_sums, pace_by_tick
@@ -68,3 +68,10 @@ def test_series_deals_more_rows_to_more_tasks(spark, monkeypatch):
     assert frames.stacked.rdd.getNumPartitions() == -(-len(at) // 50)
     ticks = frames.keys
     assert ticks.count() == 449 and ticks.rdd.getNumPartitions() == 9
+
+
+def test_history_ends_before_the_last_asked_day(spark):
+    tickets = [(i, store, ts(f"2017-03-{day:02} 12:00:00"), money(10), False) for i, (store, day) in enumerate((s, k) for s in (7, 8) for k in range(1, 8))]
+    t = make_tables(spark, tickets=tickets, anchors=[(7, ts("2017-03-03 13:00:00")), (7, ts("2017-03-05 13:00:00")), (8, ts("2017-03-02 13:00:00"))])
+    found = sorted((r.store_id, r.day) for r in SeriesFrames(t).history_days.collect())
+    assert found == [*[(7, d(f"2017-03-0{k}")) for k in range(1, 5)], (8, d("2017-03-01"))]

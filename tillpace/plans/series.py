@@ -102,7 +102,8 @@ class TickValues:
         scale = self.scales[x]
         if scale == 0:
             return value
-        return (value.cast("decimal(38,0)") / F.lit(Decimal(10**scale))).cast(f"decimal(29,{scale})")
+        # Exact, and several times faster than a decimal division.
+        return (value.cast("decimal(20,0)") * F.lit(Decimal(1).scaleb(-scale))).cast(f"decimal(29,{scale})")
 
     @staticmethod
     def _at_tick(behind: Column, earlier: Column, same: Column | None = None) -> Column:
@@ -213,6 +214,14 @@ class SeriesFrames(AnchorFrames):
         v = TickValues(self.stacked, near.drop("reach"), SCALES, self.first, self.last)
         return v.evaluate(**day_fact_columns(v))
 
+    @cached_property
+    def history_days(self) -> DataFrame:
+        """Days that some asked day of their store looks back on: no tick is written for later ones."""
+        stores = self.pairs.groupBy("store_id").agg(F.max("a_date").alias("last_asked"))
+        return self.reach.join(stores, "store_id").where(
+            (F.col("day") > F.lit(self.config.base_date)) & (F.col("reach") < F.col("last_asked"))
+        )
+
     @cached_property
     def history_stats(self) -> DataFrame:
         """Per asked tick: statistics over its cohort's history days whose rows all precede the asked day.
@@ -223,10 +232,7 @@ class SeriesFrames(AnchorFrames):
         rows placed at their date, and the frame takes the days whose latest
         event date is before it.
         """
-        stores = self.pairs.select("store_id").distinct()
-        days = self.reach.join(stores, "store_id", "left_semi").where(
-            F.col("day") > F.lit(self.config.base_date)
-        ).select(
+        days = self.history_days.select(
             "store_id", F.lit(FAR_FUTURE).alias("a_date"), "day", "reach",
             F.lit(True).alias("comparable"), F.lit(False).alias("in_month"), F.lit(False).alias("is_today"),
         )
