@@ -6,11 +6,13 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import d, make_tables, money, ts
+from conftest import d, kg, make_tables, money, ts
 from tillpace.config import DEFAULT_CONFIG
 from tillpace.operators.measures import KPI_COLUMNS, AnchorFrames
 from tillpace.operators.pace import minute_parts, minute_sums, pace_by_tick
 from tillpace.plans import series
+from tillpace.plans.backtest import final_values
+from tillpace.plans.models import EndOfDayModels
 from tillpace.plans.series import SeriesFrames, snapshot_series
 from tillpace.sources.pos import read_pos_tables
 
@@ -75,3 +77,18 @@ def test_history_ends_before_the_last_asked_day(spark):
     t = make_tables(spark, tickets=tickets, anchors=[(7, ts("2017-03-03 13:00:00")), (7, ts("2017-03-05 13:00:00")), (8, ts("2017-03-02 13:00:00"))])
     found = sorted((r.store_id, r.day) for r in SeriesFrames(t).history_days.collect())
     assert found == [*[(7, d(f"2017-03-0{k}")) for k in range(1, 5)], (8, d("2017-03-01"))]
+
+
+def test_forecasts_ask_later_days_for_their_last_tick_only(spark):
+    at = [ts(f"2017-{day} {clock}:00") for day in ("02-20", "03-06", "03-07") for clock in ("12:00", "18:30", "18:59", "19:30")]
+    t = make_tables(
+        spark, anchors=[(7, when) for when in at],
+        sale_items=[(i, 7, i, when.date(), when, 9, "a", "drink", kg(1), money(i + 1), False, False) for i, when in enumerate(at)],
+        tab_events=[(i, 7, i, when, "open") for i, when in enumerate(at)],
+    )
+    models = EndOfDayModels(t)
+    ends = models.day_ends()
+    found = ends.covers().join(ends.net_revenue(), ["store_id", "as_of"]).select("store_id", F.to_date("as_of").alias("day"), "covers", "net_revenue")
+    expected = final_values(snapshot_series(t)).where("day >= '2017-03-01'")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect())) and expected.count() == 2
+    assert {str(r.day) for r in models.training().select("day").distinct().collect()} == {"2017-02-20"}
